@@ -53,6 +53,8 @@ def parse_instant(c: Column | str, strict: bool = False) -> Column:
     With `strict=True` unreadable text raises.
     """
     text = _col(c)
-    zoned = F.when(text.rlike(TIME_WITH_OFFSET_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    # Spark's cast needs seconds before an offset: '12:30Z' becomes '12:30:00Z'.
+    with_seconds = F.regexp_replace(text, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?![:0-9])", "$1:00")
+    zoned = F.when(text.rlike(TIME_WITH_OFFSET_PATTERN), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
     value = F.when(text.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
     return _checked(text, value, "an ISO-8601 date-time") if strict else value

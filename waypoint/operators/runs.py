@@ -50,13 +50,15 @@ def flag_late(typed: DataFrame, rules: list[Rule], contract: PingContract = PING
 
 
 def kept_rows(flagged: DataFrame, contract: PingContract = PING_CONTRACT) -> DataFrame:
-    """The Silver rows: per key not dropped as late, one copy from the first run holding it."""
+    """The Silver rows: per key not dropped as late, one copy from the first run holding it.
+
+    The copy is the least by (run, file, rescued payload), NULL first, so
+    reruns pick the same one.
+    """
     c = contract
     lineage = [c.ingested_at, c.source_file, c.rescued]
     on_time = flagged.where(~F.col("late"))
-    kept = on_time.groupBy(*c.key).agg(
-        F.min_by(F.struct(*[F.col(x) for x in lineage]), F.col(c.ingested_at)).alias("__copy")
-    )
+    kept = on_time.groupBy(*c.key).agg(F.min(F.struct(*[F.col(x) for x in lineage])).alias("__copy"))
     return kept.select(*c.key, *[F.col(f"__copy.{x}").alias(x) for x in lineage]).select(*c.typed_columns)
 
 
@@ -66,10 +68,8 @@ def replay_silver(typed: DataFrame, rules: list[Rule], contract: PingContract =
 
 
 def deduplicate_batch(valid: DataFrame, contract: PingContract = PING_CONTRACT) -> DataFrame:
-    """One row per ping key, with no lateness rule: one copy's lineage, the earliest ingested."""
+    """One row per ping key, with no lateness rule: the lineage of the least copy by (run, file, payload)."""
     c = contract
     lineage = [c.ingested_at, c.source_file, c.rescued]
-    kept = valid.groupBy(*c.key).agg(
-        F.min_by(F.struct(*[F.col(x) for x in lineage]), F.col(c.ingested_at)).alias("__copy")
-    )
+    kept = valid.groupBy(*c.key).agg(F.min(F.struct(*[F.col(x) for x in lineage])).alias("__copy"))
     return kept.select(*c.key, *[F.col(f"__copy.{x}").alias(x) for x in lineage]).select(*c.typed_columns)
