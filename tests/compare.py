@@ -56,12 +56,13 @@ def sql_rows(folder: str, sql: str):
     return cols, cur.fetchall()
 
 
-def assert_same(df, folder: str, sql: str, ordered: bool | int = False) -> None:
+def assert_same(df, folder: str, sql: str, ordered: bool | int | list[str] = False) -> None:
     """Same columns and the same rows as multisets.
 
     `ordered=True` also requires the same row order; an integer n requires
-    only the first n columns (the sort key) to come in the same order, since
-    rows tied on the sort key may come in any order.
+    only the first n columns, and a list of names only those columns (the
+    sort key) to come in the same order, since rows tied on the sort key may
+    come in any order.
     """
     cols, expected = sql_rows(folder, sql)
     assert df.columns == cols, (df.columns, cols)
@@ -69,9 +70,12 @@ def assert_same(df, folder: str, sql: str, ordered: bool | int = False) -> None:
     a, e = normalize(actual), normalize(expected)
     assert a == e, _diff(a, e)
     if ordered:
-        width = None if ordered is True else int(ordered)
-        sa = [tuple(_norm(v) for v in r[:width]) for r in actual]
-        se = [tuple(_norm(v) for v in r[:width]) for r in expected]
+        if isinstance(ordered, list):
+            idx = [cols.index(c) for c in ordered]
+        else:
+            idx = list(range(len(cols) if ordered is True else int(ordered)))
+        sa = [tuple(_norm(r[i]) for i in idx) for r in actual]
+        se = [tuple(_norm(r[i]) for i in idx) for r in expected]
         assert sa == se, "same rows, different order"
 
 

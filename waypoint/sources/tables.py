@@ -1,25 +1,29 @@
 """Tables addressed by path under one storage root.
 
 Input tables are single Parquet datasets named `<name>.parquet` inside a
-folder. Derived tables that are replaced as a whole (stored views, rebuilt
-layers, dimension versions) are versioned: each version is written to its own
-directory, and a one-row-per-version commit log names the versions that
-finished. Readers take the newest committed version, so a reader never sees a
-half-written result, and a failed write leaves the previous version current.
-This assumes one writer per table, as the update and change jobs run one at a
-time.
+folder. Derived tables that change as a whole (stored views, rebuilt layers,
+the dimension) are versioned: each version's data sits in its own directory,
+and an append-only commit log holds one row per committed version with the
+schema readers must apply. Readers take the newest committed row, so they
+never see a half-written result, and a failed write leaves the previous
+version current. Adding a nullable column commits the same data directory
+with a wider schema (old files read NULL there), so it rewrites nothing.
+This assumes one writer per table, as the update and change jobs run one at
+a time.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-COMMIT_LOG = "_versions"
+COMMIT_LOG = "_commits"
+LOG_SCHEMA = "seq bigint, version string, schema_json string, committed_at timestamp"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,55 +36,87 @@ def new_version_id() -> str:
     return f"v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _log_path(table_path: str) -> str:
+def _log(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/{COMMIT_LOG}"
 
 
-def current_version(spark: SparkSession, table_path: str) -> str | None:
-    """Name of the newest committed version, or None if the table has none."""
-    try:
-        log = spark.read.parquet(_log_path(table_path))
-    except Exception as exc:  # a table that was never committed has no log
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    row = log.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
-
-
 def version_path(table_path: str, version: str) -> str:
     return f"{table_path.rstrip('/')}/{version}"
 
 
-def commit_version(spark: SparkSession, table_path: str, version: str) -> None:
-    """Append one row to the commit log; from then on readers see `version`."""
-    entry = spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(_log_path(table_path))
+def _ensure_log(spark: SparkSession, table_path: str) -> None:
+    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("ignore").parquet(_log(table_path))
+
+
+def current(spark: SparkSession, table_path: str) -> tuple[str, StructType] | None:
+    """The newest committed (version, schema), or None for a table never committed."""
+    _ensure_log(spark, table_path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log(table_path))
+    row = log.orderBy(F.col("seq").desc()).limit(1).collect()
+    if not row:
+        return None
+    return row[0]["version"], StructType.fromJson(json.loads(row[0]["schema_json"]))
+
+
+def commit(spark: SparkSession, table_path: str, version: str, schema: StructType) -> None:
+    """Append one row to the commit log; from then on readers see `version` with `schema`."""
+    _ensure_log(spark, table_path)
+    # Commit order: nanoseconds since the epoch on the (single) writer.
+    entry = spark.createDataFrame([(time.time_ns(), version, schema.json())], "seq bigint, version string, schema_json string")
+    entry = entry.withColumn("committed_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(_log(table_path))
 
 
-def write_version(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
+def write_version(df: DataFrame, table_path: str) -> str:
     """Write `df` as a new version and commit it once the write has finished."""
     version = new_version_id()
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(table_path, version))
-    commit_version(df.sparkSession, table_path, version)
+    df.write.mode("errorifexists").parquet(version_path(table_path, version))
+    commit(df.sparkSession, table_path, version, df.schema)
     return version
 
 
 def read_current(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
-    """Read the newest committed version; an empty DataFrame of `schema` if none."""
-    version = current_version(spark, table_path)
-    if version is None:
+    """Read the newest committed version; an empty DataFrame of `schema` if there is none."""
+    found = current(spark, table_path)
+    if found is None:
         if schema is None:
             raise FileNotFoundError(f"table has no committed version: {table_path}")
         return spark.createDataFrame([], schema)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(version_path(table_path, version))
+    version, stored = found
+    return spark.read.schema(stored).parquet(version_path(table_path, version))
 
 
 def has_table(spark: SparkSession, table_path: str) -> bool:
-    return current_version(spark, table_path) is not None
+    return current(spark, table_path) is not None
+
+
+def ensure_table(spark: SparkSession, table_path: str, schema: StructType) -> bool:
+    """Create an empty table with `schema` unless one exists. Returns True if it was created."""
+    if has_table(spark, table_path):
+        return False
+    write_version(spark.createDataFrame([], schema), table_path)
+    return True
+
+
+def add_column(spark: SparkSession, table_path: str, field: StructField) -> bool:
+    """Add a nullable column unless present; rows already written read NULL. Returns True if added."""
+    found = current(spark, table_path)
+    if found is None:
+        raise FileNotFoundError(f"table has no committed version: {table_path}")
+    version, schema = found
+    if field.name in schema.fieldNames():
+        return False
+    commit(spark, table_path, version, StructType([*schema.fields, StructField(field.name, field.dataType, True)]))
+    return True
+
+
+def append_rows(df: DataFrame, table_path: str) -> None:
+    """Append rows to the current version, aligned to its schema; the commit is unchanged."""
+    spark = df.sparkSession
+    found = current(spark, table_path)
+    if found is None:
+        raise FileNotFoundError(f"table has no committed version: {table_path}")
+    version, schema = found
+    aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
+                          else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    aligned.write.mode("append").parquet(version_path(table_path, version))
