@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from waypoint.session import build_session  # noqa: E402
-
 
 def data_dir() -> Path:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
@@ -16,6 +14,8 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from waypoint.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
