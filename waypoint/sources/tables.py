@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 COMMIT_LOG = "_commits"
-LOG_SCHEMA = "seq bigint, version string, schema_json string, committed_at timestamp"
+LOG_SCHEMA = "seq bigint, version string, schema_json string, committed_at timestamp, note string"
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,20 +58,33 @@ def current(spark: SparkSession, table_path: str) -> tuple[str, StructType] | No
     return row[0]["version"], StructType.fromJson(json.loads(row[0]["schema_json"]))
 
 
-def commit(spark: SparkSession, table_path: str, version: str, schema: StructType) -> None:
-    """Append one row to the commit log; from then on readers see `version` with `schema`."""
+def commit(spark: SparkSession, table_path: str, version: str, schema: StructType, note: str | None = None) -> None:
+    """Append one row to the commit log; from then on readers see `version` with `schema`.
+
+    `note` is free text kept with the commit, such as what the version was built from.
+    """
     _ensure_log(spark, table_path)
     # Commit order: nanoseconds since the epoch on the (single) writer.
-    entry = spark.createDataFrame([(time.time_ns(), version, schema.json())], "seq bigint, version string, schema_json string")
-    entry = entry.withColumn("committed_at", F.current_timestamp())
+    entry = spark.createDataFrame(
+        [(time.time_ns(), version, schema.json(), note)], "seq bigint, version string, schema_json string, note string"
+    )
+    entry = entry.select("seq", "version", "schema_json", F.current_timestamp().alias("committed_at"), "note")
     entry.coalesce(1).write.mode("append").parquet(_log(table_path))
 
 
-def write_version(df: DataFrame, table_path: str) -> str:
+def current_note(spark: SparkSession, table_path: str) -> str | None:
+    """The note of the newest commit, or None."""
+    _ensure_log(spark, table_path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log(table_path))
+    row = log.orderBy(F.col("seq").desc()).limit(1).collect()
+    return row[0]["note"] if row else None
+
+
+def write_version(df: DataFrame, table_path: str, note: str | None = None) -> str:
     """Write `df` as a new version and commit it once the write has finished."""
     version = new_version_id()
     df.write.mode("errorifexists").parquet(version_path(table_path, version))
-    commit(df.sparkSession, table_path, version, df.schema)
+    commit(df.sparkSession, table_path, version, df.schema, note)
     return version
 
 
