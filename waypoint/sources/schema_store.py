@@ -42,14 +42,20 @@ def evolve(spark: SparkSession, store: str, fields: DataFrame, base: tuple[str,
     """
     stored = load(spark, store)
     known = set(stored_names(spark, store))
-    decided = promote(fields, base, stored)
-    new = (
-        decided.where(F.col("promoted"))
-        .select("field_name", "first_seen_at")
-        .orderBy("first_seen_at", "field_name")
-        .limit(MAX_COLUMNS)
-        .collect()
-    )
+    # The field table is read twice below (its names, and the join back to
+    # them); keep it so the lines behind it are scanned once.
+    fields = fields.persist()
+    try:
+        decided = promote(fields, base, stored)
+        new = (
+            decided.where(F.col("promoted"))
+            .select("field_name", "first_seen_at")
+            .orderBy("first_seen_at", "field_name")
+            .limit(MAX_COLUMNS)
+            .collect()
+        )
+    finally:
+        fields.unpersist()
     fresh = [(r["field_name"], r["first_seen_at"]) for r in new if r["field_name"] not in known]
     room = max(0, MAX_COLUMNS - len(known))
     fresh = fresh[:room]

@@ -18,6 +18,7 @@ import json
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -48,14 +49,22 @@ def _ensure_log(spark: SparkSession, table_path: str) -> None:
     spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("ignore").parquet(_log(table_path))
 
 
+def _newest_commit(spark: SparkSession, table_path: str):
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(_log(table_path))
+        rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
+    except AnalysisException:
+        # No commit log yet: the table was never committed.
+        return None
+    return rows[0] if rows else None
+
+
 def current(spark: SparkSession, table_path: str) -> tuple[str, StructType] | None:
     """The newest committed (version, schema), or None for a table never committed."""
-    _ensure_log(spark, table_path)
-    log = spark.read.schema(LOG_SCHEMA).parquet(_log(table_path))
-    row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-    if not row:
+    row = _newest_commit(spark, table_path)
+    if row is None:
         return None
-    return row[0]["version"], StructType.fromJson(json.loads(row[0]["schema_json"]))
+    return row["version"], StructType.fromJson(json.loads(row["schema_json"]))
 
 
 def commit(spark: SparkSession, table_path: str, version: str, schema: StructType, note: str | None = None) -> None:
@@ -74,10 +83,8 @@ def commit(spark: SparkSession, table_path: str, version: str, schema: StructTyp
 
 def current_note(spark: SparkSession, table_path: str) -> str | None:
     """The note of the newest commit, or None."""
-    _ensure_log(spark, table_path)
-    log = spark.read.schema(LOG_SCHEMA).parquet(_log(table_path))
-    row = log.orderBy(F.col("seq").desc()).limit(1).collect()
-    return row[0]["note"] if row else None
+    row = _newest_commit(spark, table_path)
+    return row["note"] if row is not None else None
 
 
 def write_version(df: DataFrame, table_path: str, note: str | None = None) -> str:
