@@ -185,3 +185,31 @@ def test_full_refresh_rebuild_against_sql(spark, which):
     copies = typed_bronze(spark, tables).select(*KEY, *lineage).distinct()
     unmatched = history.join(copies, [history[k].eqNullSafe(copies[k]) for k in KEY + lineage], "left_anti")
     assert unmatched.count() == 0
+
+
+def test_sql_over_registered_views(spark, layout):
+    from waypoint.streaming.update import register_views
+
+    lay, landing = layout
+    land(landing / "run1", "a.json", [
+        ping("TRK-A", "2026-03-01T10:00:00Z"),
+        ping("TRK-A", "2026-03-01T10:05:00Z"),
+        # A name differing from a column only by case is rescued, not promoted.
+        ping("TRK-B", "2026-03-01T10:01:00Z", Latitude=1),
+        ping("TRK-B", "2026-03-01T10:01:00Z", Latitude=1),
+    ])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1), run_at=utc("2026-03-01T10:10:00"))
+    assert register_views(spark, lay) == ["bronze_pings", "silver_pings", "gold_pings_enriched", "gold_truck_current"]
+
+    positions = spark.sql("SELECT truck_id, driver FROM gold_truck_current ORDER BY truck_id").collect()
+    assert [tuple(r) for r in positions] == [("TRK-A", "Ann"), ("TRK-B", None)]
+    recent = spark.sql("SELECT truck_id, event_ts FROM gold_pings_enriched ORDER BY event_ts DESC LIMIT 2").collect()
+    assert [r["event_ts"].isoformat() for r in recent] == ["2026-03-01T10:05:00", "2026-03-01T10:01:00"]
+    counts = spark.sql(
+        "SELECT COUNT(*) AS bronze_rows, COUNT_IF(_rescued_data IS NOT NULL) AS rescued_rows FROM bronze_pings"
+    ).collect()[0]
+    assert (counts["bronze_rows"], counts["rescued_rows"]) == (4, 2)
+    duplicates = spark.sql(
+        "SELECT truck_id, event_ts, latitude, longitude, COUNT(*) AS n FROM silver_pings GROUP BY ALL HAVING COUNT(*) > 1"
+    ).collect()
+    assert duplicates == []

@@ -254,3 +254,34 @@ def rebuild(
 def read_view(spark: SparkSession, layout: Layout) -> DataFrame:
     """The current-positions view as last refreshed, ordered by truck_id."""
     return read_current(spark, layout.view).orderBy(C.entity)
+
+
+def register_views(spark: SparkSession, layout: Layout) -> list[str]:
+    """Register the current version of every layer as a temporary view for SQL access.
+
+    Views: `bronze_pings` (with the stored columns), `silver_pings`,
+    `gold_pings_enriched` and `gold_truck_current`; a layer with nothing
+    committed yet is left out. Returns the registered names. Views resolve
+    the version current now; register again after an update to see it.
+    """
+    from waypoint.plans.ingestion import read_bronze
+    from waypoint.sources import schema_store
+
+    registered = []
+    columns = schema_store.stored_names(spark, layout.schema_store)
+    if columns:
+        base = list(C.source_fields)
+        read_bronze(spark, layout.bronze_data, base + sorted(set(columns) - set(base))).createOrReplaceTempView("bronze_pings")
+        registered.append("bronze_pings")
+    generation = current_generation(spark, layout)
+    read_silver(spark, generation).createOrReplaceTempView("silver_pings")
+    registered.append("silver_pings")
+    try:
+        read_history(spark, generation).createOrReplaceTempView("gold_pings_enriched")
+        registered.append("gold_pings_enriched")
+    except AnalysisException:
+        pass
+    if current(spark, layout.view) is not None:
+        read_current(spark, layout.view).createOrReplaceTempView("gold_truck_current")
+        registered.append("gold_truck_current")
+    return registered
