@@ -49,11 +49,11 @@ def field_map(body: Column | str) -> Column:
     return F.from_json(_c(body), "map<string,variant>", JSON_OPTIONS)
 
 
-def line_kind(body: Column | str, fields: Column | None = None) -> Column:
+def line_kind(body: Column | str, fields: Column | None = None, single: Column | None = None) -> Column:
     """BLANK, NOT_JSON, NOT_OBJECT or OBJECT."""
     b = _c(body)
     m = field_map(b) if fields is None else fields
-    valid = is_single_json_value(b)
+    valid = is_single_json_value(b) if single is None else single
     return (
         F.when(b.isNull() | is_blank(b), F.lit(BLANK))
         .when(~valid, F.lit(NOT_JSON))
@@ -62,6 +62,23 @@ def line_kind(body: Column | str, fields: Column | None = None) -> Column:
     )
 
 
+# Columns holding a line's parse, added once by `with_parsed`.
+FIELDS = "__fields"
+SINGLE = "__single"
+
+
+def with_parsed(lines: DataFrame, body: str = "body") -> DataFrame:
+    """Add the line's top-level fields and whether it is exactly one JSON value.
+
+    Field discovery and parsing both need these; computing them once and
+    keeping the result (say, in a persisted micro-batch) parses each line
+    twice in all instead of four times. Lines already parsed are returned as they are.
+    """
+    if FIELDS in lines.columns and SINGLE in lines.columns:
+        return lines
+    return lines.withColumns({FIELDS: field_map(body), SINGLE: is_single_json_value(body)})
+
+
 def rejects(lines: DataFrame, body: str = "body") -> DataFrame:
     """Lines that cannot become a record: not blank, and not one JSON object, with the reason."""
     kind = line_kind(body)
@@ -70,9 +87,12 @@ def rejects(lines: DataFrame, body: str = "body") -> DataFrame:
 
 def discover_fields(lines: DataFrame, body: str = "body", arrived_at: str = "arrived_at", path: str = "file_path") -> DataFrame:
     """Per top-level field name of object lines: first arrival, distinct files, lines holding it."""
-    m = field_map(body)
+    lines = with_parsed(lines, body)
+    m = F.col(FIELDS)
     objects = lines.select(
-        F.when(line_kind(body, m) == OBJECT, m).alias("__m"), F.col(arrived_at).alias("__at"), F.col(path).alias("__path")
+        F.when(line_kind(body, m, F.col(SINGLE)) == OBJECT, m).alias("__m"),
+        F.col(arrived_at).alias("__at"),
+        F.col(path).alias("__path"),
     )
     names = objects.select(F.explode(F.array_distinct(F.map_keys("__m"))).alias("field_name"), "__at", "__path")
     return names.groupBy("field_name").agg(
@@ -145,11 +165,11 @@ def parse_lines(
     (one instant per run) or the query's current time; `_source_file` is the
     file path.
     """
-    m = field_map(body)
+    lines = with_parsed(lines, body)
     staged = lines.where(F.col(body).isNotNull() & ~is_blank(body)).select(
         F.col(body).alias("__body"),
         F.col(path).alias(SOURCE_FILE),
-        F.when(is_single_json_value(body), m).alias("__m"),
+        F.when(F.col(SINGLE), F.col(FIELDS)).alias("__m"),
     )
     known = F.array(*[F.lit(c) for c in columns])
     extra = F.map_filter("__m", lambda k, v: ~F.array_contains(known, k))

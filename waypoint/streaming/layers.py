@@ -20,7 +20,7 @@ from waypoint.operators.conform import conform
 from waypoint.operators.quality import apply_rules
 from waypoint.plans.serving import enriched_history
 from waypoint.sources import schema_store
-from waypoint.sources.landing import discover_fields, parse_lines
+from waypoint.sources.landing import discover_fields, parse_lines, with_parsed
 
 # Bronze columns the Silver stream reads; drifted columns are never read.
 BRONZE_SOURCE_SCHEMA = (
@@ -64,7 +64,7 @@ def bronze_writer(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Field discovery and parsing both read the batch; keep it (spilling
         # to disk as needed) so the landed text is read once.
-        batch = batch.withColumn("arrived_at", stamp).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = with_parsed(batch.withColumn("arrived_at", stamp)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             columns = schema_store.evolve(spark, store, discover_fields(batch))
             rows = parse_lines(batch, columns, ingested_at=stamp)
