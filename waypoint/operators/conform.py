@@ -29,13 +29,22 @@ def conform(
     text (absent ones read NULL).
     """
     c = contract
-    return df.select(
-        _source(df, c.entity).cast("string").alias(c.entity),
+    parsed = F.struct(
         parse_decimal(_source(df, c.latitude), strict).alias(c.latitude),
         parse_decimal(_source(df, c.longitude), strict).alias(c.longitude),
         parse_instant(_source(df, c.event_time), strict).alias(c.event_time),
+    )
+    # The parsed values leave through a one-row generator. A filter on them
+    # (the quality rules, say) then tests the computed values; over a plain
+    # projection the optimizer would push the filter below it and run every
+    # parse twice per row. Pass-through columns stay outside the generator, so
+    # filters on them still reach the scan.
+    typed = df.select(
+        _source(df, c.entity).cast("string").alias(c.entity),
         _source(df, c.ingested_at, "timestamp").alias(c.ingested_at),
         _source(df, c.source_file).alias(c.source_file),
         _source(df, c.rescued).alias(c.rescued),
         *[_source(df, k).alias(k) for k in keep],
+        F.inline(F.array(parsed)),
     )
+    return typed.select(*c.typed_columns, *keep)
