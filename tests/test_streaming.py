@@ -13,7 +13,16 @@ from waypoint.operators.conform import conform
 from waypoint.operators.runs import replay_silver
 from waypoint.plans.ingestion import read_bronze
 from waypoint.sources import schema_store
-from waypoint.streaming.update import Layout, current_generation, read_history, read_silver, read_view, rebuild, update
+from waypoint.streaming.update import (
+    Layout,
+    current_generation,
+    progress_table,
+    read_history,
+    read_silver,
+    read_view,
+    rebuild,
+    update,
+)
 
 DIM_SCHEMA = (
     "truck_id string, make string, model string, capacity_lbs int, home_depot string, "
@@ -87,6 +96,24 @@ def test_watermark_resends_and_zero(spark, layout):
     assert second.streams["silver"].dropped_by_watermark == 1
     assert second.streams["silver"].observed["silver_rules"]["rows"] == 4
 
+    # Per batch: the Silver batch of the second run read four rows, checked
+    # them all, dropped one as late and ran with the watermark of the first
+    # run's latest valid time minus ten minutes.
+    progress = progress_table(spark, second)
+    assert progress.columns == [
+        "stream", "batch_id", "input_rows", "dropped_by_watermark", "state_rows", "rows_checked",
+        "required_fields_failed", "valid_coordinates_failed", "watermark", "duration_ms",
+    ]
+    batches = {r["stream"]: r for r in progress.where("input_rows > 0").collect()}
+    assert set(batches) == {"bronze", "silver", "history", "positions"}
+    s = batches["silver"]
+    assert (s["input_rows"], s["rows_checked"], s["dropped_by_watermark"]) == (4, 4, 1)
+    assert (s["required_fields_failed"], s["valid_coordinates_failed"]) == (0, 0)
+    assert s["watermark"] == dt.datetime(2026, 3, 1, 10, 20)
+    assert batches["history"]["input_rows"] == 2
+    assert batches["positions"]["state_rows"] == 3
+    assert batches["bronze"]["rows_checked"] is None
+
     # The same runs replayed by the batch rule give the same Silver keys.
     columns = schema_store.stored_names(spark, lay.schema_store)
     typed = conform(read_bronze(spark, lay.bronze_data, sorted(columns)))

@@ -22,6 +22,9 @@ from waypoint.plans.serving import enriched_history
 from waypoint.sources import schema_store
 from waypoint.sources.landing import discover_fields, parse_lines, with_parsed
 
+# Name of the Silver stream's observed per-rule failure counts in its progress.
+RULE_METRICS = "silver_rules"
+
 # Bronze columns the Silver stream reads; drifted columns are never read.
 BRONZE_SOURCE_SCHEMA = (
     "truck_id string, latitude string, longitude string, event_ts string, "
@@ -93,7 +96,7 @@ def clean_stream(bronze: DataFrame, contract: PingContract = PING_CONTRACT, vali
     rules = ping_rules(contract)
     typed = conform(bronze, contract)
     observed = typed.observe(
-        "silver_rules",
+        RULE_METRICS,
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(r.fails).alias(f"{r.name}_failed") for r in rules],
     )

@@ -9,9 +9,22 @@ from dataclasses import dataclass, field
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+@dataclass
+class BatchProgress:
+    """What one micro-batch did, from the query's progress report."""
+
+    batch_id: int
+    input_rows: int
+    dropped_by_watermark: int
+    state_rows: int | None
+    watermark: str | None
+    duration_ms: int | None
+    observed: dict
+
+
 @dataclass
 class RunReport:
-    """What one triggered run of a stream did, summed over its micro-batches."""
+    """What one triggered run of a stream did, summed over its micro-batches, and each batch."""
 
     name: str
     batches: int = 0
@@ -20,6 +33,7 @@ class RunReport:
     state_rows: int | None = None
     observed: dict = field(default_factory=dict)
     seconds: float = 0.0
+    progress: list[BatchProgress] = field(default_factory=list)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> RunReport:
@@ -40,11 +54,27 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> RunRe
         if rows:
             report.batches += 1
         report.input_rows += rows
+        dropped, state = 0, None
         for op in progress.get("stateOperators", []) or []:
-            report.dropped_by_watermark += op.get("numRowsDroppedByWatermark", 0) or 0
-            report.state_rows = op.get("numRowsTotal")
-        for metric_name, values in (progress.get("observedMetrics") or {}).items():
+            dropped += op.get("numRowsDroppedByWatermark", 0) or 0
+            state = (state or 0) + (op.get("numRowsTotal", 0) or 0)
+        report.dropped_by_watermark += dropped
+        if state is not None:
+            report.state_rows = state
+        observed = progress.get("observedMetrics") or {}
+        for metric_name, values in observed.items():
             sums = report.observed.setdefault(metric_name, {})
             for k, v in values.items():
                 sums[k] = sums.get(k, 0) + (v or 0)
+        report.progress.append(
+            BatchProgress(
+                batch_id=progress.get("batchId"),
+                input_rows=rows,
+                dropped_by_watermark=dropped,
+                state_rows=state,
+                watermark=(progress.get("eventTime") or {}).get("watermark"),
+                duration_ms=(progress.get("durationMs") or {}).get("triggerExecution"),
+                observed=observed,
+            )
+        )
     return report

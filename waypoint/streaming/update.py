@@ -251,6 +251,45 @@ def rebuild(
     return generation, report
 
 
+PROGRESS_SCHEMA = (
+    "stream string, batch_id bigint, input_rows bigint, dropped_by_watermark bigint, state_rows bigint, "
+    "rows_checked bigint, required_fields_failed bigint, valid_coordinates_failed bigint, "
+    "watermark string, duration_ms bigint"
+)
+
+
+def progress_table(spark: SparkSession, report: UpdateReport) -> DataFrame:
+    """One row per micro-batch of an update's streams, in run order: what each batch read and did.
+
+    `dropped_by_watermark` counts rows the deduplication state refused as
+    late, `state_rows` the keys held after the batch (NULL for stateless
+    streams), and the rule columns the Silver stream's per-rule failures
+    before filtering (NULL on other streams). `watermark` is the event-time
+    watermark the batch ran with, the epoch before any was set. The table
+    holds one row per batch, never per data row.
+    """
+    rows = []
+    for stream, run in report.streams.items():
+        for b in run.progress:
+            rules = b.observed.get(layers.RULE_METRICS, {})
+            rows.append(
+                (
+                    stream,
+                    b.batch_id,
+                    b.input_rows,
+                    b.dropped_by_watermark,
+                    b.state_rows,
+                    rules.get("rows"),
+                    rules.get("required_fields_failed"),
+                    rules.get("valid_coordinates_failed"),
+                    b.watermark,
+                    b.duration_ms,
+                )
+            )
+    table = spark.createDataFrame(rows, PROGRESS_SCHEMA)
+    return table.withColumn("watermark", F.to_timestamp("watermark"))
+
+
 def read_view(spark: SparkSession, layout: Layout) -> DataFrame:
     """The current-positions view as last refreshed, ordered by truck_id."""
     return read_current(spark, layout.view).orderBy(C.entity)
