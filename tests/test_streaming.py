@@ -95,6 +95,7 @@ def test_watermark_resends_and_zero(spark, layout):
     ]
     assert second.streams["silver"].dropped_by_watermark == 1
     assert second.streams["silver"].observed["silver_rules"]["rows"] == 4
+    assert all(run.complete for run in second.streams.values())
 
     # Per batch: the Silver batch of the second run read four rows, checked
     # them all, dropped one as late and ran with the watermark of the first

@@ -6,6 +6,7 @@ import json
 import time
 from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -34,6 +35,10 @@ class RunReport:
     observed: dict = field(default_factory=dict)
     seconds: float = 0.0
     progress: list[BatchProgress] = field(default_factory=list)
+    # False when the query kept as many progress reports as the session
+    # retains (`spark.sql.streaming.numRecentProgressUpdates`): earlier
+    # batches of the run may then be missing from the sums and the list.
+    complete: bool = True
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> RunReport:
@@ -48,7 +53,10 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> RunRe
     )
     query.awaitTermination()
     report = RunReport(name, seconds=round(time.perf_counter() - started, 3))
-    for item in query.recentProgress:
+    recent = query.recentProgress
+    retained = int(SparkSession.active().conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
+    report.complete = len(recent) < retained
+    for item in recent:
         progress = json.loads(item.json) if hasattr(item, "json") else item
         rows = progress.get("numInputRows", 0) or 0
         if rows:
