@@ -41,12 +41,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When the session names none (a local run or a test), a fresh temporary
-    folder is created and set as the checkpoint folder of the session.
+    When a local session (a test, a run on one machine) names none, a fresh
+    temporary folder is created and set as the checkpoint folder of the
+    session. A session on a cluster must name a shared folder: a folder on
+    one machine would not survive the loss of that machine, and executors
+    elsewhere could not read it.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a shared folder, where jobs write their "
+                "tables, stored views and stream checkpoints"
+            )
         root = tempfile.mkdtemp(prefix="waypoint-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
