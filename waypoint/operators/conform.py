@@ -26,7 +26,9 @@ def conform(
     One output row per input row. Unreadable coordinates and times become NULL
     (or raise when `strict`). Drifted fields such as a renamed latitude never
     stand in for a contract field; list them in `keep` to carry them along as
-    text (absent ones read NULL).
+    text (absent ones read NULL). The three parsed fields are computed
+    together, so selecting only one of them still parses all three; every
+    rule and the ping key need all of them anyway.
     """
     c = contract
     parsed = F.struct(
