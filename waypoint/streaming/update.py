@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from waypoint.contract import PING_CONTRACT
+from waypoint.functions.rules import REQUIRED_FIELDS, VALID_COORDINATES
 from waypoint.operators.enrich import enrich
 from waypoint.sources.tables import commit, current, current_note, new_version_id, read_current, version_path, write_version
 from waypoint.streaming import layers
@@ -280,8 +281,8 @@ def progress_table(spark: SparkSession, report: UpdateReport) -> DataFrame:
                     b.dropped_by_watermark,
                     b.state_rows,
                     rules.get("rows"),
-                    rules.get("required_fields_failed"),
-                    rules.get("valid_coordinates_failed"),
+                    rules.get(f"{REQUIRED_FIELDS}_failed"),
+                    rules.get(f"{VALID_COORDINATES}_failed"),
                     b.watermark,
                     b.duration_ms,
                 )
