@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from waypoint.llm.components import connected_components
 from waypoint.llm.text import stored
@@ -50,7 +51,7 @@ def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes)).view(">i8")[0])
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """SimHash of each text."""
     return pa.array([fingerprint_of(t or b"") for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
