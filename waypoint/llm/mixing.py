@@ -35,7 +35,7 @@ class Mix:
     weights: tuple[float, ...] = (5, 2, 1)
     max_epochs: int = 3
     seed: int = 17
-    bins: int = 1 << 16
+    bins: int = 1 << 12
 
 
 def size_and_bin(mix: Mix, doc_id: str = "doc_id", text: str = "text") -> tuple[Column, Column]:
