@@ -14,6 +14,7 @@ equal results; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from waypoint.llm.text import SPACE, let, stored, whole, words
 
-CHARACTER_CLASSES = (r"\p{Lu}", r"\p{L}&&[^\p{Lu}]", r"\p{N}", r"""\p{P}&&[.,;:!?'"()-]""")  # and all others
+CHARACTER_CLASSES = (r"\p{L}&&[^\p{Lu}]", r"\p{Lu}", r"\p{N}", r"""\p{P}&&[.,;:!?'"()-]""")  # and all others
 
 
 @dataclass(frozen=True)
@@ -54,12 +55,22 @@ def repeated_words(of: Column, width: int) -> Column:
 
         return let(let(ordered, repeats), total)
 
-    hashes = F.transform(F.sequence(F.lit(1), F.size(of) - width + 1), lambda i: F.xxhash64(F.slice(of, i, F.lit(width))))
+    # Hashes of longer and longer windows, each from two overlapping or adjoining shorter ones.
+    hashes, length = F.transform(of, lambda w: F.xxhash64(w)), 1
+    while length < width:
+        apart = min(length, width - length)
+        hashes = let(hashes, _pairs_at(apart))
+        length += apart
+    hashes = F.slice(hashes, F.lit(1), F.size(of) - width + 1)
     return F.when(F.size(of) < width, 0).otherwise(
         let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
     )
 
 
+def _pairs_at(apart: int) -> Callable[[Column], Column]:
+    return lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + apart)))
+
+
 def _without(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
@@ -67,11 +78,12 @@ def _without(text: Column, characters: str) -> Column:
 def class_counts(text: Column) -> Column:
     """Characters of each class in a text without white space; the last count is of all others."""
 
-    def counts(t: Column) -> Column:
-        named = F.array(*(F.length(t) - _without(t, c) for c in CHARACTER_CLASSES))
+    def counts(t: Column, rest: Column) -> Column:
+        named = F.array(F.length(t) - F.length(rest), *(F.length(rest) - _without(rest, c) for c in CHARACTER_CLASSES[1:]))
         return let(named, lambda n: F.concat(n, F.array(F.length(t) - F.aggregate(n, F.lit(0), lambda a, b: a + b))))
 
-    return let(text, counts)
+    # Most characters are small letters; once they are gone, the other classes cost little.
+    return let(text, lambda t: let(F.regexp_replace(t, f"[{CHARACTER_CLASSES[0]}]+", ""), lambda rest: counts(t, rest)))
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -82,15 +94,14 @@ def distance(p: Column, q: Column) -> Column:
 
     total = lambda h: F.aggregate(h, F.lit(0.0), lambda a, b: a + b)
     shares = lambda h: let(total(h), lambda n: F.transform(h, lambda v: F.coalesce(F.try_divide(v, n), F.lit(0.0))))
-    parts = F.zip_with(shares(p), shares(q), lambda a, b: part(a, b) + part(b, a))
+    parts = F.zip_with(let(p, shares), let(q, shares), lambda a, b: part(a, b) + part(b, a))
     return F.sqrt(F.greatest(total(parts) / 2, F.lit(0.0)))
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """language, classes (characters per class), common (words), shares (per common word, then all others)."""
-    counts = stored(
-        docs.select("lang", F.explode(words(F.col("text"))).alias("word")).groupBy("lang", "word").count(), "language-words"
-    )
+    found = docs.select("lang", F.explode(F.split(whole(F.col("text")), f"{SPACE}+")).alias("word"))
+    counts = stored(found.filter("word <> ''").groupBy("lang", "word").count(), "language-words")
     n_classes = range(len(CHARACTER_CLASSES) + 1)
     totals = (
         counts.withColumn("classes", class_counts(F.col("word")))
@@ -134,8 +145,8 @@ def _measures(text: Column, width: int) -> Column:
 
 def _common_counts(w: Column, common: Column) -> Column:
     """How often each common word occurs, then all other words together."""
-    hits = F.filter(F.transform(w, F.lower), lambda word: F.array_contains(common, word))
-    return let(hits, lambda h: F.concat(
+    hits = F.filter(w, lambda word: F.array_contains(common, F.lower(word)))
+    return let(F.transform(hits, F.lower), lambda h: F.concat(
         F.transform(common, lambda c: F.size(F.filter(h, lambda word: word == c)).cast("double")),
         F.array((F.size(w) - F.size(h)).cast("double")),
     ))

@@ -39,7 +39,7 @@ def statistics(text: Column) -> Column:
 
         def with_classes(c: Column) -> Column:
             characters = F.aggregate(c, F.lit(0), lambda a, b: a + b)
-            shares = [F.sqrt(c[i] / (characters + PRIOR_CHARACTERS)) for i in range(len(CHARACTER_CLASSES) + 1) if i != 1]
+            shares = [F.sqrt(c[i] / (characters + PRIOR_CHARACTERS)) for i in range(1, len(CHARACTER_CLASSES) + 1)]
             return F.array(
                 F.log1p(n.cast("double")),
                 F.log((characters + 5 * PRIOR_WORDS) / (n + PRIOR_WORDS)),
