@@ -8,29 +8,35 @@ touches only its two neighbours' index entries.
 
 Defined results for odd input: null and empty texts have no tokens; special
 tokens are ordinary text; repeated rows get equal tokens. Memory per task: one
-batch of texts, and at most `CACHED_PIECES` encoded pieces.
+batch of texts, and a bounded number of encoded units.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 import os
-from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-CACHED_PIECES = 400_000
-# Characters of text whose pieces are held at once.
-BLOCK_CHARS = 2_000_000
+# A Python worker forgets what it has encoded before a new block once it holds more than this.
+CACHED_UNITS = 600_000
+# Texts are encoded in blocks of about so many bytes.
+BLOCK_BYTES = 16_000_000
+# A space before white space or the end of the text, as the split pattern sees it.
+SPACE_BEFORE_SPACE = r" ([\t-\r\x{85}\p{Z}]|$)"
+# Pieces of more bytes are encoded one by one.
+LONG_PIECE = 100
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,118 +46,172 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class MergeReplay:
-    """Encodes blocks of pieces with one vocabulary."""
+    """Encodes blocks of distinct pieces with one vocabulary: always the lowest-ranked pair next, leftmost first.
+
+    A merge can bring up a pair of lower rank, which then goes before the
+    piece's other pairs of the same rank. So each step of a rank merges one
+    pair per piece and puts the piece's other pairs back into the index.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.single = [ranks[bytes([b])] for b in range(256)]
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.none = max(ranks.values()) + 1  # rank of pairs that don't merge, and the token beyond a piece's ends
         # What two neighbouring tokens merge into: any cut of a token into two tokens.
-        self.merged = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
+        cuts = sorted(
+            (ranks[token[:cut]] * self.none + ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        }
-
-    def encode(self, pieces: Sequence[bytes]) -> list[list[int]]:
-        """Token ids of each piece: always the lowest-ranked pair next, leftmost first."""
-        merged = self.merged
-        tokens: list[int] = []
-        begins = [0]
-        for piece in pieces:
-            tokens += [self.single[b] for b in piece]
-            begins.append(len(tokens))
-        before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
-        for begin, end in zip(begins, begins[1:]):
-            if begin < end:
-                before[begin] = after[end - 1] = -1
-        index: dict[int, list[int]] = defaultdict(list)
-        for at, nxt in enumerate(after):
-            if nxt >= 0 and (rank := merged.get((tokens[at], tokens[nxt]))) is not None:
-                index[rank].append(at)
-        waiting = list(index)
-        heapq.heapify(waiting)
-
-        def note(left: int, right: int) -> int | None:
-            rank = merged.get((tokens[left], tokens[right]))
-            if rank is not None:
-                if rank not in index:
-                    heapq.heappush(waiting, rank)
-                index[rank].append(left)
-            return rank
-
+        )
+        self.pairs, self.merged = np.array([*cuts, (1 << 62, self.none)], np.int64).T.copy()
+        self.rank_of = dict(cuts)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * self.none + right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where((self.pairs[at] == wanted) & (right < self.none), self.merged[at], self.none)
+
+    def encode(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """Token ids of each piece as 32-bit integers; pieces of up to `LONG_PIECE` bytes."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(lengths)
+        n = int(ends[-1]) if len(pieces) else 0
+        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
+        token = np.append(self.single[np.frombuffer(b"".join(pieces), np.uint8)], self.none)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+        after[ends - 1] = before[ends - lengths] = after[n] = n  # position n stands for no neighbour
+        rank_at = self._ranks(token, token[after])
+        order = np.argsort(rank_at, kind="stable").astype(np.int32)
+        found, begins = np.unique(rank_at[order], return_index=True)
+        at_first = dict(zip(found.tolist(), np.split(order, begins[1:])))
+        at_first.pop(self.none, None)
+        waiting, index = sorted(at_first), {rank: [] for rank in at_first}
         while waiting:
             rank = heapq.heappop(waiting)
-            later, resume = [], 0
-            for at in sorted(index.pop(rank, ())):
-                if at < resume:
-                    later.append(at)
-                    continue
-                right = after[at]
-                if tokens[at] < 0 or right < 0 or merged.get((tokens[at], tokens[right])) != rank:
-                    continue  # an earlier merge has taken one of the two
-                tokens[at], tokens[right] = rank, -1
-                left, right = before[at], after[right]
-                after[at] = right
-                new = []
-                if left >= 0:
-                    new.append(note(left, at))
-                if right >= 0:
-                    before[right] = at
-                    new.append(note(at, right))
-                if any(n is not None and n < rank for n in new):
-                    # A lower-ranked pair came up: it goes before this piece's further pairs of this rank.
-                    resume = begins[bisect_right(begins, at)]
-            if later:
-                if rank not in index:
-                    heapq.heappush(waiting, rank)
-                index[rank] += later
-        return [[t for t in tokens[begin:end] if t >= 0] for begin, end in zip(begins, begins[1:])]
-
-
-def _blocks(texts: Iterable[str | None]) -> Iterable[list[str]]:
-    block, size = [], 0
-    for text in texts:
-        block.append(text or "")
-        size += len(block[-1])
-        if size >= BLOCK_CHARS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+            at = np.array(index.pop(rank), np.int32)
+            if rank in at_first:
+                at = np.concatenate([at_first.pop(rank), at])
+            at.sort()
+            at = at[rank_at[at] == rank]  # others have lost a token to an earlier merge
+            again = np.zeros(len(at), bool)
+            np.equal(piece[at[1:]], piece[at[:-1]], out=again[1:])
+            if again.any():
+                index[rank] = at[again].tolist()
+                heapq.heappush(waiting, rank)
+                at = at[~again]
+            gone, left = after[at], before[at]
+            token[at], token[gone], rank_at[gone] = rank, -1, self.none
+            after[at] = after[gone]
+            before[after[at]] = at
+            touched = np.concatenate([left[left < n], at])
+            rank_at[touched] = ranks = self._ranks(token[touched], token[after[touched]])
+            merging = ranks < self.none
+            for position, new in zip(touched[merging].tolist(), ranks[merging].tolist()):
+                if new not in index:
+                    index[new] = []
+                    heapq.heappush(waiting, new)
+                index[new].append(position)
+        kept = token[:n] >= 0
+        ids = token[:n][kept].astype("<i4").tobytes()
+        stops = (4 * np.append(0, np.cumsum(kept))[ends]).tolist()
+        return [ids[begin:stop] for begin, stop in zip([0, *stops], stops)]
+
+    def encode_long(self, piece: bytes) -> bytes:
+        """The same for one piece of any length: merges wait in a heap, by rank and position."""
+        token = self.single[np.frombuffer(piece, np.uint8)].tolist()
+        n, get = len(token), self.rank_of.get
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        waiting = [(rank, i) for i in range(n - 1) if (rank := get(token[i] * self.none + token[i + 1])) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, at = heapq.heappop(waiting)
+            gone = after[at]
+            if token[at] < 0 or gone == n or get(token[at] * self.none + token[gone]) != rank:
+                continue
+            token[at], token[gone], after[at] = rank, -1, after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < n and (new := get(token[left] * self.none + token[after[left]])) is not None:
+                    heapq.heappush(waiting, (new, left))
+        return np.array([t for t in token if t >= 0], "<i4").tobytes()
 
 
 class TextEncoder:
-    """Splits texts into pieces and looks their tokens up, replaying merges for pieces not seen before."""
+    """Numbers the distinct units of a block of texts, encodes the new ones together and puts their ids in place.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
+    A unit is a run of pieces that starts with a space before a character other
+    than white space, where the split pattern always starts a new piece. Arrow
+    cuts texts into units and finds the distinct ones.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
         self.replay = MergeReplay(ranks)
-        self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}  # piece: its ids as 32-bit integers
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.encoded: list[bytes] = []
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids, lengths = [], [0]
-        for block in _blocks(texts.to_pylist()):
-            pieces = [self.split(text) for text in block]
-            self._learn(set().union(*pieces))
-            for of_text in pieces:
-                ids.append(b"".join(map(self.known.__getitem__, of_text)))
-                lengths.append(len(ids[-1]) // 4)
-        values = pa.Array.from_buffers(pa.int32(), sum(lengths), [None, pa.py_buffer(b"".join(ids))])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths, dtype=np.int32)), values)
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > CACHED_PIECES:
-            self.known = {}
-        ranks, new = self.replay.ranks, []
-        for piece in pieces - self.known.keys():
-            raw = piece.encode()
-            if (whole := ranks.get(raw)) is None:
-                new.append((piece, raw))
+        """Token ids of each text."""
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
+        begins = [*np.unique(sizes, return_index=True)[1].tolist(), len(texts)]
+        blocks = [self._encode_block(pc.fill_null(texts[i:j], "")) for i, j in zip(begins, begins[1:])]
+        return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+
+    def _encode_block(self, texts: pa.Array) -> pa.Array:
+        if len(self.number) > CACHED_UNITS:
+            self._forget()
+        known = len(self.number)
+        numbers, bounds = self._units(texts)
+        self._learn(list(itertools.islice(self.number, known, None)))
+        placed = pa.array(self.encoded, pa.large_binary()).take(pa.array(numbers))
+        bounds = np.frombuffer(placed.buffers()[1], np.int64)[bounds] // 4
+        values = pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, placed.buffers()[2]])
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+    def _units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the units of all texts in order, and where each text's begin and end."""
+        parts = pc.split_pattern(texts, " ")
+        found = parts.flatten().dictionary_encode()
+        numbers = np.fromiter((self.number[f" {u}"] for u in found.dictionary.to_pylist()), np.int64)[found.indices.to_numpy()]
+        bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        for at, part in zip(bounds.tolist(), pc.list_element(parts, 0).to_pylist()):
+            numbers[at] = self.number[part]  # no space comes before a text's first part
+        # Texts with white space after a space can't be cut at every space: one unit takes the whole text.
+        for n in np.nonzero(pc.match_substring_regex(texts, SPACE_BEFORE_SPACE).to_numpy(zero_copy_only=False))[0].tolist():
+            numbers[bounds[n] : bounds[n + 1]] = self.number[""]
+            numbers[bounds[n]] = self.number[texts[n].as_py()]
+        return numbers, bounds
+
+    def _learn(self, units: list[str]) -> None:
+        in_units = list(map(self.split, units))
+        new = list(set().union(*in_units) - self.pieces.keys())
+        raw, ranks = [piece.encode() for piece in new], self.replay.ranks
+        short = []
+        for piece, b in zip(new, raw):
+            if (rank := ranks.get(b)) is not None:
+                self.pieces[piece] = rank.to_bytes(4, "little")
+            elif len(b) > LONG_PIECE:
+                self.pieces[piece] = self.replay.encode_long(b)
             else:
-                self.known[piece] = whole.to_bytes(4, "little")
-        for (piece, _), ids in zip(new, self.replay.encode([raw for _, raw in new])):
-            self.known[piece] = np.array(ids, "<i4").tobytes()
+                short.append((piece, b))
+        self.pieces.update(zip((piece for piece, _ in short), self.replay.encode([b for _, b in short])))
+        self.encoded += [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in in_units]
+
+
+def decode_tokens(tokens: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    """The bytes of each list of token ids."""
+    ids = tokens.flatten()
+    lengths = np.append(0, pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False))
+    placed = vocabulary.take(ids)
+    bounds = np.frombuffer(placed.buffers()[1], np.int64)[np.cumsum(lengths)]
+    joined = pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(bounds.tobytes()), placed.buffers()[2]])
+    return joined.cast(pa.binary())
 
 
 class Tokenizer:
@@ -160,20 +220,22 @@ class Tokenizer:
     `ranks_path` defaults to the many-language vocabulary in the folder named by TOKENIZER_DIR.
     """
 
-    def __init__(self, spark: SparkSession, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, ranks_path: str | None = None):
         ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-        self._ranks, self._pattern = spark.sparkContext.broadcast(ranks), pattern
+        self._ranks = spark.sparkContext.broadcast({"ranks": ranks})
 
     @property
     def encode(self) -> Callable[[Column], Column]:
         """Text to array of token ids."""
-        shared, pattern, ready = self._ranks, self._pattern, []
+        shared = self._ranks
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            if not ready:
-                ready.append(TextEncoder(shared.value, pattern))
-            return ready[0].encode(texts)
+            # A Python worker keeps its copy of the broadcast value between tasks, and with it the encoded pieces.
+            here = shared.value
+            if "encoder" not in here:
+                here["encoder"] = TextEncoder(here["ranks"])
+            return here["encoder"].encode(texts)
 
         return encode
 
@@ -185,7 +247,8 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def decode(tokens: pa.Array) -> pa.Array:
             if not ready:
-                ready.append({rank: token for token, rank in shared.value.items()})
-            return pa.array([b"".join(map(ready[0].__getitem__, ids or ())) for ids in tokens.to_pylist()], pa.binary())
+                by_id = {rank: token for token, rank in shared.value["ranks"].items()}
+                ready.append(pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary()))
+            return decode_tokens(tokens, ready[0])
 
         return decode

@@ -55,35 +55,51 @@ def repeated_words(of: Column, width: int) -> Column:
 
         return let(let(ordered, repeats), total)
 
-    # Hashes of longer and longer windows, each from two overlapping or adjoining shorter ones.
-    hashes, length = F.transform(of, lambda w: F.xxhash64(w)), 1
-    while length < width:
-        apart = min(length, width - length)
-        hashes = let(hashes, _pairs_at(apart))
-        length += apart
-    hashes = F.slice(hashes, F.lit(1), F.size(of) - width + 1)
+    # Hashes of longer and longer windows, each from two shorter ones. Where no shorter window repeats, no longer one does.
+    differ = lambda h: F.size(F.array_distinct(h)) == F.size(h)
+    half = width // 2
+    shorter = let(F.transform(of, lambda w: F.xxhash64(w)), _windows(half))
+    full = lambda h: F.slice(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + width - half))), F.lit(1), F.size(of) - width + 1)
     return F.when(F.size(of) < width, 0).otherwise(
-        let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
+        let(shorter, lambda h: F.when(differ(h), 0).otherwise(let(full(h), lambda f: F.when(differ(f), 0).otherwise(covered(f)))))
     )
 
 
-def _pairs_at(apart: int) -> Callable[[Column], Column]:
-    return lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + apart)))
+def _windows(width: int) -> Callable[[Column], Column]:
+    """Hashes of single words to hashes of windows; the last ones, cut short by the end, hash what is there."""
+
+    def build(hashes: Column, length: int = 1) -> Column:
+        if length >= width:
+            return hashes
+        apart = min(length, width - length)
+        pairs = F.transform(hashes, lambda h, i: F.xxhash64(h, F.get(hashes, i + apart)))
+        return let(pairs, lambda longer: build(longer, length + apart))
+
+    return lambda hashes: build(hashes)
 
 
 def _without(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
-def class_counts(text: Column) -> Column:
-    """Characters of each class in a text without white space; the last count is of all others."""
+def _without_small_letters(text: Column) -> Column:
+    """What few characters most texts have besides; searching it for others costs little."""
+    return F.regexp_replace(text, f"[{CHARACTER_CLASSES[0]}]+", "")
+
+
+def class_counts(text: Column, rest: Column | None = None) -> Column:
+    """Characters of each class in a text without white space; the last count is of all others.
+
+    `rest` is the text without small letters, if at hand.
+    """
 
     def counts(t: Column, rest: Column) -> Column:
         named = F.array(F.length(t) - F.length(rest), *(F.length(rest) - _without(rest, c) for c in CHARACTER_CLASSES[1:]))
         return let(named, lambda n: F.concat(n, F.array(F.length(t) - F.aggregate(n, F.lit(0), lambda a, b: a + b))))
 
-    # Most characters are small letters; once they are gone, the other classes cost little.
-    return let(text, lambda t: let(F.regexp_replace(t, f"[{CHARACTER_CLASSES[0]}]+", ""), lambda rest: counts(t, rest)))
+    if rest is not None:
+        return counts(text, rest)
+    return let(text, lambda t: let(_without_small_letters(t), lambda r: counts(t, r)))
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -130,15 +146,15 @@ def _measures(text: Column, width: int) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(f"[^{SPACE[1:]}")))
 
     def of(w: Column) -> Column:
-        return let(F.array_join(w, ""), lambda joined: F.struct(
+        return let(F.array_join(w, ""), lambda joined: let(_without_small_letters(joined), lambda rest: F.struct(
             w.alias("words"),
             F.size(w).cast("long").alias("n_words"),
             F.length(joined).cast("long").alias("word_chars"),
-            (F.length(joined) - _without(joined, "#*$%&|<>")).cast("long").alias("n_symbols"),
+            (F.length(rest) - _without(rest, "#*$%&|<>")).cast("long").alias("n_symbols"),
             let(lines, lambda l: F.size(l) - F.size(F.array_distinct(l))).cast("long").alias("n_dup_lines"),
             repeated_words(w, width).cast("long").alias("n_repeat_words"),
-            F.transform(class_counts(joined), lambda n: n.cast("double")).alias("classes"),
-        ))
+            F.transform(class_counts(joined, rest), lambda n: n.cast("double")).alias("classes"),
+        )))
 
     return let(words(text), of)
 
