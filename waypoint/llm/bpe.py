@@ -84,20 +84,16 @@ class MergeReplay:
         rank_at = self._ranks(token, token[after])
         order = np.argsort(rank_at, kind="stable").astype(np.int32)
         found, begins = np.unique(rank_at[order], return_index=True)
-        at_first = dict(zip(found.tolist(), np.split(order, begins[1:])))
-        at_first.pop(self.none, None)
-        waiting, index = sorted(at_first), {rank: [] for rank in at_first}
+        index = {rank: [part] for rank, part in zip(found.tolist(), np.split(order, begins[1:])) if rank < self.none}
+        waiting = sorted(index)
         while waiting:
             rank = heapq.heappop(waiting)
-            at = np.array(index.pop(rank), np.int32)
-            if rank in at_first:
-                at = np.concatenate([at_first.pop(rank), at])
-            at.sort()
+            at = np.sort(np.concatenate(index.pop(rank)))
             at = at[rank_at[at] == rank]  # others have lost a token to an earlier merge
             again = np.zeros(len(at), bool)
             np.equal(piece[at[1:]], piece[at[:-1]], out=again[1:])
             if again.any():
-                index[rank] = at[again].tolist()
+                index[rank] = [at[again]]
                 heapq.heappush(waiting, rank)
                 at = at[~again]
             gone, left = after[at], before[at]
@@ -106,12 +102,14 @@ class MergeReplay:
             before[after[at]] = at
             touched = np.concatenate([left[left < n], at])
             rank_at[touched] = ranks = self._ranks(token[touched], token[after[touched]])
-            merging = ranks < self.none
-            for position, new in zip(touched[merging].tolist(), ranks[merging].tolist()):
+            merging = np.argsort(ranks)[: np.count_nonzero(ranks < self.none)]
+            touched, ranks = touched[merging], ranks[merging]
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)] if len(ranks) else []
+            for new, begin, end in zip(ranks[cuts[:-1]].tolist(), cuts, cuts[1:]):
                 if new not in index:
                     index[new] = []
                     heapq.heappush(waiting, new)
-                index[new].append(position)
+                index[new].append(touched[begin:end])
         kept = token[:n] >= 0
         ids = token[:n][kept].astype("<i4").tobytes()
         stops = (4 * np.append(0, np.cumsum(kept))[ends]).tolist()

@@ -119,13 +119,15 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     found = docs.select("lang", F.explode(F.split(whole(F.col("text")), f"{SPACE}+")).alias("word"))
     counts = stored(found.filter("word <> ''").groupBy("lang", "word").count(), "language-words")
     n_classes = range(len(CHARACTER_CLASSES) + 1)
-    totals = (
+    # One row per language, stored so that Spark sees its size and need not move words to join it.
+    totals = stored(
         counts.withColumn("classes", class_counts(F.col("word")))
         .groupBy(F.col("lang").alias("language"))
         .agg(
             F.sum("count").alias("n_words"),
             F.array(*(F.sum(F.col("classes")[i] * F.col("count")).cast("double") for i in n_classes)).alias("classes"),
-        )
+        ),
+        "language-classes",
     )
     by_word = counts.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
     common = (

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypoint.llm.text import stored
+
 GRAM_BITS = 14
 UNKNOWN = "und"
 # Letters as they are (A-Z lower-cased), bytes of other scripts too; all else separates words.
@@ -76,7 +78,8 @@ class LanguageCode:
 def fit(docs: DataFrame, docs_per_language: int = 5000) -> LanguageCode | None:
     """The code of (doc_id, text, lang) rows; None without any labelled text."""
     labelled = docs.select("doc_id", "text", "lang").filter("lang is not null and text is not null")
-    sizes = labelled.groupBy(F.col("lang").alias("of")).agg((docs_per_language / F.count("*")).alias("part"))
+    # One row per language, stored so that Spark sees its size and need not move texts to join it.
+    sizes = stored(labelled.groupBy(F.col("lang").alias("of")).agg((docs_per_language / F.count("*")).alias("part")), "language-sizes")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     sample = labelled.join(sizes, F.col("lang") == F.col("of")).filter(draw < F.col("part")).select("lang", "text")
 
