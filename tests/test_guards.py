@@ -1,10 +1,10 @@
-"""Guards that keep work off one machine: the shared checkpoint folder and the target list."""
+"""Guards: the shared checkpoint folder, and text that only looks typed."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from waypoint.operators import ledger
+from waypoint.functions.parsing import parse_decimal, parse_instant
 from waypoint.session import checkpoint_root
 
 
@@ -28,14 +28,7 @@ def test_local_session_keeps_its_checkpoint_folder(spark):
     assert root and checkpoint_root(spark) == root
 
 
-def test_change_plan_refuses_too_many_targets(spark, monkeypatch):
-    monkeypatch.setattr(ledger, "MAX_TARGETS", 2)
-    files = spark.createDataFrame([("p", "001", "a.sql", "select 1")], "phase string, migration_id string, file_name string, sql_text string")
-    empty_ledger = spark.createDataFrame(
-        [], "migration_id string, checksum string, phase string, applied_at timestamp, bundle_target string, commit_sha string"
-    )
-    two = spark.createDataFrame([("dev",), ("prod",)], "bundle_target string")
-    assert ledger.plan(files, empty_ledger, two).count() == 2
-    three = spark.createDataFrame([("dev",), ("test",), ("prod",)], "bundle_target string")
-    with pytest.raises(ValueError, match="deployment targets"):
-        ledger.plan(files, empty_ledger, three)
+def test_text_ending_in_a_line_feed_is_not_typed(spark):
+    rows = spark.createDataFrame([("41.85\n", "2026-01-02T03:04:05Z\n"), ("41.85", "2026-01-02T03:04:05Z")], "n string, t string")
+    typed = rows.select(parse_decimal("n").alias("n"), parse_instant("t").isNull().alias("no_time")).collect()
+    assert [tuple(r) for r in typed] == [(None, True), (41.85, False)]

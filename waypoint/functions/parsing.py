@@ -13,15 +13,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# Patterns end in \z, since $ also matches before a final line feed.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An ISO-8601 date-time: 'T' or a space between date and time, seconds and up
 # to six fraction digits optional, then an optional offset ('Z', '+02', '+0200', '+02:00').
 INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
-OFFSET_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+OFFSET_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 TIME_WITH_OFFSET_PATTERN = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?" + OFFSET_PATTERN
 
 

@@ -20,10 +20,6 @@ def with_checksum(files: DataFrame, text: str = "sql_text") -> DataFrame:
     return files.withColumn("checksum", sha256_hex(text))
 
 
-# Most deployment targets one plan covers; the list of names is held by the driver.
-MAX_TARGETS = 10_000
-
-
 def plan(files: DataFrame, ledger: DataFrame, targets: DataFrame) -> DataFrame:
     """For every target and file: SKIP, CONFLICT, EMPTY or APPLY, the first that applies.
 
@@ -34,13 +30,8 @@ def plan(files: DataFrame, ledger: DataFrame, targets: DataFrame) -> DataFrame:
     recorded = ledger.groupBy("bundle_target", "phase", "migration_id").agg(
         F.collect_set("checksum").alias("__checksums")
     )
-    # Targets are deployment environments, a handful of names: list them
-    # (refusing an implausibly long list rather than pulling it into the
-    # driver) and give every file one row per target.
-    names = [r["bundle_target"] for r in targets.distinct().limit(MAX_TARGETS + 1).collect()]
-    if len(names) > MAX_TARGETS:
-        raise ValueError(f"more than {MAX_TARGETS} deployment targets; plan them in groups")
-    per_target = with_checksum(files).withColumn("bundle_target", F.explode(F.array(*[F.lit(n) for n in sorted(names)])))
+    # The plan holds every pair of file and target.
+    per_target = with_checksum(files).crossJoin(targets.select("bundle_target").distinct())
     joined = per_target.join(recorded, ["bundle_target", "phase", "migration_id"], "left")
     status = (
         F.when(F.array_contains(F.col("__checksums"), F.col("checksum")), F.lit(SKIP))

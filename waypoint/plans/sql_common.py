@@ -8,8 +8,8 @@ confirm the Spark result. Typing follows the same grammar as
 
 from waypoint.functions.parsing import DECIMAL_PATTERN, INSTANT_PATTERN, TIME_WITH_OFFSET_PATTERN
 
-_DEC = DECIMAL_PATTERN[1:-1]
-_INSTANT = INSTANT_PATTERN[1:-1]
+_DEC = DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
+_INSTANT = INSTANT_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 
 def _decimal(c: str) -> str:

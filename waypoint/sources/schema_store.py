@@ -14,10 +14,6 @@ from waypoint.contract import PING_CONTRACT
 from waypoint.sources.landing import bronze_columns, promote
 
 STORE_SCHEMA = "field_name string, first_seen_at timestamp"
-# Upper bound on promoted names. Past it, new fields stay in the rescue column,
-# so a feed that invents keys cannot blow up the Bronze schema (or the driver,
-# which needs the list to plan the projection).
-MAX_COLUMNS = 1000
 
 
 def ensure(spark: SparkSession, store: str) -> None:
@@ -51,14 +47,11 @@ def evolve(spark: SparkSession, store: str, fields: DataFrame, base: tuple[str,
             decided.where(F.col("promoted"))
             .select("field_name", "first_seen_at")
             .orderBy("first_seen_at", "field_name")
-            .limit(MAX_COLUMNS)
             .collect()
         )
     finally:
         fields.unpersist()
     fresh = [(r["field_name"], r["first_seen_at"]) for r in new if r["field_name"] not in known]
-    room = max(0, MAX_COLUMNS - len(known))
-    fresh = fresh[:room]
     if fresh:
         spark.createDataFrame(fresh, STORE_SCHEMA).coalesce(1).write.mode("append").parquet(store)
     return bronze_columns([*known, *[n for n, _ in fresh]], base)
