@@ -15,7 +15,8 @@ def sha256_hex(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """Empty or only white space, newlines and tabs included.
 
-    Spark's `trim` removes spaces only, so a regular expression is used.
+    Spark's `trim` removes spaces only, so a regular expression is used; (?U)
+    makes it know the white space of all scripts.
     """
     text = F.col(c) if isinstance(c, str) else c
-    return text.rlike(r"^\s*$")
+    return text.rlike(r"(?U)^\s*\z")

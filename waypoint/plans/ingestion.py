@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from waypoint.contract import INGESTED_AT, PING_CONTRACT, RESCUE_COLUMN, SOURCE_FILE
 from waypoint.session import fresh_work_dir
@@ -17,10 +18,24 @@ LINE_COLUMNS = ["file_path", "line_no", "arrived_at", "body"]
 EXPORT_SCHEMA = "truck_id string, latitude string, longitude string, event_ts string"
 
 
-def bronze_schema(columns: list[str]) -> str:
+def bronze_schema(columns: list[str]) -> StructType:
     """Bronze schema for a list of source columns: all text, then the three lineage columns."""
-    fields = [f"`{c}` string" for c in columns]
-    return ", ".join([*fields, f"{RESCUE_COLUMN} string", f"{INGESTED_AT} timestamp", f"{SOURCE_FILE} string"])
+    schema = StructType()
+    for name in [*columns, RESCUE_COLUMN]:
+        schema.add(name, StringType())
+    return schema.add(INGESTED_AT, TimestampType()).add(SOURCE_FILE, StringType())
+
+
+def not_yet_ingested(lines: DataFrame, bronze: str, path: str = "file_path") -> DataFrame:
+    """Lines of files that Bronze holds no row of.
+
+    Bronze itself remembers its files, so a run that failed before its rows
+    were committed is simply done again.
+    """
+    spark = lines.sparkSession
+    spark.createDataFrame([], bronze_schema([])).coalesce(1).write.mode("ignore").parquet(bronze)
+    known = read_bronze(spark, bronze, []).select(F.col(SOURCE_FILE).alias("__known")).distinct()
+    return lines.join(known, F.col(path).eqNullSafe(F.col("__known")), "left_anti")
 
 
 def ingest_lines(
@@ -35,10 +50,12 @@ def ingest_lines(
 ) -> list[str]:
     """One ingestion run over a DataFrame of landed lines.
 
-    Extends the stored columns with newly seen fields, parses the lines with
-    rescue, stamps them with the run time and file, and appends them to the
-    Bronze folder. Returns the Bronze source columns after the run.
+    Leaves out files ingested by earlier runs, extends the stored columns with
+    newly seen fields, parses the lines with rescue, stamps them with the run
+    time and file, and appends them to the Bronze folder. Returns the Bronze
+    source columns after the run.
     """
+    lines = not_yet_ingested(lines, bronze, path)
     columns = schema_store.evolve(spark, store, discover_fields(lines, body, arrived_at, path))
     rows = parse_lines(lines, columns, body, path, F.lit(ingested_at).cast("timestamp"))
     rows.write.mode("append").parquet(bronze)

@@ -20,7 +20,6 @@ def full_refresh_rebuild(spark: SparkSession, tables: str) -> DataFrame:
         spark,
         layout,
         lambda: read_input(spark, tables, "truck_details"),
-        bronze_source=tables,
-        bronze_glob="bronze_pings.parquet",
+        bronze_source=f"{tables.rstrip('/')}/bronze_pings.parquet",
     )
     return read_history(spark, generation)

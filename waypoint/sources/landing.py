@@ -37,11 +37,14 @@ def _c(c: Column | str) -> Column:
 def is_single_json_value(body: Column | str) -> Column:
     """True when the text is exactly one JSON value (object, array, string, number, literal).
 
-    Wrapping the text in brackets and parsing it as an array accepts any one
-    value and rejects truncated text, trailing junk and raw control characters.
+    The text is parsed once as the only element of an array and once as the
+    only field of an object. Truncated text, trailing junk and raw control
+    characters fail both; a stray bracket or brace that closes one wrapping
+    early breaks the other.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), _c(body), F.lit("]")), "array<string>", JSON_OPTIONS)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), _c(body), F.lit("]")), "array<string>", JSON_OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"v":'), _c(body), F.lit("}")), "map<string,string>", JSON_OPTIONS)
+    return F.coalesce((F.size(element) == 1) & (F.size(field) == 1), F.lit(False))
 
 
 def field_map(body: Column | str) -> Column:
@@ -70,19 +73,23 @@ SINGLE = "__single"
 def with_parsed(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add the line's top-level fields and whether it is exactly one JSON value.
 
-    Field discovery and parsing both need these; computing them once and
-    keeping the result (say, in a persisted micro-batch) parses each line
-    twice in all instead of four times. Lines already parsed are returned as they are.
+    Field discovery and parsing both need these; a persisted micro-batch that
+    holds them parses each line only once for both. Lines already parsed are returned as they are.
+
+    An object that repeats a name inside a nested value stays readable (the
+    last one counts), which Spark allows only by a session setting.
     """
     if FIELDS in lines.columns and SINGLE in lines.columns:
         return lines
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return lines.withColumns({FIELDS: field_map(body), SINGLE: is_single_json_value(body)})
 
 
 def rejects(lines: DataFrame, body: str = "body") -> DataFrame:
     """Lines that cannot become a record: not blank, and not one JSON object, with the reason."""
-    kind = line_kind(body)
-    return lines.withColumn("reason", kind).where(F.col("reason").isin(NOT_JSON, NOT_OBJECT))
+    kind = line_kind(body, F.col(FIELDS), F.col(SINGLE))
+    judged = with_parsed(lines, body).withColumn("reason", kind).drop(FIELDS, SINGLE)
+    return judged.where(F.col("reason").isin(NOT_JSON, NOT_OBJECT))
 
 
 def discover_fields(lines: DataFrame, body: str = "body", arrived_at: str = "arrived_at", path: str = "file_path") -> DataFrame:

@@ -78,12 +78,9 @@ def bronze_writer(
     return landed_lines(spark, landing, glob).writeStream.foreachBatch(write_batch)
 
 
-def bronze_stream(spark: SparkSession, bronze_data: str, glob: str | None = None) -> DataFrame:
+def bronze_stream(spark: SparkSession, bronze_data: str) -> DataFrame:
     """Bronze rows as a stream, read with the fixed source columns."""
-    reader = spark.readStream.schema(BRONZE_SOURCE_SCHEMA).option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(bronze_data)
+    return spark.readStream.schema(BRONZE_SOURCE_SCHEMA).option("recursiveFileLookup", "true").parquet(bronze_data)
 
 
 def clean_stream(bronze: DataFrame, contract: PingContract = PING_CONTRACT, validate_first: bool = True) -> DataFrame:

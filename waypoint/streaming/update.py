@@ -129,12 +129,16 @@ def read_silver(spark: SparkSession, generation: Generation) -> DataFrame:
 
 
 def read_history(spark: SparkSession, generation: Generation) -> DataFrame:
-    """The enriched history as a batch table."""
+    """The enriched history as a batch table.
+
+    It has every column that any update wrote, so history keeps an attribute
+    dropped from the dimension until a rebuild.
+    """
     return _read_sink(spark, generation.history, None)
 
 
 def _read_sink(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema else spark.read
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
     try:
         return reader.parquet(path)
     except AnalysisException:
@@ -145,14 +149,16 @@ def _read_sink(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
 
 
 def _fingerprint(df: DataFrame) -> str:
-    """Order-free digest of a table's rows: row count and the sum of 64-bit row hashes.
+    """Order-free digest of a table: its columns, row count and the sum of 64-bit row hashes.
 
-    One aggregate over the table, so it costs a scan and no shuffle.
+    One aggregate over the table, so it costs a scan and no shuffle. Hashing
+    skips NULLs, so each column's NULL flag is hashed as well.
     """
-    cols = [F.col(c) for c in sorted(df.columns)]
+    fields = sorted(df.schema.fields, key=lambda f: f.name)
+    cols = [c for f in fields for c in (df[f"`{f.name}`"].isNull(), df[f"`{f.name}`"])]
     row_hash = F.xxhash64(*cols).cast("decimal(38,0)") if cols else F.lit(0)
     r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h")).collect()[0]
-    return f"{r['n']}:{r['h']}"
+    return f"{StructType(fields).simpleString()}:{r['n']}:{r['h']}"
 
 
 def _save_positions(generation: Generation) -> Callable[[DataFrame, int], None]:
@@ -185,12 +191,11 @@ def run_derived(
     layout: Layout,
     generation: Generation,
     dim: DataFrame,
-    bronze_glob: str | None = None,
     bronze_source: str | None = None,
 ) -> dict[str, RunReport]:
     """Bronze to Silver, Silver to history, Silver to positions, each from its own checkpoint."""
     reports = {}
-    bronze = layers.bronze_stream(spark, bronze_source or layout.bronze_data, bronze_glob)
+    bronze = layers.bronze_stream(spark, bronze_source or layout.bronze_data)
     reports["silver"] = run_available(layers.silver_writer(bronze, generation.silver), generation.checkpoint("silver"), "silver")
     history = layers.history_writer(layers.silver_stream(spark, generation.silver), dim, generation.history)
     reports["history"] = run_available(history, generation.checkpoint("history"), "history")
@@ -199,6 +204,15 @@ def run_derived(
     return reports
 
 
+def _has_bronze(spark: SparkSession, layout: Layout) -> bool:
+    """False until the first landed file was ingested."""
+    try:
+        spark.read.schema(layers.BRONZE_SOURCE_SCHEMA).parquet(layout.bronze_data)
+    except AnalysisException:
+        return False
+    return True
+
+
 def update(
     spark: SparkSession,
     layout: Layout,
@@ -218,7 +232,8 @@ def update(
     report.streams["bronze"] = run_available(ingest, layout.bronze_checkpoint, "bronze")
     generation = current_generation(spark, layout)
     dim = read_dimension()
-    report.streams.update(run_derived(spark, layout, generation, dim))
+    if _has_bronze(spark, layout):
+        report.streams.update(run_derived(spark, layout, generation, dim))
     version = refresh_view(spark, layout, generation, dim)
     report.view_refreshed = version is not None
     report.view_version = version
@@ -230,24 +245,23 @@ def rebuild(
     layout: Layout,
     read_dimension: Callable[[], DataFrame],
     bronze_source: str | None = None,
-    bronze_glob: str | None = None,
 ) -> tuple[Generation, UpdateReport]:
     """Rebuild Silver, history, positions and the view from all retained Bronze rows.
 
     Everything is written into a new generation with new checkpoints; the
-    generation pointer is committed only after all three streams finished,
-    and the view is then refreshed from it with today's dimension. The
+    view is refreshed from it with today's dimension once all three streams
+    finished, and the generation pointer is committed last. The
     rebuilt layers may hold more rows than the old ones: rows once dropped as
     late are recovered. `bronze_source` reads Bronze from another folder
-    (say, a retained copy), optionally narrowed to file names matching `bronze_glob`.
+    or file (say, a retained copy).
     """
     report = UpdateReport()
     version = new_version_id()
     generation = Generation(version_path(layout.derived, version))
     dim = read_dimension()
-    report.streams.update(run_derived(spark, layout, generation, dim, bronze_glob, bronze_source))
-    commit(spark, layout.derived, version, StructType([]), note="rebuild")
+    report.streams.update(run_derived(spark, layout, generation, dim, bronze_source))
     report.view_version = refresh_view(spark, layout, generation, dim, force=True)
+    commit(spark, layout.derived, version, StructType([]), note="rebuild")
     report.view_refreshed = True
     return generation, report
 
