@@ -237,7 +237,7 @@ def test_apply_in_order_stop_at_blank_and_rerun(spark):
     assert len(ran) == 2
     assert read_current(spark, ledger).count() == 2
     # Another target has its own history.
-    other = apply_pending(spark, files, ledger, "prod", "post", "abc", on_stop="report")
+    other = apply_pending(spark, files, ledger, "prod", "post", "abc", record_only=True, on_stop="report")
     assert [r["migration_id"] for r in other.collect()] == ["20260101_00_create"]
 
 
@@ -245,11 +245,11 @@ def test_apply_stops_at_edited_file(spark):
     ledger = f"{fresh_work_dir(spark, 'apply-edited')}/_migrations"
     ensure_table(spark, ledger, LEDGER_SCHEMA)
     original = _files(spark, [("pre", "20260101_00_a", "pre/20260101_00_a.sql", "SELECT 1;")])
-    apply_pending(spark, original, ledger, "test", "pre")
+    apply_pending(spark, original, ledger, "test", "pre", record_only=True)
     edited = _files(spark, [
         ("pre", "20260101_00_a", "pre/20260101_00_a.sql", "SELECT 1; -- edited"),
         ("pre", "20260101_01_b", "pre/20260101_01_b.sql", "SELECT 2;"),
     ])
     with pytest.raises(MigrationStopped):
-        apply_pending(spark, edited, ledger, "test", "pre")
+        apply_pending(spark, edited, ledger, "test", "pre", record_only=True)
     assert read_current(spark, ledger).count() == 1

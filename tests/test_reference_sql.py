@@ -15,13 +15,8 @@ CASES = [
     ("unknown_truck_pings", serving.unknown_truck_pings, serving_sql.UNKNOWN_TRUCK_PINGS_SQL, False),
     ("expectation_metrics", audit.expectation_metrics, audit_sql.RULE_METRICS_SQL, False),
     ("key_counts", audit.key_counts, audit_sql.KEY_COUNTS_SQL, False),
-    ("key_multiplicity", audit.key_multiplicity, audit_sql.KEY_MULTIPLICITY_SQL, False),
-    ("problem_rows_filter", audit.problem_rows_filter, audit_sql.PROBLEM_ROWS_SQL, False),
-    ("row_disposition", audit.row_disposition, audit_sql.ROW_DISPOSITION_SQL, False),
     ("rescued_row_counts", audit.rescued_row_counts, audit_sql.RESCUED_ROW_COUNTS_SQL, False),
     ("silver_duplicate_check", audit.silver_duplicate_check, audit_sql.VALID_DUPLICATE_KEYS_SQL, False),
-    ("null_safe_key_join", audit.null_safe_key_join, audit_sql.SILVER_MATCH_SQL, False),
-    ("quality_reconciliation", audit.quality_reconciliation, audit_sql.RECONCILIATION_SQL, False),
     ("late_rows_report", audit.late_rows_report, audit_sql.LATE_ROWS_SQL, False),
     ("ingestion_run_summary", audit.ingestion_run_summary, audit_sql.RUN_SUMMARY_SQL, False),
     ("drift_containment_report", audit.drift_containment_report, audit_sql.DRIFT_CONTAINMENT_SQL, False),

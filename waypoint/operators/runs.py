@@ -23,26 +23,37 @@ from pyspark.sql import functions as F
 
 from waypoint.contract import PING_CONTRACT, PingContract
 from waypoint.functions.rules import Rule, all_pass
+from waypoint.sources.tables import stored
 
 
-def run_watermarks(typed: DataFrame, rules: list[Rule], contract: PingContract = PING_CONTRACT) -> DataFrame:
-    """One row per run: the run's ingestion time and the watermark it ran with (NULL for the first)."""
-    c = contract
-    per_run = typed.groupBy(c.ingested_at).agg(
-        F.max(F.when(all_pass(rules), F.col(c.event_time))).alias("__run_max")
+def run_statistics(typed: DataFrame, rules: list[Rule], contract: PingContract = PING_CONTRACT) -> DataFrame:
+    """One row per run: rows read, failures per rule, and the greatest event time among valid rows."""
+    return typed.groupBy(contract.ingested_at).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(r.fails).alias(f"{r.name}_failed") for r in rules],
+        F.max(F.when(all_pass(rules), F.col(contract.event_time))).alias("newest_event"),
     )
+
+
+def watermarks_of(runs: DataFrame, contract: PingContract = PING_CONTRACT) -> DataFrame:
+    """The watermark each run of a `run_statistics` table ran with (NULL for the first)."""
     # Global order over runs: one row per run, so this window is small.
-    earlier = Window.orderBy(c.ingested_at).rowsBetween(Window.unboundedPreceding, -1)
-    return per_run.select(
-        c.ingested_at,
-        (F.max("__run_max").over(earlier) - F.make_dt_interval(secs=F.lit(c.delay_seconds))).alias("watermark"),
-    )
+    earlier = Window.orderBy(contract.ingested_at).rowsBetween(Window.unboundedPreceding, -1)
+    delay = F.make_dt_interval(secs=F.lit(contract.delay_seconds))
+    return runs.select(contract.ingested_at, (F.max("newest_event").over(earlier) - delay).alias("watermark"))
+
+
+def run_watermarks(typed: DataFrame, rules: list[Rule], contract: PingContract = PING_CONTRACT) -> DataFrame:
+    """The watermark of every run, stored: one small table that joins without moving the rows."""
+    return stored(watermarks_of(run_statistics(typed, rules, contract), contract), "run-watermarks")
 
 
-def flag_late(typed: DataFrame, rules: list[Rule], contract: PingContract = PING_CONTRACT) -> DataFrame:
-    """Valid rows with their run's `watermark` and a `late` flag."""
+def flag_late(
+    typed: DataFrame, rules: list[Rule], contract: PingContract = PING_CONTRACT, marks: DataFrame | None = None
+) -> DataFrame:
+    """Valid rows with their run's `watermark` (from `marks`, by default of these rows) and a `late` flag."""
     c = contract
-    marks = run_watermarks(typed, rules, contract)
+    marks = run_watermarks(typed, rules, contract) if marks is None else marks
     valid = typed.where(all_pass(rules))
     flagged = valid.join(marks, c.ingested_at, "left")
     late = F.coalesce(F.col(c.event_time) <= F.col("watermark"), F.lit(False))

@@ -17,6 +17,7 @@ from waypoint.operators.quality import problem_rows, rule_metrics, with_disposit
 from waypoint.operators.conform import conform
 from waypoint.operators.runs import flag_late, kept_rows, run_watermarks
 from waypoint.plans.silver import typed_bronze
+from waypoint.sources.landing import FIELDS, OBJECT, SINGLE, line_kind, with_parsed
 from waypoint.sources.tables import read_input
 
 C = PING_CONTRACT
@@ -126,10 +127,10 @@ def ingestion_run_summary(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(required.fails).alias("required_failed"),
         F.count_if(coordinates.fails).alias("coordinates_failed"),
     )
-    flagged = flag_late(typed, rules, C)
+    marks = run_watermarks(typed, rules, C)
+    flagged = flag_late(typed, rules, C, marks)
     late = flagged.groupBy(C.ingested_at).agg(F.count_if(F.col("late")).alias("late_rows"))
     silver = kept_rows(flagged, C).groupBy(C.ingested_at).agg(F.count(F.lit(1)).alias("silver_rows"))
-    marks = run_watermarks(typed, rules, C)
     out = (
         per_run.join(marks, C.ingested_at, "left")
         .join(late, C.ingested_at, "left")
@@ -204,9 +205,9 @@ def top_pinging_trucks(spark: SparkSession, tables: str, n: int = 20) -> DataFra
 def rescued_field_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Top-level keys found in rescued payloads: rows holding each, first and last ingestion."""
     bronze = read_input(spark, tables, "bronze_pings").select(C.rescued, C.ingested_at)
-    fields = bronze.where(F.col(C.rescued).isNotNull()).select(
-        F.explode(F.map_keys(F.from_json(C.rescued, "map<string,string>"))).alias("field_name"), C.ingested_at
-    )
+    payloads = with_parsed(bronze.where(F.col(C.rescued).isNotNull()), C.rescued)
+    objects = payloads.where(line_kind(C.rescued, F.col(FIELDS), F.col(SINGLE)) == OBJECT)
+    fields = objects.select(F.explode(F.array_distinct(F.map_keys(FIELDS))).alias("field_name"), C.ingested_at)
     return fields.groupBy("field_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(C.ingested_at).alias("first_ingested_at"),

@@ -48,12 +48,13 @@ def seed(spark: SparkSession, table: str, source: DataFrame, rejects_table: str
     """Create the dimension if absent, ensure `active_flag`, insert source trucks not yet present.
 
     Existing rows never change; rejected source rows (NULL or repeated key)
-    go to `rejects_table` when given. Running it again inserts nothing.
+    become the new version of `rejects_table` when given. Running it again
+    inserts nothing and leaves the same rejects.
     """
     ensure_table(spark, table, DIMENSION_SCHEMA)
     add_column(spark, table, ACTIVE_FLAG)
     if rejects_table is not None:
-        key_rejects(source, KEY).write.mode("append").parquet(rejects_table)
+        write_version(key_rejects(source, KEY), rejects_table)
     target = read_current(spark, table)
     append_rows(missing_rows(target, source, KEY), table)
     return read_current(spark, table)
@@ -84,8 +85,9 @@ def seed_truck_details(spark: SparkSession, tables: str) -> DataFrame:
     """Insert roster trucks missing from the dimension, never changing existing rows; twice, to show a rerun adds nothing."""
     table = _dimension_copy(spark, tables, "seed-dimension")
     source = roster_source(read_input(spark, tables, "truck_roster"))
-    seed(spark, table, source, rejects_table=f"{table}_rejects")
-    return seed(spark, table, source)
+    for _ in range(2):
+        seeded = seed(spark, table, source, rejects_table=f"{table}_rejects")
+    return seeded
 
 
 def backfill_active_flag(spark: SparkSession, tables: str) -> DataFrame:

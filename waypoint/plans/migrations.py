@@ -38,11 +38,6 @@ class MigrationStopped(RuntimeError):
     """A run met an edited or blank change file; files before it stay applied and recorded."""
 
 
-def render(sql_text: str, catalog: str, schema: str) -> str:
-    """Fill the `{{catalog}}` and `{{schema}}` placeholders."""
-    return sql_text.replace("{{catalog}}", catalog).replace("{{schema}}", schema)
-
-
 def apply_pending(
     spark: SparkSession,
     files: DataFrame,
@@ -51,17 +46,20 @@ def apply_pending(
     phase: str,
     commit: str = "local",
     execute: Callable[[str], None] | None = None,
+    record_only: bool = False,
     on_stop: str = "raise",
 ) -> DataFrame:
     """Apply a phase's pending files for one target in file-name order and record each once.
 
     Creates the ledger if absent. `execute` runs one file's text (for
-    example `lambda sql: spark.sql(render(sql, catalog, schema))`); without
-    it, pending files are only recorded. At the first edited or blank file
+    example `spark.sql`); `record_only` records pending files that were
+    applied by other means, and runs nothing. At the first edited or blank file
     the run stops: with `on_stop="raise"` it raises `MigrationStopped` after
     recording the files before it, with `"report"` it returns quietly.
     Returns the ledger rows this run appended.
     """
+    if (execute is None) != record_only:
+        raise ValueError("give either execute or record_only=True")
     ensure_table(spark, ledger_table, LEDGER_SCHEMA)
     ledger = read_current(spark, ledger_table).where((F.col("bundle_target") == target) & (F.col("phase") == phase))
     targets = spark.createDataFrame([(target,)], "bundle_target string")
@@ -86,7 +84,7 @@ def apply_pending(
             ledger_table,
         )
 
-    if execute is None:
+    if record_only:
         record(pending, run_at)
     else:
         # Statements run in file-name order, each recorded right after it succeeds.
@@ -118,7 +116,7 @@ def apply_migrations(spark: SparkSession, tables: str, target: str = "prod", pha
     """Record a phase's pending change files for one target in file-name order, stopping at an edited or blank file."""
     table = _ledger_copy(spark, tables)
     files = read_input(spark, tables, "migration_files")
-    return apply_pending(spark, files, table, target, phase, commit, on_stop="report")
+    return apply_pending(spark, files, table, target, phase, commit, record_only=True, on_stop="report")
 
 
 def migration_plan(spark: SparkSession, tables: str) -> DataFrame:

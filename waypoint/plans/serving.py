@@ -39,9 +39,25 @@ def refresh_view(df: DataFrame, table_path: str) -> str:
     return write_version(df, table_path)
 
 
+def extend_history(silver: DataFrame, dim: DataFrame, path: str) -> DataFrame:
+    """Append the Silver rows of runs newer than the history at `path`; returns the history.
+
+    Rows already there keep the attributes they were joined with.
+    """
+    spark, added = silver.sparkSession, enriched_history(silver, dim)
+    spark.createDataFrame([], added.schema).coalesce(1).write.mode("ignore").parquet(path)
+    history = spark.read.schema(added.schema).parquet(path)
+    last = history.agg(F.unix_micros(F.max(C.ingested_at))).first()[0]
+    if last is not None:
+        added = added.where(F.col(C.ingested_at) > F.timestamp_micros(F.lit(last)))
+    added.write.mode("append").parquet(path)
+    return spark.read.schema(added.schema).parquet(path)
+
+
 def silver_to_enriched_history(spark: SparkSession, tables: str) -> DataFrame:
     """Event-level history: every Silver row with the attributes its truck had when processed."""
-    return enriched_history(silver_by_runs(spark, tables), read_input(spark, tables, "truck_details"))
+    dim = read_input(spark, tables, "truck_details")
+    return extend_history(silver_by_runs(spark, tables), dim, f"{fresh_work_dir(spark, 'enriched-history')}/history")
 
 
 def current_positions(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,13 +7,15 @@ Each job takes the session and the folder holding the input tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waypoint.contract import PING_CONTRACT
+from waypoint.contract import PING_CONTRACT, PingContract
 from waypoint.functions.rules import ping_rules
 from waypoint.operators.conform import conform
 from waypoint.operators.quality import apply_rules
-from waypoint.operators.runs import deduplicate_batch, flag_late, kept_rows
-from waypoint.sources.tables import read_input
+from waypoint.operators.runs import deduplicate_batch, flag_late, kept_rows, run_statistics, watermarks_of
+from waypoint.session import fresh_work_dir
+from waypoint.sources.tables import read_input, stored
 
 
 def typed_bronze(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,6 +55,37 @@ def silver_by_runs(spark: SparkSession, tables: str) -> DataFrame:
     return kept_rows(late_flags(spark, tables), PING_CONTRACT)
 
 
+def process_new_runs(typed: DataFrame, folder: str, contract: PingContract = PING_CONTRACT) -> DataFrame:
+    """Append the Silver rows of runs not yet processed, then record those runs; returns the Silver table.
+
+    `folder` holds `silver/` and `runs/` (per run: rows read, failures per
+    rule, greatest valid event time), which carry the watermark from one call
+    to the next. A ping kept earlier is not kept again; only Silver rows after
+    the last watermark can meet new ones, so only those are read. Runs are
+    recorded last: a call that stopped in between is repeated without copies.
+    Rows without a run time belong to the first call.
+    """
+    c, spark, rules = contract, typed.sparkSession, ping_rules(contract)
+
+    def table(name: str, like: DataFrame) -> DataFrame:
+        spark.createDataFrame([], like.schema).coalesce(1).write.mode("ignore").parquet(f"{folder}/{name}")
+        return spark.read.schema(like.schema).parquet(f"{folder}/{name}")
+
+    done = table("runs", run_statistics(typed, rules, c))
+    silver = table("silver", typed.select(*c.typed_columns))
+    last, newest = done.agg(F.unix_micros(F.max(c.ingested_at)), F.unix_micros(F.max("newest_event"))).first()
+    new = typed if last is None else typed.where(F.col(c.ingested_at) > F.timestamp_micros(F.lit(last)))
+    runs = stored(run_statistics(new, rules, c), "new-runs")
+    marks = stored(watermarks_of(done.unionByName(runs), c), "run-watermarks")
+    kept = kept_rows(flag_late(new, rules, c, marks), c)
+    if newest is not None:
+        horizon = F.timestamp_micros(F.lit(newest - c.delay_seconds * 1_000_000))
+        kept = kept.join(silver.where(F.col(c.event_time) > horizon).select(*c.key), list(c.key), "left_anti")
+    kept.select(*c.typed_columns).write.mode("append").parquet(f"{folder}/silver")
+    runs.write.mode("append").parquet(f"{folder}/runs")
+    return table("silver", silver)
+
+
 def bronze_to_silver(spark: SparkSession, tables: str) -> DataFrame:
-    """Type, validate and deduplicate raw pings under a 10-minute watermark, run by run."""
-    return silver_by_runs(spark, tables)
+    """Type, validate and deduplicate raw pings under a 10-minute watermark, run by run, into a Silver table."""
+    return process_new_runs(typed_bronze(spark, tables), fresh_work_dir(spark, "bronze-to-silver"))

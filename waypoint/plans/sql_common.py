@@ -76,20 +76,3 @@ clean AS (
     PARTITION BY truck_id, event_ts, latitude, longitude
     ORDER BY _ingested_at, _source_file NULLS FIRST, _rescued_data NULLS FIRST) = 1
 )"""
-
-# Typed rows with the number of rows sharing their key (NULL matches NULL).
-KEYED_BRONZE = f"""{TYPED_BRONZE},
-keyed AS (
-  SELECT *, count(*) OVER (PARTITION BY truck_id, event_ts, latitude, longitude) AS bronze_key_count
-  FROM typed
-)"""
-
-PROBLEM = (
-    f"(bronze_key_count > 1 OR NOT {REQUIRED_OK} OR NOT {COORDINATES_OK})"
-)
-
-DISPOSITION = f"""CASE
-    WHEN NOT {REQUIRED_OK} THEN 'REMOVED_REQUIRED_FIELD'
-    WHEN NOT {COORDINATES_OK} THEN 'REMOVED_INVALID_COORDINATES'
-    WHEN bronze_key_count > 1 THEN 'DUPLICATES_COLLAPSED_TO_ONE'
-  END"""
