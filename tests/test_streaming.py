@@ -236,3 +236,28 @@ def test_sql_over_registered_views(spark, layout):
     rescued = spark.sql("SELECT DISTINCT truck_id FROM bronze_pings WHERE _rescued_data LIKE '%Latitude%'").collect()
     assert [r["truck_id"] for r in rescued] == ["TRK-B"]
     assert spark.sql("SELECT truck_id FROM silver_pings").count() == 3
+
+
+def test_an_update_before_any_file_landed_makes_an_empty_view(spark, layout):
+    lay, landing = layout
+    landing.mkdir()
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    assert read_view(spark, lay).isEmpty()
+
+
+def test_dimension_columns_change(spark, layout):
+    lay, landing = layout
+    without_flag = lambda: dim_of(spark, DIM_V1)().drop("active_flag")
+    land(landing / "run1", "a.json", [ping("TRK-A", "2026-03-01T10:00:00Z")])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1), run_at=utc("2026-03-01T10:05:00"))
+    land(landing / "run2", "b.json", [ping("TRK-A", "2026-03-01T10:10:00Z")])
+    update(spark, lay, str(landing), without_flag, run_at=utc("2026-03-01T10:15:00"))
+    # History keeps the dropped attribute where it was known, until a rebuild.
+    kept = read_history(spark, current_generation(spark, lay)).orderBy("event_ts").collect()
+    assert [r["active_flag"] for r in kept] == [True, None]
+    # A new column refreshes the view even when it holds only NULL.
+    empty_flag = lambda: without_flag().withColumn("active_flag", F.lit(None).cast("boolean"))
+    assert update(spark, lay, str(landing), empty_flag).view_refreshed
+    assert "active_flag" in read_view(spark, lay).columns
+    generation, _ = rebuild(spark, lay, without_flag)
+    assert "active_flag" not in read_history(spark, generation).columns
