@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.llm.text import SPACE, let, stored, whole, words
+from waypoint.llm.text import SPACE, let, whole, words
+from waypoint.sources.tables import stored
 
 CHARACTER_CLASSES = (r"\p{L}&&[^\p{Lu}]", r"\p{Lu}", r"\p{N}", r"""\p{P}&&[.,;:!?'"()-]""")  # and all others
 

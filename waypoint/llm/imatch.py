@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.llm.text import stored, words
+from waypoint.llm.text import words
+from waypoint.sources.tables import stored
 
 # One in so many lexicon terms belongs to the slot.
 SLOT_RATES = (1, *[4] * 7, *[16] * 16, *[64] * 20, *[256] * 20)

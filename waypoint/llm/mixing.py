@@ -25,7 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypoint.llm.text import stored, words
+from waypoint.llm.text import words
+from waypoint.sources.tables import stored
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.llm.text import let, stored, whole
+from waypoint.llm.text import let, whole
+from waypoint.sources.tables import stored
 
 # More alternatives than this say little; the rule then scans every document.
 MAX_ALTERNATIVES = 64

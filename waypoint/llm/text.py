@@ -1,14 +1,12 @@
-"""Column expressions on whole texts, and staging of small tables, shared by the operators."""
+"""Column expressions on whole texts, shared by the operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waypoint.session import fresh_work_dir
-
 # Words are runs of characters other than the space and U+0009 to U+000D.
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -30,14 +28,3 @@ def whole(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of a text in order; none for null or white space only."""
     return F.filter(F.split(whole(text), f"{SPACE}+"), lambda w: w != "")
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` to the shared checkpoint folder and read it back.
-
-    Cuts the lineage at files that survive lost executors, and gives Spark the
-    table's true size, by which it decides alone whether to broadcast it.
-    """
-    path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
