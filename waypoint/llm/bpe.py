@@ -32,7 +32,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # A Python worker forgets what it has encoded before a new block once it holds more than this.
 CACHED_UNITS = 600_000
 # Texts are encoded in blocks of about so many bytes.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 40_000_000
 # A space before white space or the end of the text, as the split pattern sees it.
 SPACE_BEFORE_SPACE = r" ([\t-\r\x{85}\p{Z}]|$)"
 # Pieces of more bytes are encoded one by one.
@@ -150,9 +150,10 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = defaultdict(itertools.count().__next__)
-        self.encoded: list[bytes] = []
-        self.pieces: dict[str, bytes] = {}
+        # Units by the text after their space. One without a space has a space put before it, which no other has.
+        self.unit: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.piece: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.unit_ids = self.piece_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text."""
@@ -162,44 +163,66 @@ class TextEncoder:
         return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
-        if len(self.number) > CACHED_UNITS:
+        if len(self.unit) > CACHED_UNITS:
             self._forget()
-        known = len(self.number)
+        known = len(self.unit)
         numbers, bounds = self._units(texts)
-        self._learn(list(itertools.islice(self.number, known, None)))
-        placed = pa.array(self.encoded, pa.large_binary()).take(pa.array(numbers))
-        bounds = np.frombuffer(placed.buffers()[1], np.int64)[bounds] // 4
-        values = pa.Array.from_buffers(pa.int32(), int(bounds[-1]), [None, placed.buffers()[2]])
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+        self._learn(list(itertools.islice(self.unit, known, None)))
+        bounds, ids = _joined(self.unit_ids, numbers, bounds)
+        values = pa.Array.from_buffers(pa.int32(), int(bounds[-1]) // 4, [None, ids])
+        return pa.ListArray.from_arrays(pa.array(bounds // 4, pa.int32()), values)
 
     def _units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the units of all texts in order, and where each text's begin and end."""
         parts = pc.split_pattern(texts, " ")
         found = parts.flatten().dictionary_encode()
-        numbers = np.fromiter((self.number[f" {u}"] for u in found.dictionary.to_pylist()), np.int64)[found.indices.to_numpy()]
+        numbers = _numbers(self.unit, found.dictionary.to_pylist())[found.indices.to_numpy()]
         bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-        for at, part in zip(bounds.tolist(), pc.list_element(parts, 0).to_pylist()):
-            numbers[at] = self.number[part]  # no space comes before a text's first part
+        # No space comes before a text's first part.
+        numbers[bounds[:-1]] = _numbers(self.unit, [f" {part}" for part in pc.list_element(parts, 0).to_pylist()])
         # Texts with white space after a space can't be cut at every space: one unit takes the whole text.
         for n in np.nonzero(pc.match_substring_regex(texts, SPACE_BEFORE_SPACE).to_numpy(zero_copy_only=False))[0].tolist():
-            numbers[bounds[n] : bounds[n + 1]] = self.number[""]
-            numbers[bounds[n]] = self.number[texts[n].as_py()]
+            numbers[bounds[n] : bounds[n + 1]] = self.unit[" "]
+            numbers[bounds[n]] = self.unit[f" {texts[n]}"]
         return numbers, bounds
 
     def _learn(self, units: list[str]) -> None:
-        in_units = list(map(self.split, units))
-        new = list(set().union(*in_units) - self.pieces.keys())
-        raw, ranks = [piece.encode() for piece in new], self.replay.ranks
-        short = []
-        for piece, b in zip(new, raw):
-            if (rank := ranks.get(b)) is not None:
-                self.pieces[piece] = rank.to_bytes(4, "little")
-            elif len(b) > LONG_PIECE:
-                self.pieces[piece] = self.replay.encode_long(b)
-            else:
-                short.append((piece, b))
-        self.pieces.update(zip((piece for piece, _ in short), self.replay.encode([b for _, b in short])))
-        self.encoded += [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in in_units]
+        """Splits new units into pieces and joins the ids of these."""
+        # Where a space before another character begins each unit, all can be split as one text.
+        alone = np.fromiter((not u or u[0].isspace() for u in units), bool, len(units))
+        in_row = [units[n] for n in np.flatnonzero(~alone).tolist()]
+        pieces = self.split("".join(f" {u}" for u in in_row))
+        lengths, unit_lengths = (np.fromiter(map(len, of), np.int64, len(of)) for of in (pieces, in_row))
+        ends = np.searchsorted(np.cumsum(lengths), np.cumsum(unit_lengths + 1)) + 1
+        others = [self.split(u[1:] if u[:1] == " " else f" {u}") for u in map(units.__getitem__, np.flatnonzero(alone).tolist())]
+        bounds = np.concatenate([[0], ends, len(pieces) + np.cumsum([len(found) for found in others], dtype=np.int64)])
+        pieces.extend(itertools.chain.from_iterable(others))
+
+        known = len(self.piece)
+        numbers = _numbers(self.piece, pieces)
+        self.piece_ids = pa.concat_arrays([self.piece_ids, self._encode_pieces(list(itertools.islice(self.piece, known, None)))])
+        bounds, ids = _joined(self.piece_ids, numbers, bounds)
+        learned = pa.Array.from_buffers(pa.large_binary(), len(units), [None, pa.py_buffer(bounds), ids])
+        in_order = np.argsort(np.argsort(alone, kind="stable"))
+        self.unit_ids = pa.concat_arrays([self.unit_ids, learned.take(pa.array(in_order))])
+
+    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
+        raw, rank_of = [piece.encode() for piece in pieces], self.replay.ranks.get
+        ids = [None if (rank := rank_of(b)) is None else rank.to_bytes(4, "little") for b in raw]
+        merging = [n for n, found in enumerate(ids) if found is None and len(raw[n]) <= LONG_PIECE]
+        for n, found in zip(merging, self.replay.encode([raw[n] for n in merging])):
+            ids[n] = found
+        return pa.array([self.replay.encode_long(b) if found is None else found for b, found in zip(raw, ids)], pa.large_binary())
+
+
+def _numbers(number: dict[str, int], of: list[str]) -> np.ndarray:
+    return np.fromiter(map(number.__getitem__, of), np.int32, len(of))
+
+
+def _joined(values: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Buffer]:
+    """The numbered values end to end, and the bytes at which the given bounds between them lie."""
+    placed = values.take(pa.array(numbers))
+    return np.frombuffer(placed.buffers()[1], np.int64)[bounds], placed.buffers()[2]
 
 
 def decode_tokens(tokens: pa.Array, vocabulary: pa.Array) -> pa.Array:
