@@ -13,6 +13,8 @@ from waypoint.operators.conform import conform
 from waypoint.operators.runs import replay_silver
 from waypoint.plans.ingestion import read_bronze
 from waypoint.sources import schema_store
+from waypoint.streaming.layers import bronze_writer
+from waypoint.streaming.runner import run_available
 from waypoint.streaming.update import (
     Layout,
     current_generation,
@@ -238,6 +240,46 @@ def test_sql_over_registered_views(spark, layout):
     assert spark.sql("SELECT truck_id FROM silver_pings").count() == 3
 
 
+@pytest.mark.parametrize("delay_seconds, late", [(600, 1), (3600, 0)])
+def test_the_watermark_delay_decides_what_is_late(spark, layout, delay_seconds, late):
+    lay, landing = layout
+    land(landing / "run1", "a.json", [ping("TRK-A", "2026-03-01T11:00:00Z")])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1), delay_seconds=delay_seconds)
+    land(landing / "run2", "b.json", [ping("TRK-A", "2026-03-01T10:30:00Z")])
+    second = update(spark, lay, str(landing), dim_of(spark, DIM_V1), delay_seconds=delay_seconds)
+    assert second.streams["silver"].dropped_by_watermark == late
+    assert read_silver(spark, current_generation(spark, lay)).count() == 2 - late
+
+
+def test_rebuilding_only_the_history_leaves_silver_as_it_was(spark, layout):
+    lay, landing = layout
+    land(landing / "run1", "a.json", [ping("TRK-A", "2026-03-01T11:00:00Z")])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    land(landing / "run2", "b.json", [ping("TRK-A", "2026-03-01T10:30:00Z"), ping("TRK-A", "2026-03-01T11:10:00Z")])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    old = current_generation(spark, lay)
+    generation, report = rebuild(spark, lay, dim_of(spark, DIM_V2), chosen=["history"])
+    assert list(report.streams) == ["history"]
+    assert current_generation(spark, lay) == generation and generation.silver == old.silver
+    # The late ping stays out, as Silver was not read anew from Bronze.
+    assert [r["driver"] for r in read_history(spark, generation).collect()] == ["Bo", "Bo"]
+    # Later updates go on from where each layer stands.
+    land(landing / "run3", "c.json", [ping("TRK-A", "2026-03-01T11:20:00Z")])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    drivers = read_history(spark, current_generation(spark, lay)).orderBy("event_ts").collect()
+    assert [r["driver"] for r in drivers] == ["Bo", "Bo", "Ann"]
+
+
+def test_a_backlog_is_ingested_in_batches_of_bounded_size(spark, layout):
+    lay, landing = layout
+    for n in range(3):
+        land(landing, f"{n}.json", [ping("TRK-A", f"2026-03-01T10:0{n}:00Z")])
+    ingest = bronze_writer(spark, str(landing), lay.schema_store, lay.bronze_data, utc("2026-03-01T11:00:00"), batch_bytes=1)
+    assert run_available(ingest, lay.bronze_checkpoint, "bronze").batches == 3
+    bronze = read_bronze(spark, lay.bronze_data, list(PING_CONTRACT.source_fields))
+    assert bronze.count() == 3 and bronze.select("_ingested_at").distinct().count() == 1
+
+
 def test_an_update_before_any_file_landed_makes_an_empty_view(spark, layout):
     lay, landing = layout
     landing.mkdir()

@@ -36,12 +36,16 @@ class PingContract:
     ingested_at: str = INGESTED_AT
     source_file: str = SOURCE_FILE
     rescued: str = RESCUE_COLUMN
-    delay: str = "10 minutes"
     delay_seconds: int = 600
     latitude_bounds: tuple[float, float] = (-90.0, 90.0)
     longitude_bounds: tuple[float, float] = (-180.0, 180.0)
     attributes: tuple[str, ...] = field(default=DIMENSION_ATTRIBUTES)
 
+    @property
+    def delay(self) -> str:
+        """How far an event may lag behind the newest one, as Spark's watermarks take it."""
+        return f"{self.delay_seconds} seconds"
+
     @property
     def source_fields(self) -> tuple[str, ...]:
         """The four fields every landed record should carry, in Bronze order."""

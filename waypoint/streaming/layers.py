@@ -32,17 +32,23 @@ BRONZE_SOURCE_SCHEMA = (
 )
 
 
-def landed_lines(spark: SparkSession, landing: str, glob: str = "*.json") -> DataFrame:
+# A backlog of landed files is ingested in micro-batches of about this size.
+LANDING_BATCH_BYTES = 64 << 30
+
+
+def landed_lines(spark: SparkSession, landing: str, glob: str = "*.json", batch_bytes: int = LANDING_BATCH_BYTES) -> DataFrame:
     """New lines of landed files, as a stream: the line's text and the file's path.
 
     Lines end at a line feed only, so a stray carriage return stays inside
-    the line's text instead of splitting it.
+    the line's text instead of splitting it. A micro-batch takes files of up
+    to `batch_bytes` together, and at least one file.
     """
     lines = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("lineSep", "\n")
+        .option("maxBytesPerTrigger", batch_bytes)
         .load(landing)
     )
     return lines.select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("file_path"))
@@ -55,6 +61,7 @@ def bronze_writer(
     bronze_data: str,
     run_at: dt.datetime,
     glob: str = "*.json",
+    batch_bytes: int = LANDING_BATCH_BYTES,
 ) -> DataStreamWriter:
     """Landed files to Bronze. Each micro-batch widens the stored schema with new fields, then appends.
 
@@ -75,7 +82,7 @@ def bronze_writer(
         finally:
             batch.unpersist()
 
-    return landed_lines(spark, landing, glob).writeStream.foreachBatch(write_batch)
+    return landed_lines(spark, landing, glob, batch_bytes).writeStream.foreachBatch(write_batch)
 
 
 def bronze_stream(spark: SparkSession, bronze_data: str) -> DataFrame:

@@ -27,7 +27,9 @@ readers keep seeing the old ones.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+import json
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,26 +84,37 @@ class Layout:
         return f"{self.root}/gold_truck_current"
 
 
+DERIVED_LAYERS = ("silver", "history", "positions")
+
+
 @dataclass(frozen=True)
 class Generation:
-    """One set of derived layers with their checkpoints."""
+    """One set of derived layers with their checkpoints.
+
+    After a rebuild of some layers, `kept` holds the others and the path of
+    the generation in which each of them lives on.
+    """
 
     path: str
+    kept: tuple[tuple[str, str], ...] = ()
+
+    def home(self, layer: str) -> str:
+        return dict(self.kept).get(layer, self.path)
 
     @property
     def silver(self) -> str:
-        return f"{self.path}/silver"
+        return f"{self.home('silver')}/silver"
 
     @property
     def history(self) -> str:
-        return f"{self.path}/history"
+        return f"{self.home('history')}/history"
 
     @property
     def positions(self) -> str:
-        return f"{self.path}/positions"
+        return f"{self.home('positions')}/positions"
 
-    def checkpoint(self, stream: str) -> str:
-        return f"{self.path}/_checkpoints/{stream}"
+    def checkpoint(self, layer: str) -> str:
+        return f"{self.home(layer)}/_checkpoints/{layer}"
 
 
 @dataclass
@@ -120,7 +133,8 @@ def current_generation(spark: SparkSession, layout: Layout) -> Generation:
         version = new_version_id()
         commit(spark, layout.derived, version, StructType([]))
         return Generation(version_path(layout.derived, version))
-    return Generation(version_path(layout.derived, found[0]))
+    kept = json.loads(current_note(spark, layout.derived) or "{}")
+    return Generation(version_path(layout.derived, found[0]), tuple(kept.items()))
 
 
 def read_silver(spark: SparkSession, generation: Generation) -> DataFrame:
@@ -178,7 +192,7 @@ def refresh_view(spark: SparkSession, layout: Layout, generation: Generation, di
     """
     found = current(spark, generation.positions)
     positions_version = found[0] if found else "none"
-    note = f"{generation.path}|{positions_version}|{_fingerprint(dim)}"
+    note = f"{generation.positions}|{positions_version}|{_fingerprint(dim)}"
     if not force and current(spark, layout.view) is not None and current_note(spark, layout.view) == note:
         return None
     positions = read_current(spark, generation.positions, POSITIONS_SCHEMA)
@@ -192,15 +206,21 @@ def run_derived(
     generation: Generation,
     dim: DataFrame,
     bronze_source: str | None = None,
+    delay_seconds: int = C.delay_seconds,
+    chosen: Collection[str] = DERIVED_LAYERS,
 ) -> dict[str, RunReport]:
-    """Bronze to Silver, Silver to history, Silver to positions, each from its own checkpoint."""
+    """Bronze to Silver, Silver to history, Silver to positions (those `chosen`), each from its own checkpoint."""
     reports = {}
-    bronze = layers.bronze_stream(spark, bronze_source or layout.bronze_data)
-    reports["silver"] = run_available(layers.silver_writer(bronze, generation.silver), generation.checkpoint("silver"), "silver")
-    history = layers.history_writer(layers.silver_stream(spark, generation.silver), dim, generation.history)
-    reports["history"] = run_available(history, generation.checkpoint("history"), "history")
-    positions = layers.positions_writer(layers.silver_stream(spark, generation.silver), _save_positions(generation))
-    reports["positions"] = run_available(positions, generation.checkpoint("positions"), "positions")
+    if "silver" in chosen:
+        bronze = layers.bronze_stream(spark, bronze_source or layout.bronze_data)
+        silver = layers.silver_writer(bronze, generation.silver, replace(C, delay_seconds=delay_seconds))
+        reports["silver"] = run_available(silver, generation.checkpoint("silver"), "silver")
+    if "history" in chosen:
+        history = layers.history_writer(layers.silver_stream(spark, generation.silver), dim, generation.history)
+        reports["history"] = run_available(history, generation.checkpoint("history"), "history")
+    if "positions" in chosen:
+        positions = layers.positions_writer(layers.silver_stream(spark, generation.silver), _save_positions(generation))
+        reports["positions"] = run_available(positions, generation.checkpoint("positions"), "positions")
     return reports
 
 
@@ -220,11 +240,13 @@ def update(
     read_dimension: Callable[[], DataFrame],
     run_at: dt.datetime | None = None,
     landing_glob: str = "*.json",
+    delay_seconds: int = C.delay_seconds,
 ) -> UpdateReport:
     """One triggered update from newly landed files to a refreshed current-positions view.
 
     `read_dimension` is called once per update, so the history joins the
-    dimension as it stands when the rows are processed.
+    dimension as it stands when the rows are processed. Pings that lag more
+    than `delay_seconds` behind the newest one of earlier updates are late.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
     report = UpdateReport()
@@ -233,7 +255,7 @@ def update(
     generation = current_generation(spark, layout)
     dim = read_dimension()
     if _has_bronze(spark, layout):
-        report.streams.update(run_derived(spark, layout, generation, dim))
+        report.streams.update(run_derived(spark, layout, generation, dim, delay_seconds=delay_seconds))
     version = refresh_view(spark, layout, generation, dim)
     report.view_refreshed = version is not None
     report.view_version = version
@@ -245,9 +267,14 @@ def rebuild(
     layout: Layout,
     read_dimension: Callable[[], DataFrame],
     bronze_source: str | None = None,
+    delay_seconds: int = C.delay_seconds,
+    chosen: Collection[str] = DERIVED_LAYERS,
 ) -> tuple[Generation, UpdateReport]:
     """Rebuild Silver, history, positions and the view from all retained Bronze rows.
 
+    With only "history" or "positions" `chosen`, these are rebuilt from Silver
+    as it is, and the other layers stay. A new Silver always renews all.
+
     Everything is written into a new generation with new checkpoints; the
     view is refreshed from it with today's dimension once all three streams
     finished, and the generation pointer is committed last. The
@@ -257,11 +284,16 @@ def rebuild(
     """
     report = UpdateReport()
     version = new_version_id()
-    generation = Generation(version_path(layout.derived, version))
+    kept = {}
+    if "silver" not in chosen:
+        old = current_generation(spark, layout)
+        kept = {layer: old.home(layer) for layer in DERIVED_LAYERS if layer not in chosen}
+    generation = Generation(version_path(layout.derived, version), tuple(kept.items()))
     dim = read_dimension()
-    report.streams.update(run_derived(spark, layout, generation, dim, bronze_source))
+    renewed = [layer for layer in DERIVED_LAYERS if layer not in kept]
+    report.streams.update(run_derived(spark, layout, generation, dim, bronze_source, delay_seconds, renewed))
     report.view_version = refresh_view(spark, layout, generation, dim, force=True)
-    commit(spark, layout.derived, version, StructType([]), note="rebuild")
+    commit(spark, layout.derived, version, StructType([]), note=json.dumps(kept))
     report.view_refreshed = True
     return generation, report
 
