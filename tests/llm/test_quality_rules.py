@@ -59,5 +59,16 @@ def test_keeps_prose_and_rejects_texts_unlike_their_language(spark):
     assert kept == {r[0] for r in good}
 
 
+def test_copies_of_a_junk_page_do_not_become_the_measure(spark):
+    rnd = random.Random(8)
+    prose = lambda: " ".join(rnd.choice(WORDS) if rnd.random() < 0.5 else "".join(rnd.choices("etaoinshr", k=6)) for _ in range(200))
+    good = [(i, prose(), "en", None, None) for i in range(60)]
+    # A made-up junk page that holds a third of all rows.
+    junk = " ".join(f"{i}|$#%" for i in range(600))
+    docs = spark.createDataFrame(good + [(100 + i, junk, "en", None, None) for i in range(30)], SCHEMA)
+    kept = {r[0] for r in divergence.judge(docs).filter("judged.kept").select("doc.doc_id").collect()}
+    assert kept == {r[0] for r in good}
+
+
 def test_empty_table(spark):
     assert divergence.judge(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -2,7 +2,8 @@
 
 The references are measured on the corpus itself: for every value of `lang`,
 the shares of character classes and of the words that make up at least
-`common_share` of all its words (so at most 1 / common_share of them). A
+`common_share` of all its words (so at most 1 / common_share of them). Each
+distinct text counts once there, so a page with many copies is no measure for the others. A
 document is compared with its language's references by Jensen-Shannon
 distance (0 alike, 1 disjoint). Short documents have ragged histograms, so each
 comparison needs a least number of words; below it, only the base rules count.
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.llm.text import SPACE, let, whole, words
+from waypoint.llm.text import SPACE, let, whole, with_weights, words
 from waypoint.sources.tables import stored
 
 CHARACTER_CLASSES = (r"\p{L}&&[^\p{Lu}]", r"\p{Lu}", r"\p{N}", r"""\p{P}&&[.,;:!?'"()-]""")  # and all others
@@ -117,8 +118,8 @@ def distance(p: Column, q: Column) -> Column:
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """language, classes (characters per class), common (words), shares (per common word, then all others)."""
-    found = docs.select("lang", F.explode(F.split(whole(F.col("text")), f"{SPACE}+")).alias("word"))
-    counts = stored(found.filter("word <> ''").groupBy("lang", "word").count(), "language-words")
+    found = with_weights(docs, "lang").select("lang", "weight", F.explode(F.split(whole(F.col("text")), f"{SPACE}+")).alias("word"))
+    counts = stored(found.filter("word <> ''").groupBy("lang", "word").agg(F.round(F.sum("weight")).alias("count")), "language-words")
     n_classes = range(len(CHARACTER_CLASSES) + 1)
     # One row per language, stored so that Spark sees its size and need not move words to join it.
     totals = stored(

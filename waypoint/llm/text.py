@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waypoint.sources.tables import stored
+
 # Words are runs of characters other than the space and U+0009 to U+000D.
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -28,3 +30,14 @@ def whole(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words of a text in order; none for null or white space only."""
     return F.filter(F.split(whole(text), f"{SPACE}+"), lambda w: w != "")
+
+
+def with_weights(docs: DataFrame, *within: str) -> DataFrame:
+    """The rows with `weight`: 1 / the number of rows with the same text and the same values of `within`.
+
+    A rounded sum of weights counts each distinct text once. Only hashes are
+    grouped, and only those of repeated texts are joined.
+    """
+    hashed = docs.withColumn("text_hash", F.xxhash64(*within, whole(F.col("text"))))
+    repeated = stored(hashed.groupBy("text_hash").agg((1 / F.count("*")).alias("weight")).filter("weight < 1"), "repeated-texts")
+    return hashed.join(repeated, "text_hash", "left").drop("text_hash").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
