@@ -70,5 +70,16 @@ def test_copies_of_a_junk_page_do_not_become_the_measure(spark):
     assert kept == {r[0] for r in good}
 
 
+def test_language_without_common_words_is_judged_by_its_characters(spark):
+    rnd = random.Random(10)
+    clause = lambda: "".join(chr(rnd.randrange(0x4E00, 0x9000)) for _ in range(9))
+    good = [(i, " ".join(clause() for _ in range(150)), "zh", None, None) for i in range(20)]
+    # Made-up junk: symbols and digits only.
+    junk = (100, " ".join(f"{i}|$#%" for i in range(150)), "zh", None, None)
+    rows = divergence.judge(spark.createDataFrame([*good, junk], SCHEMA)).select("doc.doc_id", "judged.*").collect()
+    assert {r["doc_id"] for r in rows if r["kept"]} == {r[0] for r in good}
+    assert all(r["word_distance"] is None for r in rows)
+
+
 def test_empty_table(spark):
     assert divergence.judge(spark.createDataFrame([], SCHEMA)).count() == 0

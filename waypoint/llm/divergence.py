@@ -9,8 +9,9 @@ distance (0 alike, 1 disjoint). Short documents have ragged histograms, so each
 comparison needs a least number of words; below it, only the base rules count.
 
 Defined results for odd input: null texts have no words and fail the base
-rules; documents without a language form one language; repeated rows get
-equal results; an empty table gives an empty result.
+rules; documents without a language form one language; a language without
+common words is compared by its characters only; repeated rows get equal
+results; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -135,13 +136,16 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     common = (
         by_word.join(totals, F.col("lang").eqNullSafe(F.col("language")))
         .filter(F.col("count") >= rules.common_share * F.col("n_words"))
-        .groupBy("language", "n_words", "classes")
+        .groupBy(F.col("language").alias("of"))
         .agg(F.sort_array(F.collect_list(F.struct("word", (F.col("count") / F.col("n_words")).alias("share")))).alias("top"))
     )
-    top = F.col("top.share")
+    top = F.coalesce(F.col("top.share"), F.array().cast("array<double>"))
     rest = F.lit(1.0) - F.aggregate(top, F.lit(0.0), lambda a, b: a + b)
     return stored(
-        common.select("language", "classes", F.col("top.word").alias("common"), F.concat(top, F.array(F.greatest(rest, F.lit(0.0)))).alias("shares")),
+        totals.join(common, F.col("language").eqNullSafe(F.col("of")), "left").select(
+            "language", "classes", F.coalesce(F.col("top.word"), F.array().cast("array<string>")).alias("common"),
+            F.concat(top, F.array(F.greatest(rest, F.lit(0.0)))).alias("shares"),
+        ),
         "language-references",
     )
 
@@ -179,7 +183,7 @@ def judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     m = lambda name: F.col(f"m.{name}")
     characters = F.when(m("n_words") >= rules.least_words_for_characters, distance(m("classes"), F.col("classes")))
     common = F.when(
-        m("n_words") >= rules.least_words_for_common_words, distance(_common_counts(m("words"), F.col("common")), F.col("shares"))
+        (m("n_words") >= rules.least_words_for_common_words) & (F.size("common") > 0), distance(_common_counts(m("words"), F.col("common")), F.col("shares"))
     )
     base_failed = (m("n_words") < rules.least_words) | (100 * m("n_repeat_words") > rules.most_repeated_percent * m("n_words"))
     unlike = lambda d, most: F.coalesce(F.col(d) > most, F.lit(False))
