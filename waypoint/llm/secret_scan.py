@@ -50,9 +50,19 @@ ACCESS_KEY = SecretRule("access", r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = SecretRule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGNED, ACCESS_KEY, HEX_STRING)
 
+# A private key runs from its header to its END line, unless another dashed line comes first. Without an END line it
+# runs through its header fields and long runs of key characters, then up to two shorter ones. Line breaks may be escaped.
+_KEY_NAME = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_BREAK = r"(?:\s|\\[nr])++"
+_TO_END_LINE = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_NAME}"
+_KEY_CHARACTERS = (
+    rf"(?:{_BREAK}[A-Za-z-]++:\x20(?:(?!\\[nr])[^\r\n])*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"""(?:{_BREAK}(?:[A-Za-z]*+[0-9+/=][A-Za-z0-9+/=]*+|[A-Za-z]++(?![^\r\n"'\\]))){{0,2}}+"""
+)
+
 # Published formats of other credentials.
 MORE_RULES = (
-    SecretRule("pem", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("pem", rf"-----BEGIN {_KEY_NAME}(?>{_TO_END_LINE}|{_KEY_CHARACTERS}|)"),
     SecretRule("github", r"(ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
