@@ -29,6 +29,16 @@ def test_equal_edited_and_unrelated_texts(spark):
     assert sum(r[0] for r in like) / 50 > 0.3 > 0.1 > sum(r[1] for r in like) / 50 and all(r[2] == 1 for r in like)
 
 
+def test_copies_keep_their_words_in_the_lexicon(spark):
+    rnd = random.Random(11)
+    vocabulary = ["".join(rnd.choices("abcdefgh", k=5)) for _ in range(2000)]
+    texts = [" ".join(rnd.choices(vocabulary, k=60)) for _ in range(200)]
+    once = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(texts)], SCHEMA)
+    copied = once.union(spark.createDataFrame([(1000 + i, texts[0], "clash", 1) for i in range(100)], SCHEMA))
+    terms = lambda docs: {r["term"] for r in imatch.lexicon(docs).collect()}
+    assert terms(copied) == terms(once) >= set(texts[0].split())
+
+
 def test_next_document_and_edited_text(spark):
     texts = {7: "abcdefg", 3: None, 12: "🙂🙂xyz", 900: "k", 5: "", 4: "0123456789"}
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in texts.items()], SCHEMA).repartition(3)

@@ -1,7 +1,8 @@
 """I-Match fingerprints: hash the telling terms of a document, over many random parts of the lexicon.
 
 The lexicon keeps terms of middling document frequency: words in nearly every
-text say nothing, and words in next to none are typing slips. A fingerprint has
+text say nothing, and words in next to none are typing slips. Copies of a text
+count once there, so that they do not push their own words out. A fingerprint has
 64 slots. Slot 0 hashes all of a document's distinct lexicon terms; the others
 hash those within a random part of the lexicon, from a quarter down to 1/256
 of it, so that for short and long documents alike some parts hold one or two
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.llm.text import words
+from waypoint.llm.text import with_weights, words
 from waypoint.sources.tables import stored
 
 # One in so many lexicon terms belongs to the slot.
@@ -30,10 +31,10 @@ SLOT_RATES = (1, *[4] * 7, *[16] * 16, *[64] * 20, *[256] * 20)
 
 @dataclass(frozen=True)
 class Band:
-    """Shares of documents that a lexicon term occurs in.
+    """Shares of distinct texts that a lexicon term occurs in.
 
     The lower share bounds the lexicon: its terms number at most the mean of
-    distinct words per document divided by `least`, at any corpus size.
+    distinct words per text divided by `least`, at any corpus size.
     """
 
     least: float = 0.002
@@ -42,9 +43,12 @@ class Band:
 
 def lexicon(docs: DataFrame, band: Band = Band(), text: str = "text") -> DataFrame:
     """term, slots (16 integers, each with the term's part of four slots) of every term in the band."""
-    n_docs = docs.count()
-    held = F.col("count").between(band.least * n_docs, band.most * n_docs)
-    terms = docs.select(F.explode(F.array_distinct(words(F.lower(text)))).alias("term")).groupBy("term").count().filter(held)
+    texts = with_weights(docs.select(F.col(text).alias("text")))
+    distinct = F.round(F.sum("weight")).alias("count")
+    n_texts = texts.agg(distinct).first()["count"] or 0
+    held = F.col("count").between(band.least * n_texts, band.most * n_texts)
+    found = texts.select("weight", F.explode(F.array_distinct(words(F.lower("text")))).alias("term"))
+    terms = found.groupBy("term").agg(distinct).filter(held)
 
     def slot(n: int) -> Column:
         member = F.pmod(F.xxhash64(F.lit(n), "term"), F.lit(SLOT_RATES[n])) == 0
