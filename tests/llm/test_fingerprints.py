@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from waypoint.llm import imatch, neighbours
+from waypoint.llm import imatch, neighbours, queries
 
 SCHEMA = "doc_id long, text string, term string, s0 int"
 
@@ -49,3 +49,14 @@ def test_next_document_and_edited_text(spark):
     half = lambda t: len(t or "") // 2
     edited = {i: (t or "")[: len(t or "") - half(t)] + (texts[following[i]] or "")[: half(t)] for i, t in texts.items()}
     assert dict(neighbours.edited_texts(docs, order).collect()) == edited
+
+
+def test_every_row_has_one_result_whatever_its_id(spark, tmp_path):
+    rnd = random.Random(13)
+    ids = [1, 2, 2, None, None, *[7] * 20, *range(10, 30)]
+    rows = [(i, " ".join("".join(rnd.choices("abcd", k=3)) for _ in range(n + 1)), "clash", 1) for n, i in enumerate(ids)]
+    rows += rows[:4]
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.document_fingerprints(spark, str(tmp_path)).select("doc_id", "n_chars").collect()
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(map(tuple, got), key=key) == sorted(((r[0], len(r[1])) for r in rows), key=key)

@@ -12,6 +12,8 @@ from waypoint.sources.tables import stored
 def next_ids(docs: DataFrame) -> DataFrame:
     """doc_id, n_chars, next_id: the next smaller id; the largest one after the smallest.
 
+    Ids must be unique, and documents without one are left out; where a table's
+    ids may repeat or be missing, pass a struct of the id and a key of the row.
     Ids are range-partitioned and compared within their partition; the gaps
     between partitions are filled from one row per partition.
     """

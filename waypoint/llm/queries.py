@@ -39,9 +39,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, with how well they hold when half of a text is replaced.
 
     The replaced half comes from the next document in descending order of ids,
-    whose own fingerprint shows how alike unrelated texts look.
+    whose own fingerprint shows how alike unrelated texts look. Rows that share
+    an id, or have none, are documents of their own, in the order of their place in the files.
     """
-    docs = read_input(spark, folder, "documents").select("doc_id", "text")
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    docs = read_input(spark, folder, "documents").select(F.struct("doc_id", *place).alias("doc_id"), "text")
     lexicon = imatch.lexicon(docs)
     order = neighbours.next_ids(docs)
     edited = neighbours.edited_texts(docs, order)
@@ -54,7 +56,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         .join(of_edited.select(F.col("id").alias("doc_id"), F.col("fingerprint").alias("edited_fingerprint")), "doc_id")
         .join(own.select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint")), "next_id")
         .select(
-            "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+            "doc_id.doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
             imatch.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
             imatch.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
         )
