@@ -66,5 +66,12 @@ def test_masks_cover_every_pair_of_bits():
 def test_one_of_each_and_empty_table(spark):
     docs = spark.createDataFrame([(3, "a b c d", "x", 1), (2, "A b c d", "y", 2), (None, "a b c d", "z", 3), (5, "q r s t", "w", 4)], SCHEMA)
     kept = simhash.one_of_each(docs)
-    assert kept.columns == docs.columns and sorted(r["bits"] for r in kept.collect()) == ["w", "y", "z"]
+    assert kept.columns == docs.columns and sorted(r["bits"] for r in kept.collect()) == ["w", "y"]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    groups = {"a b c d": [4, 4, 9], "e f g h": [None, None], "i j k l": [9], "m n o p": [None, 6, 6], "q r s t": [4]}
+    docs = spark.createDataFrame([(i, t, "clash", 1) for t, ids in groups.items() for i in ids], SCHEMA)
+    kept = sorted((r["text"], r["doc_id"]) for r in simhash.one_of_each(docs).collect())
+    assert kept == [("a b c d", 4), ("e f g h", None), ("i j k l", 9), ("m n o p", 6), ("q r s t", 4)]

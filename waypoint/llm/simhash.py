@@ -98,6 +98,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of their group, with all columns; rows without an id stay."""
-    first = near_duplicates(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(first, docs["doc_id"] == F.col("copy_id"), "left_anti")
+    """Exactly one document of each group, with all columns: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a stored key of their own, so ids may repeat or be missing.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "simhash-rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    members = rows.select("row", F.col("doc.doc_id").alias("id")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("first"), F.count("*").alias("n")
+    ).filter("n > 1")
+    copies = members.join(first, "component_id").filter("row <> first").select(F.col("row").alias("copy"))
+    return rows.join(copies, F.col("row") == F.col("copy"), "left_anti").select("doc.*")
