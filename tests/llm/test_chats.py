@@ -26,5 +26,17 @@ def test_text_cannot_open_or_close_a_turn(spark):
     assert text.count(t.open) == text.count(t.close) == 1 and text.startswith(f"{t.open}user\nhi")
 
 
+def test_turns_without_a_conversation_stay_apart(spark):
+    lost = [(0, "user", "a"), (0, "user", "a"), (1, "assistant", "b"), (4, "assistant", "b"), (1, "user", None), (1, "user", ""), (0, "user", "known")]
+    rows = [(None, *t, "") for t in lost] + [(1, 0, "user", "known", ""), (2, 0, "user", "a", ""), (2, 1, "assistant", "c", "")]
+    got = chat_snapshots.format_chats(spark.createDataFrame(rows, SCHEMA)).collect()
+    turn = lambda role, text: f"<|im_start|>{role}\n{text}<|im_end|>"
+    # The lost "a" is how conversation 2 begins, and the lost "known" equals conversation 1.
+    assert sorted((r["conv_id"] or 0, r["n_turns"], r["n_copies"], r["text"]) for r in got) == [
+        (0, 1, 1, turn("user", "")), (0, 1, 1, turn("user", "")), (0, 1, 2, turn("assistant", "b")),
+        (1, 1, 2, turn("user", "known")), (2, 2, 1, turn("user", "a") + "\n" + turn("assistant", "c")),
+    ]
+
+
 def test_empty_table(spark):
     assert chat_snapshots.format_chats(spark.createDataFrame([], SCHEMA)).count() == 0

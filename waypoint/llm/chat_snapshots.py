@@ -10,7 +10,7 @@ Defined results for odd input:
   ties are ordered by role and text;
 - of equal conversations, the one with the smallest id stays (`n_copies` says how many there were);
 - null roles and texts differ from empty ones when comparing, and render as empty;
-- turns without a conversation id form one conversation with a null id;
+- each turn without a conversation id is a conversation of its own with a null id, as nothing tells which turns belong together;
 - a template marker inside a turn is broken up, so no text can open or close a turn.
 """
 
@@ -36,27 +36,30 @@ class ChatTemplate:
 
 
 def gather(turns: DataFrame) -> DataFrame:
-    """One row per conversation: conv_id, turns (array of turn, role, text in order).
+    """One row per conversation: conv_id, lost, turns (array of turn, role, text in order).
 
-    A conversation becomes one training text, so it has to fit in a row.
+    A conversation becomes one training text, so it has to fit in a row. `lost`
+    is a digest of a turn without a conversation id, which takes the id's place, else null.
     """
-    return turns.groupBy("conv_id").agg(
+    lost = F.when(F.col("conv_id").isNull(), F.sha2(F.to_json(F.struct("turn", "role", "text")), 256))
+    return turns.groupBy("conv_id", lost.alias("lost")).agg(
         F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
     )
 
 
 def prefix_hashes(conversations: DataFrame) -> DataFrame:
-    """One row per turn prefix: conv_id, n_turns of the whole, length and 128-bit hash (h1, h2) of the prefix.
+    """One row per turn prefix: conv_id, lost, n_turns of the whole, length and 128-bit hash (h1, h2) of the prefix.
 
     The hash of a prefix is the running XOR of its turns' hashes, each salted
     with the turn's position, so adding a turn costs one step.
     """
     turn = F.posexplode("turns").alias("at", "turn")
-    rows = conversations.select("conv_id", F.size("turns").alias("n_turns"), turn)
+    rows = conversations.select("conv_id", "lost", F.size("turns").alias("n_turns"), turn)
     content = [c for f in ("role", "text") for c in (F.col(f"turn.{f}").isNull(), whole(F.col(f"turn.{f}")))]
-    so_far = Window.partitionBy("conv_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id", "lost").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return rows.select(
         "conv_id",
+        "lost",
         "n_turns",
         (F.col("at") + 1).alias("length"),
         *(F.bit_xor(F.xxhash64(F.lit(salt), "at", *content)).over(so_far).alias(f"h{salt}") for salt in (1, 2)),
@@ -64,13 +67,13 @@ def prefix_hashes(conversations: DataFrame) -> DataFrame:
 
 
 def maximal(prefixes: DataFrame) -> DataFrame:
-    """conv_id and n_copies of each distinct conversation that no longer one starts with."""
+    """conv_id, lost and n_copies of each distinct conversation that no longer one starts with."""
     key = ["length", "h1", "h2"]
     complete = prefixes.filter("length = n_turns").groupBy(key).agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
-    )
+        F.min("conv_id").alias("conv_id"), F.min("lost").alias("lost"), F.count("*").alias("n_copies")
+    ).withColumn("lost", F.when(F.col("conv_id").isNull(), F.col("lost")))
     continued = prefixes.filter("length < n_turns").select(key).distinct()
-    return complete.join(continued, key, "left_anti").select("conv_id", "n_copies")
+    return complete.join(continued, key, "left_anti").select("conv_id", "lost", "n_copies")
 
 
 def _safe(text: Column, template: ChatTemplate) -> Column:
@@ -96,7 +99,8 @@ def render(turns: Column, template: ChatTemplate) -> Column:
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """conv_id, n_turns, n_copies, text of every maximal conversation in `turns` (conv_id, turn, role, text)."""
     conversations = gather(turns.select("conv_id", "turn", "role", "text"))
-    kept = maximal(stored(prefix_hashes(conversations), "chat-prefixes")).withColumnRenamed("conv_id", "kept_id")
-    return conversations.join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id"))).select(
+    kept = maximal(stored(prefix_hashes(conversations), "chat-prefixes")).withColumnsRenamed({"conv_id": "kept_id", "lost": "kept_lost"})
+    same = F.col("conv_id").eqNullSafe(F.col("kept_id")) & F.col("lost").eqNullSafe(F.col("kept_lost"))
+    return conversations.join(kept, same).select(
         "conv_id", F.size("turns").alias("n_turns"), "n_copies", render(F.col("turns"), template).alias("text")
     )
