@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypoint.llm import (
+    alignment,
     bpe,
     chat_snapshots,
     divergence,
@@ -120,3 +121,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     code = language_id.fit(docs.filter(~held_out))
     return language_id.predict(docs, code).withColumn("held_out", held_out)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece vocabulary overlap in each document."""
+    found = alignment.align(read_input(spark, folder, "documents"), hashed=True)
+    return found.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
