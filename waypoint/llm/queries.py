@@ -19,6 +19,7 @@ from waypoint.llm import (
     mixing,
     neighbours,
     quality_model,
+    repeats,
     secret_scan,
     simhash,
     url_globs,
@@ -127,3 +128,12 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and of a sentence-piece vocabulary overlap in each document."""
     found = alignment.align(read_input(spark, folder, "documents"), hashed=True)
     return found.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is passages of 200 bytes or more that also occur elsewhere, and a digest of the rest."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    docs = read_input(spark, folder, "documents").select("doc_id", "text", place.alias("key"))
+    return repeats.without_repeats(docs).select(
+        "doc_id", "left.n_bytes", "left.n_removed", "left.n_spans", F.sha2("left.kept", 256).alias("kept_sha256")
+    )
