@@ -27,7 +27,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -37,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from waypoint.llm.bpe import SPLIT_PATTERN
+from waypoint.llm.text import byte_blocks
 from waypoint.sources.tables import stored
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -196,15 +196,6 @@ class Aligner:
         return [(hashlib.sha256(t).hexdigest() if hashed and t else t.decode()) for t in texts]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches of about `size` bytes of text, one row at least."""
-    for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-        begins = np.unique(np.cumsum(lengths, dtype=np.int64) // size, return_index=True)[1].tolist()
-        for begin, end in zip(begins, [*begins[1:], batch.num_rows]):
-            yield batch.slice(begin, end - begin)
-
-
 def read_models(folder: str | None = None) -> tuple[bytes, bytes]:
     """The two model files of a folder, by default the one named by TOKENIZER_DIR."""
     folder = folder or os.environ["TOKENIZER_DIR"]
@@ -221,7 +212,7 @@ def _aligned_blocks(docs: DataFrame, spark: SparkSession, hashed: bool, models:
     ])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, BLOCK_BYTES):
+        for block in byte_blocks(batches, BLOCK_BYTES):
             if not ready:
                 ready.append(Aligner(*shared.value))
             found = ready[0].align(block["text"].to_pylist(), hashed)

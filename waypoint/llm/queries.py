@@ -18,6 +18,7 @@ from waypoint.llm import (
     language_id,
     mixing,
     neighbours,
+    phrases,
     quality_model,
     repeats,
     secret_scan,
@@ -137,3 +138,9 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.without_repeats(docs).select(
         "doc_id", "left.n_bytes", "left.n_removed", "left.n_spans", F.sha2("left.kept", 256).alias("kept_sha256")
     )
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    found = phrases.best(phrases.mine(read_input(spark, folder, "documents")), 2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -1,9 +1,12 @@
-"""Column expressions on whole texts, shared by the operators."""
+"""Expressions on whole texts, shared by the operators."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +44,12 @@ def with_weights(docs: DataFrame, *within: str) -> DataFrame:
     hashed = docs.withColumn("text_hash", F.xxhash64(*within, whole(F.col("text"))))
     repeated = stored(hashed.groupBy("text_hash").agg((1 / F.count("*")).alias("weight")).filter("weight < 1"), "repeated-texts")
     return hashed.join(repeated, "text_hash", "left").drop("text_hash").withColumn("weight", F.coalesce("weight", F.lit(1.0)))
+
+
+def byte_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches of about `size` bytes of text, one row at least."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        begins = np.unique(np.cumsum(lengths, dtype=np.int64) // size, return_index=True)[1].tolist()
+        for begin, end in zip(begins, [*begins[1:], batch.num_rows]):
+            yield batch.slice(begin, end - begin)
