@@ -18,7 +18,6 @@ ignored; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +37,7 @@ COVERED_PERCENT = 80
 SCORE_OF_CERTAIN = 1_000_000
 
 # Text is counted in blocks of about so many bytes; a longer document is a block of its own.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 # Words on a side of a tile, and how many tiles on each side are counted as dense arrays.
 TILE = 1024
 DENSE_TILES = 2
@@ -67,16 +66,17 @@ def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """left, right and count of the distinct pairs, and which of them each given pair is."""
-    parts, of, n_found = [], np.empty(len(left), np.int64), 0
-    tile = np.where((left < TILE * DENSE_TILES) & (right < TILE * DENSE_TILES), left // TILE * DENSE_TILES + right // TILE, -1)
+    parts, of, n_found = [], np.empty(len(left), np.int32), 0
+    tile = np.where(np.maximum(left, right) < TILE * DENSE_TILES, left // TILE * DENSE_TILES + right // TILE, -1).astype(np.int8)
     for n in range(-1, DENSE_TILES**2):
         here = np.flatnonzero(tile == n)
+        first, second = left[here], right[here]
         if n < 0:  # sparse: sorted coordinates
-            width = int(right.max(initial=0)) + 1
-            pairs, place, counts = np.unique(left[here] * width + right[here], return_inverse=True, return_counts=True)
+            width = np.int64(right.max(initial=0)) + 1
+            pairs, place, counts = np.unique(first * width + second, return_inverse=True, return_counts=True)
             first, second = pairs // width, pairs % width
         else:
-            cell = left[here] % TILE * TILE + right[here] % TILE
+            cell = first % TILE * TILE + second % TILE
             counts = np.bincount(cell, minlength=TILE * TILE)
             used = np.flatnonzero(counts)
             place = (np.cumsum(counts > 0) - 1)[cell]
@@ -94,16 +94,16 @@ def _pack(codes: np.ndarray) -> bytes:
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int32).astype(np.int64)
+    return np.frombuffer(zstandard.decompress(packed), np.int32)
 
 
 def _row(schema: StructType, values: dict) -> pa.RecordBatch:
     """One row, whose lists are given as arrays."""
-    one = lambda v: pa.array([v]) if isinstance(v, (str, bytes)) else pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
+    one = lambda v: pa.array([v]) if isinstance(v, (int, bytes)) else pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
     return pa.RecordBatch.from_arrays([one(values[name]) for name in schema.names], names=schema.names)
 
 
-_BLOCK = [StructField("block", StringType()), StructField("codes", BinaryType()), StructField("counts", ArrayType(LongType()))]
+_BLOCK = [StructField("codes", BinaryType()), StructField("counts", ArrayType(LongType()))]
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
@@ -118,12 +118,12 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             in_lang = langs.indices.to_numpy().astype(np.int64)[text] * n_words + words.indices.to_numpy()
             distinct, codes, counts = np.unique(in_lang, return_inverse=True, return_counts=True)
             yield _row(schema, {
-                "block": uuid.uuid4().hex, "codes": _pack(np.insert(codes, np.flatnonzero(~follows), -1)), "counts": pa.array(counts),
+                "codes": _pack(np.insert(codes, np.flatnonzero(~follows), -1)), "counts": pa.array(counts),
                 "lang": langs.dictionary.take(pa.array(distinct // n_words)),
                 "word": words.dictionary.take(pa.array(distinct % n_words)).cast(pa.binary()).cast(pa.string()),
             })
 
-    return docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(read, schema)
+    return docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 def _pair_blocks(blocks: DataFrame, numbers: DataFrame, again: bool) -> DataFrame:
@@ -132,24 +132,25 @@ def _pair_blocks(blocks: DataFrame, numbers: DataFrame, again: bool) -> DataFram
     `numbers` has of, at and number: the block, place among its units, and number of
     each frequent unit. Without `again` the codes are left out.
     """
-    schema = StructType([*_BLOCK, StructField("left", ArrayType(LongType())), StructField("right", ArrayType(LongType()))])
+    numbers_type = ArrayType(LongType())
+    schema = StructType([*_BLOCK, StructField("left", numbers_type), StructField("right", numbers_type), StructField("block", LongType())])
 
     def pair(block: pa.Table, numbers: pa.Table) -> pa.Table:
         if not block.num_rows or not numbers.num_rows:
-            return pa.Table.from_batches([], pa.schema([(f.name, t) for f, t in zip(schema, (pa.string(), pa.binary(), *[pa.list_(pa.int64())] * 3))]))
+            return pa.Table.from_batches([], pa.schema([(f.name, t) for f, t in zip(schema, (pa.binary(), *[pa.list_(pa.int64())] * 3, pa.int64()))]))
         number, at = numbers["number"].to_numpy(), numbers["at"].to_numpy()
         order, codes = np.argsort(number), _unpack(block["codes"][0].as_py())
-        rank = np.full(max(int(at.max()), int(codes.max())) + 2, -1)  # the last one stands for gaps
+        rank = np.full(max(int(at.max()), int(codes.max())) + 2, -1, np.int32)  # the last one stands for gaps
         rank[at[order]] = np.arange(len(order))
         ranks, number = rank[codes], number[order]
         both = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))
         left, right, counts, of = count_pairs(ranks[both], ranks[both + 1])
-        codes = np.full(len(ranks) if again else 0, -1)
+        codes = np.full(len(ranks) if again else 0, -1, np.int32)
         if again:
             codes[both] = of
         return pa.Table.from_batches([_row(schema, {
-            "block": block["block"][0].as_py(), "codes": _pack(codes), "counts": pa.array(counts),
-            "left": pa.array(number[left]), "right": pa.array(number[right]),
+            "codes": _pack(codes), "counts": pa.array(counts), "left": pa.array(number[left]), "right": pa.array(number[right]),
+            "block": block["block"][0].as_py(),
         })])
 
     return blocks.select("block", "codes").groupBy("block").cogroup(numbers.groupBy("of")).applyInArrow(pair, schema)
