@@ -47,6 +47,7 @@ def odd_rows(rnd):
 @pytest.mark.parametrize("tile", [2, 1024])
 def test_phrases_equal_a_plain_count(spark, monkeypatch, tile):
     monkeypatch.setattr(phrases, "TILE", tile)
+    monkeypatch.setattr(phrases, "BUCKET_WORDS", 100 * tile)
     rows = odd_rows(random.Random(tile))
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "text string, lang string, word string").repartition(5)
     found = phrases.best(phrases.mine(docs), 40).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -9,7 +9,8 @@ count as a phrase of three words, and two overlapping phrases of three as one of
 four. A phrase is never more frequent than its parts, so this misses none.
 
 A block of text keeps its distinct pairs, and only these and their counts are
-exchanged between blocks; no word or pair gathers its occurrences in one place.
+exchanged, packed, with buckets of pairs that add them up and answer which are
+frequent. No word or pair gathers its occurrences in one place.
 
 Defined results for odd input: null and empty texts have no words; a null
 language counts as `und`; repeated rows count each time; other columns are
@@ -41,6 +42,8 @@ BLOCK_BYTES = 16_000_000
 # Words on a side of a tile, and how many tiles on each side are counted as dense arrays.
 TILE = 1024
 DENSE_TILES = 2
+# A bucket of pairs for about so many words of the corpus.
+BUCKET_WORDS = 4_000_000
 
 SPACES = b" \t"
 BREAKS = b".,;:!?\n\v\f\r"
@@ -87,28 +90,32 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return *map(np.concatenate, zip(*parts)), of
 
 
-def _pack(codes: np.ndarray) -> bytes:
-    """Codes of neighbouring units, with gaps (-1) of any length as one."""
-    gap = codes < 0
-    return zstandard.compress(codes[~(gap & np.append(False, gap[:-1]))[: len(codes)]].astype(np.int32).tobytes(), 1)
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers: first all their lowest bytes, then the next."""
+    return zstandard.compress(np.ascontiguousarray(values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.int32)
+def _unpack(packed: bytes, kind: type, rows: int = 1) -> np.ndarray:
+    bytewise = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(bytewise.T).view(kind).reshape(rows, -1)
 
 
-def _row(schema: StructType, values: dict) -> pa.RecordBatch:
-    """One row, whose lists are given as arrays."""
-    one = lambda v: pa.array([v]) if isinstance(v, (int, bytes)) else pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v)
-    return pa.RecordBatch.from_arrays([one(values[name]) for name in schema.names], names=schema.names)
+def _pack_codes(codes: np.ndarray) -> bytes:
+    """Codes of neighbouring units, with gaps (-1) of any length as one."""
+    gap = codes < 0
+    return _pack(codes[~(gap & np.append(False, gap[:-1]))[: len(codes)]].astype(np.int32))
 
 
-_BLOCK = [StructField("codes", BinaryType()), StructField("counts", ArrayType(LongType()))]
+def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values) if isinstance(values, np.ndarray) else values)
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of text as codes of their distinct words, with the language, text and count of each word."""
-    schema = StructType([*_BLOCK, StructField("lang", ArrayType(StringType())), StructField("word", ArrayType(StringType()))])
+    texts = ArrayType(StringType())
+    schema = StructType([
+        StructField("codes", BinaryType()), StructField("counts", ArrayType(LongType())), StructField("lang", texts), StructField("word", texts)
+    ])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_blocks(batches, BLOCK_BYTES):
@@ -117,53 +124,100 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             n_words = max(len(words.dictionary), 1)
             in_lang = langs.indices.to_numpy().astype(np.int64)[text] * n_words + words.indices.to_numpy()
             distinct, codes, counts = np.unique(in_lang, return_inverse=True, return_counts=True)
-            yield _row(schema, {
-                "codes": _pack(np.insert(codes, np.flatnonzero(~follows), -1)), "counts": pa.array(counts),
-                "lang": langs.dictionary.take(pa.array(distinct // n_words)),
-                "word": words.dictionary.take(pa.array(distinct % n_words)).cast(pa.binary()).cast(pa.string()),
-            })
+            lists = counts, langs.dictionary.take(pa.array(distinct // n_words)), words.dictionary.take(pa.array(distinct % n_words)).cast(pa.binary()).cast(pa.string())
+            packed = _pack_codes(np.insert(codes, np.flatnonzero(~follows), -1))
+            yield pa.RecordBatch.from_arrays([pa.array([packed]), *(_lists([0, len(v)], v) for v in lists)], names=schema.names)
 
-    return docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(read, schema).withColumn("block", F.monotonically_increasing_id())
+    read_docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(read, schema)
+    return stored(read_docs.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
 
-def _pair_blocks(blocks: DataFrame, numbers: DataFrame, again: bool) -> DataFrame:
-    """The same blocks as codes of their distinct pairs of neighbouring frequent units, with the numbers of both.
+def _pair_blocks(blocks: DataFrame, units: DataFrame, buckets: int, again: bool) -> DataFrame:
+    """Blocks as codes of their distinct pairs of neighbouring frequent units, and these pairs in buckets.
 
-    `numbers` has of, at and number: the block, place among its units, and number of
-    each frequent unit. Without `again` the codes are left out.
+    `units` says which units of each block (`of`) are frequent: rows of at (the
+    unit's code), number and count, or several packed as `hits`. The result has a
+    row with the `codes` of each block, unless they are not needed `again`, and
+    rows with its `pairs` of each bucket, the first of which has the code `first`.
     """
-    numbers_type = ArrayType(LongType())
-    schema = StructType([*_BLOCK, StructField("left", numbers_type), StructField("right", numbers_type), StructField("block", LongType())])
-
-    def pair(block: pa.Table, numbers: pa.Table) -> pa.Table:
-        if not block.num_rows or not numbers.num_rows:
-            return pa.Table.from_batches([], pa.schema([(f.name, t) for f, t in zip(schema, (pa.binary(), *[pa.list_(pa.int64())] * 3, pa.int64()))]))
-        number, at = numbers["number"].to_numpy(), numbers["at"].to_numpy()
-        order, codes = np.argsort(number), _unpack(block["codes"][0].as_py())
-        rank = np.full(max(int(at.max()), int(codes.max())) + 2, -1, np.int32)  # the last one stands for gaps
+    schema = StructType([
+        StructField("block", LongType()), StructField("codes", BinaryType()), StructField("bucket", LongType()),
+        StructField("first", LongType()), StructField("pairs", BinaryType()),
+    ])
+    arrow_schema = pa.schema([("block", pa.int64()), ("codes", pa.binary()), ("bucket", pa.int64()), ("first", pa.int64()), ("pairs", pa.binary())])
+
+    def pair(block: pa.Table, units: pa.Table) -> pa.Table:
+        if not block.num_rows or not units.num_rows:
+            return arrow_schema.empty_table()
+        if "hits" in units.column_names:
+            at, number, count = np.concatenate([_unpack(h, np.int64, 3) for h in units["hits"].to_pylist()], axis=1)
+        else:
+            at, number, count = (units[c].to_numpy() for c in ("at", "number", "count"))
+        order, codes = np.argsort(-count), _unpack(block["codes"][0].as_py(), np.int32)[0]
+        number, rank = number[order], np.full(max(at.max(), codes.max()) + 2, -1, np.int32)  # the last one stands for gaps
         rank[at[order]] = np.arange(len(order))
-        ranks, number = rank[codes], number[order]
+        ranks = rank[codes]
         both = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))
         left, right, counts, of = count_pairs(ranks[both], ranks[both + 1])
-        codes = np.full(len(ranks) if again else 0, -1, np.int32)
+        pairs = np.stack([number[left], number[right], counts])
+        bucket = _bucket(pairs[0], pairs[1], buckets)
+        order = np.argsort(bucket, kind="stable")
+        pairs, bucket = pairs[:, order], bucket[order]
+        firsts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)])
+        rows = [{"bucket": bucket[i], "first": i, "pairs": _pack(pairs[:, i:end])} for i, end in zip(firsts, [*firsts[1:], len(bucket)])]
         if again:
-            codes[both] = of
-        return pa.Table.from_batches([_row(schema, {
-            "codes": _pack(codes), "counts": pa.array(counts), "left": pa.array(number[left]), "right": pa.array(number[right]),
-            "block": block["block"][0].as_py(),
-        })])
-
-    return blocks.select("block", "codes").groupBy("block").cogroup(numbers.groupBy("of")).applyInArrow(pair, schema)
-
-
-def _held(blocks: DataFrame, *keys: str) -> DataFrame:
-    """block, at, the keys and the count of each distinct unit of each block."""
-    return blocks.select("block", F.posexplode(F.arrays_zip(*keys, "counts")).alias("at", "unit")).select("block", "at", "unit.*")
-
+            code = np.empty(len(order), np.int32)
+            code[order] = np.arange(len(order))
+            codes = np.full(len(ranks), -1, np.int32)
+            codes[both] = code[of]
+            rows.append({"codes": _pack_codes(codes)})
+        return pa.Table.from_pylist([{"block": block["block"][0].as_py()} | row for row in rows], arrow_schema)
+
+    paired = blocks.select("block", "codes").groupBy("block").cogroup(units.groupBy("of")).applyInArrow(pair, schema)
+    return stored(paired, "pair-blocks")
+
+
+def _bucket(left: np.ndarray, right: np.ndarray, buckets: int) -> np.ndarray:
+    mixed = (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ right.astype(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed >> np.uint64(32)).astype(np.int64) % buckets
+
+
+def _frequent_pairs(blocks: DataFrame, again: bool) -> DataFrame:
+    """Per bucket the number, left, right and count of its frequent pairs, and for each block (`of`) its `hits` among them."""
+    numbers = ArrayType(LongType())
+    schema = StructType([
+        StructField("of", LongType()), StructField("hits", BinaryType()),
+        *(StructField(c, numbers) for c in ("number", "left", "right", "count")),
+    ])
+
+    def add_up(chunks: pa.Table) -> pa.Table:
+        pairs = [_unpack(p, np.int64, 3) for p in chunks["pairs"].to_pylist()]
+        ends = np.cumsum([p.shape[1] for p in pairs])
+        left, right, counts = np.concatenate(pairs, axis=1)
+        order = np.lexsort((right, left))
+        left, right = left[order], right[order]
+        new = np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))
+        starts = np.flatnonzero(new)
+        totals = np.add.reduceat(counts[order], starts)
+        frequent = np.flatnonzero(totals >= LEAST_COUNT)
+        number = np.full(len(totals), -1)
+        number[frequent] = (chunks["bucket"][0].as_py() << 32) + np.arange(len(frequent))
+        found = number[frequent], left[starts[frequent]], right[starts[frequent]], totals[frequent]
+        of, hits = [None], [None]
+        if again:
+            pair = np.empty(len(order), np.int64)
+            pair[order] = np.cumsum(new) - 1
+            for block, first, begin, end in zip(chunks["block"].to_pylist(), chunks["first"].to_pylist(), [0, *ends], ends):
+                at = np.flatnonzero(number[pair[begin:end]] >= 0)
+                if len(at):
+                    hit = pair[begin + at]
+                    of.append(block)
+                    hits.append(_pack(np.stack([first + at, number[hit], totals[hit]])))
+        lists = [_lists([0, *[len(frequent)] * len(of)], v) for v in found]
+        return pa.Table.from_arrays([pa.array(of, pa.int64()), pa.array(hits, pa.binary()), *lists], names=schema.names)
 
-def _numbered(phrases: DataFrame) -> DataFrame:
-    """The phrases with numbers that rise as their count falls."""
-    return stored(phrases.orderBy(F.desc("count")).withColumn("number", F.monotonically_increasing_id()), "numbered-phrases")
+    chunks = blocks.filter("bucket is not null").select("bucket", "block", "first", "pairs")
+    return stored(chunks.groupBy("bucket").applyInArrow(add_up, schema), "frequent-pairs")
 
 
 def _weakest_cut() -> Column:
@@ -181,24 +235,30 @@ def mine(docs: DataFrame) -> DataFrame:
     `a` counts the phrase, `l` and `r` the two parts of its weakest cut, `n` all
     words of the language. `docs` has `text` and `lang`.
     """
-    blocks, keys = stored(_word_blocks(docs), "word-blocks"), ["lang", "word"]
-    words = stored(_held(blocks, *keys).groupBy(*keys).agg(F.sum("counts").alias("count")), "words")
+    blocks = _word_blocks(docs)
+    held = blocks.select("block", F.posexplode(F.arrays_zip("lang", "word", "counts")).alias("at", "unit")).select("block", "at", "unit.*")
+    words = stored(held.groupBy("lang", "word").agg(F.sum("counts").alias("count")), "words")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    buckets = (words.agg(F.sum("count")).first()[0] or 0) // BUCKET_WORDS + 1
     # heads and tails: counts of the phrase's first and last 1, 2, ... words.
-    phrases = _numbered(words.filter(F.col("count") >= LEAST_COUNT).select(
-        "lang", "word", F.array("word").alias("words"), F.array("count").alias("heads"), F.array("count").alias("tails"), "count"
-    ))
+    phrases = stored(words.filter(F.col("count") >= LEAST_COUNT).select(
+        F.monotonically_increasing_id().alias("number"), "lang", "word",
+        F.array("word").alias("words"), F.array("count").alias("heads"), F.array("count").alias("tails"), "count",
+    ), "frequent-words")
+    units = held.join(phrases.select("lang", "word", "number", "count"), ["lang", "word"]).select(F.col("block").alias("of"), "at", "number", "count")
     results = []
     for size in range(2, MOST_WORDS + 1):
-        numbers = _held(blocks, *keys).drop("counts").join(phrases.select(*keys, "number"), keys).select(F.col("block").alias("of"), "at", "number")
-        blocks, keys = stored(_pair_blocks(blocks, numbers, size < MOST_WORDS), "pair-blocks"), ["left", "right"]
-        pairs = _held(blocks, *keys).groupBy(*keys).agg(F.sum("counts").alias("count")).filter(F.col("count") >= LEAST_COUNT)
+        again = size < MOST_WORDS
+        blocks = _pair_blocks(blocks, units, buckets, again)
+        frequent = _frequent_pairs(blocks, again)
+        blocks, units = blocks.filter("codes is not null"), frequent.filter("of is not null").select("of", "hits")
+        pairs = frequent.filter("of is null").select(F.inline(F.arrays_zip("number", "left", "right", "count")))
         first = phrases.select(F.col("number").alias("left"), "lang", "words", "heads")
         last = phrases.select(F.col("number").alias("right"), F.element_at("words", -1).alias("word"), "tails")
-        parts, phrases = phrases, _numbered(pairs.join(first, "left").join(last, "right").select(
-            "lang", "left", "right", F.concat("words", F.array("word")).alias("words"),
+        parts, phrases = phrases, stored(pairs.join(first, "left").join(last, "right").select(
+            "number", "lang", "left", "right", F.concat("words", F.array("word")).alias("words"),
             F.concat("heads", F.array("count")).alias("heads"), F.concat("tails", F.array("count")).alias("tails"), "count",
-        ))
+        ), "frequent-phrases")
         if size > 2:
             results.append(_uncovered(parts, phrases))
     results.append(phrases)
