@@ -39,7 +39,7 @@ BUCKET_STRING = 64
 OFFSETS = WINDOW - BUCKET_STRING + 1
 SPLITS = (16, 1)
 # Names keep this many low bits for their position; a text is worked through in chunks that these bits can number.
-PLACE_BITS = 23
+PLACE_BITS = 20
 CHUNK = (1 << PLACE_BITS) - WINDOW
 
 _ODD_1, _ODD_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
