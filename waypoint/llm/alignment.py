@@ -18,6 +18,7 @@ repeated rows and ids each give their own row; other columns are ignored.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import os
@@ -42,7 +43,7 @@ from waypoint.sources.tables import stored
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 # Documents are aligned in blocks of about so many bytes; a longer document is a block of its own.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 2_000_000
 # Merge steps of one piece.
 PIECE_STEPS = 1 << 16
 # The fast encoder's split pattern overflows its stack on longer runs of white space.
@@ -73,8 +74,14 @@ class ByteTokens:
         ranks = {token: i for i, token in by_id if i < 256 + len(merged)}
         self.bytes = [token for _, token in by_id]
         self._fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._whole = tokenizers.Tokenizer.from_buffer(model)
-        self._whole.encode_special_tokens = True
+        self._model = model
+
+    @functools.cached_property
+    def _whole(self) -> tokenizers.Tokenizer:
+        """The slower encoder, loaded when a text needs it."""
+        whole = tokenizers.Tokenizer.from_buffer(self._model)
+        whole.encode_special_tokens = True
+        return whole
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
