@@ -78,6 +78,9 @@ def test_runs_processed_in_steps_equal_one_pass(spark, folder, tables_small, tmp
         expected = process_new_runs(typed, whole)
         assert again.count() == expected.count() > 0
         assert again.exceptAll(expected).isEmpty()
+        # A first run that stored its pings but stopped before it recorded its runs.
+        expected.write.parquet(f"{tmp_path}/stopped-{name}/silver")
+        assert process_new_runs(typed, f"{tmp_path}/stopped-{name}").count() == expected.count()
 
 
 def test_history_grows_by_new_runs_only(spark, folder, tmp_path):

@@ -1,6 +1,7 @@
 """Jobs whose result no SQL states exactly, checked by brute force, round trips and error bounds."""
 
 import datetime as dt
+import hashlib
 import json
 import math
 import re
@@ -229,8 +230,14 @@ def test_apply_in_order_stop_at_blank_and_rerun(spark):
     ran = []
     first = apply_pending(spark, files, ledger, "dev", "pre", "abc", execute=ran.append, on_stop="report")
     assert ran == ["CREATE TABLE t (a INT);", "INSERT INTO t VALUES (1);"]
-    assert sorted(r["migration_id"] for r in first.collect()) == ["20260101_00_create", "20260101_01_seed"]
-    assert {(r["bundle_target"], r["commit_sha"], r["phase"]) for r in first.collect()} == {("dev", "abc", "pre")}
+    blank_hash = hashlib.sha256(b" \n\t\n").hexdigest()
+    rows = sorted((r["migration_id"], r["bundle_target"], r["commit_sha"], r["phase"], r["error"], r["applied_at"] is None) for r in first.collect())
+    assert rows == [
+        ("20260101_00_create", "dev", "abc", "pre", None, False),
+        ("20260101_01_seed", "dev", "abc", "pre", None, False),
+        ("20260101_02_blank", "dev", None, "pre", "EMPTY", True),
+    ]
+    assert first.where("error = 'EMPTY'").first()["checksum"] == blank_hash
     # A rerun skips what was recorded and stops at the same blank file, appending nothing.
     with pytest.raises(MigrationStopped):
         apply_pending(spark, files, ledger, "dev", "pre", "abc", execute=ran.append)
@@ -252,4 +259,6 @@ def test_apply_stops_at_edited_file(spark):
     ])
     with pytest.raises(MigrationStopped):
         apply_pending(spark, edited, ledger, "test", "pre", record_only=True)
+    refused = apply_pending(spark, edited, ledger, "test", "pre", record_only=True, on_stop="report").collect()
+    assert [(r["migration_id"], r["error"]) for r in refused] == [("20260101_00_a", "CONFLICT")]
     assert read_current(spark, ledger).count() == 1

@@ -97,7 +97,6 @@ def test_watermark_resends_and_zero(spark, layout):
     ]
     assert second.streams["silver"].dropped_by_watermark == 1
     assert second.streams["silver"].observed["silver_rules"]["rows"] == 4
-    assert all(run.complete for run in second.streams.values())
 
     # Per batch: the Silver batch of the second run read four rows, checked
     # them all, dropped one as late and ran with the watermark of the first
@@ -259,7 +258,8 @@ def test_rebuilding_only_the_history_leaves_silver_as_it_was(spark, layout):
     update(spark, lay, str(landing), dim_of(spark, DIM_V1))
     old = current_generation(spark, lay)
     generation, report = rebuild(spark, lay, dim_of(spark, DIM_V2), chosen=["history"])
-    assert list(report.streams) == ["history"]
+    assert list(report.streams) == ["history"] and not report.view_refreshed
+    assert [r["driver"] for r in read_view(spark, lay).collect()] == ["Ann"]
     assert current_generation(spark, lay) == generation and generation.silver == old.silver
     # The late ping stays out, as Silver was not read anew from Bronze.
     assert [r["driver"] for r in read_history(spark, generation).collect()] == ["Bo", "Bo"]
@@ -275,7 +275,13 @@ def test_a_backlog_is_ingested_in_batches_of_bounded_size(spark, layout):
     for n in range(3):
         land(landing, f"{n}.json", [ping("TRK-A", f"2026-03-01T10:0{n}:00Z")])
     ingest = bronze_writer(spark, str(landing), lay.schema_store, lay.bronze_data, utc("2026-03-01T11:00:00"), batch_bytes=1)
-    assert run_available(ingest, lay.bronze_checkpoint, "bronze").batches == 3
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)
+    try:
+        report = run_available(ingest, lay.bronze_checkpoint, "bronze")
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    # Every batch is reported, though the query itself keeps one report.
+    assert [(b.batch_id, b.input_rows) for b in report.progress if b.input_rows] == [(0, 1), (1, 1), (2, 1)]
     bronze = read_bronze(spark, lay.bronze_data, list(PING_CONTRACT.source_fields))
     assert bronze.count() == 3 and bronze.select("_ingested_at").distinct().count() == 1
 

@@ -55,8 +55,10 @@ def apply_pending(
     example `spark.sql`); `record_only` records pending files that were
     applied by other means, and runs nothing. At the first edited or blank file
     the run stops: with `on_stop="raise"` it raises `MigrationStopped` after
-    recording the files before it, with `"report"` it returns quietly.
-    Returns the ledger rows this run appended.
+    recording the files before it, with `"report"` it returns.
+    Returns the ledger rows this run appended, with `error` NULL, and after a
+    stop one more row for the refused file, which the ledger does not get:
+    `error` says why (CONFLICT or EMPTY), and it has no time and no commit.
     """
     if (execute is None) != record_only:
         raise ValueError("give either execute or record_only=True")
@@ -64,7 +66,7 @@ def apply_pending(
     ledger = read_current(spark, ledger_table).where((F.col("bundle_target") == target) & (F.col("phase") == phase))
     targets = spark.createDataFrame([(target,)], "bundle_target string")
     decided = plan(files.where(F.col("phase") == phase), ledger, targets)
-    stop = decided.where(F.col("status").isin(CONFLICT, EMPTY)).orderBy("file_name").select("file_name", "status", "migration_id").limit(1).collect()
+    stop = decided.where(F.col("status").isin(CONFLICT, EMPTY)).orderBy("file_name").limit(1).collect()
     stop_name = stop[0]["file_name"] if stop else None
     pending = decided.where(F.col("status") == APPLY)
     if stop_name is not None:
@@ -102,7 +104,9 @@ def apply_pending(
     if stop and on_stop == "raise":
         why = "edited after it was applied" if stop[0]["status"] == CONFLICT else "blank"
         raise MigrationStopped(f"change {stop[0]['migration_id']} ({stop_name}) is {why}")
-    return appended.select(*LEDGER_COLUMNS)
+    refused = [(r["migration_id"], r["checksum"], phase, None, target, None, r["status"]) for r in stop]
+    with_error = StructType([*LEDGER_SCHEMA, StructField("error", StringType())])
+    return appended.select(*LEDGER_COLUMNS, F.lit(None).cast("string").alias("error")).union(spark.createDataFrame(refused, with_error))
 
 
 def _ledger_copy(spark: SparkSession, tables: str) -> str:

@@ -61,8 +61,9 @@ def process_new_runs(typed: DataFrame, folder: str, contract: PingContract = PIN
     `folder` holds `silver/` and `runs/` (per run: rows read, failures per
     rule, greatest valid event time), which carry the watermark from one call
     to the next. A ping kept earlier is not kept again; only Silver rows after
-    the last watermark can meet new ones, so only those are read. Runs are
-    recorded last: a call that stopped in between is repeated without copies.
+    the last watermark can meet new ones, so only those are read, or all if no
+    run is recorded. Runs are recorded last: a call that stopped in between,
+    also the first, is repeated without copies.
     Rows without a run time belong to the first call.
     """
     c, spark, rules = contract, typed.sparkSession, ping_rules(contract)
@@ -78,9 +79,10 @@ def process_new_runs(typed: DataFrame, folder: str, contract: PingContract = PIN
     runs = stored(run_statistics(new, rules, c), "new-runs")
     marks = stored(watermarks_of(done.unionByName(runs), c), "run-watermarks")
     kept = kept_rows(flag_late(new, rules, c, marks), c)
+    earlier = silver
     if newest is not None:
-        horizon = F.timestamp_micros(F.lit(newest - c.delay_seconds * 1_000_000))
-        kept = kept.join(silver.where(F.col(c.event_time) > horizon).select(*c.key), list(c.key), "left_anti")
+        earlier = silver.where(F.col(c.event_time) > F.timestamp_micros(F.lit(newest - c.delay_seconds * 1_000_000)))
+    kept = kept.join(earlier.select(*c.key), list(c.key), "left_anti")
     kept.select(*c.typed_columns).write.mode("append").parquet(f"{folder}/silver")
     runs.write.mode("append").parquet(f"{folder}/runs")
     return table("silver", silver)

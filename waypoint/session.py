@@ -25,11 +25,16 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "waypoint", **conf: str) -> SparkSession:
-    """A session with the settings above. On a cluster, submit with your own master."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "waypoint", **conf: str) -> SparkSession:
+    """A session with the settings above. On a cluster, submit with your own master.
+
+    The number of shuffle partitions is left to the session's own settings,
+    unless given; a local session has 8.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     settings.update(conf)
     for k, v in settings.items():
         builder = builder.config(k, v)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+import threading
 import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryListener
+
+# How long a run waits for the reports of its last batches after it ended.
+REPORT_SECONDS = 60
 
 
 @dataclass
@@ -35,54 +40,81 @@ class RunReport:
     observed: dict = field(default_factory=dict)
     seconds: float = 0.0
     progress: list[BatchProgress] = field(default_factory=list)
-    # False when the query kept as many progress reports as the session
-    # retains (`spark.sql.streaming.numRecentProgressUpdates`): earlier
-    # batches of the run may then be missing from the sums and the list.
-    complete: bool = True
+
+    def add(self, progress: dict) -> None:
+        """Count in the progress report of one micro-batch."""
+        rows = progress.get("numInputRows") or 0
+        operators = progress.get("stateOperators") or []
+        batch = BatchProgress(
+            batch_id=progress["batchId"],
+            input_rows=rows,
+            dropped_by_watermark=sum(op.get("numRowsDroppedByWatermark") or 0 for op in operators),
+            state_rows=sum(op.get("numRowsTotal") or 0 for op in operators) if operators else None,
+            watermark=(progress.get("eventTime") or {}).get("watermark"),
+            duration_ms=(progress.get("durationMs") or {}).get("triggerExecution"),
+            observed=progress.get("observedMetrics") or {},
+        )
+        self.progress.append(batch)
+        self.batches += rows > 0
+        self.input_rows += rows
+        self.dropped_by_watermark += batch.dropped_by_watermark
+        if batch.state_rows is not None:
+            self.state_rows = batch.state_rows
+        for name, values in batch.observed.items():
+            sums = self.observed.setdefault(name, {})
+            for k, v in values.items():
+                sums[k] = sums.get(k, 0) + (v or 0)
+
+
+class _Reports(StreamingQueryListener):
+    """Keeps every progress report while queries run; a query itself keeps only its latest ones."""
+
+    def __init__(self) -> None:
+        self.progress: dict[str, list[dict]] = {}
+        self._ended: set[str] = set()
+        self._change = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.progress.setdefault(str(event.progress.runId), []).append(json.loads(event.progress.json))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self._change:
+            self._ended.add(str(event.runId))
+            self._change.notify_all()
+
+    def of(self, run_id: str) -> list[dict]:
+        """All reports of a run that has ended: its end is announced after the last of them."""
+        with self._change:
+            if not self._change.wait_for(lambda: run_id in self._ended, REPORT_SECONDS):
+                raise RuntimeError("the end of the stream was not announced, so its report may lack batches")
+        return self.progress.get(run_id, [])
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str) -> RunReport:
-    """Start `writer` with `availableNow`, wait until everything available is processed, report.
+    """Start `writer` with `availableNow`, wait until everything available is processed, report every batch.
 
     The checkpoint records which input was processed and the watermark and
     deduplication state, so the next run resumes exactly after this one.
+    Raises if the report of a batch is missing.
     """
-    started = time.perf_counter()
-    query: StreamingQuery = (
-        writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).queryName(name).start()
-    )
-    query.awaitTermination()
-    report = RunReport(name, seconds=round(time.perf_counter() - started, 3))
-    recent = query.recentProgress
-    retained = int(SparkSession.active().conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
-    report.complete = len(recent) < retained
-    for item in recent:
-        progress = json.loads(item.json) if hasattr(item, "json") else item
-        rows = progress.get("numInputRows", 0) or 0
-        if rows:
-            report.batches += 1
-        report.input_rows += rows
-        dropped, state = 0, None
-        for op in progress.get("stateOperators", []) or []:
-            dropped += op.get("numRowsDroppedByWatermark", 0) or 0
-            state = (state or 0) + (op.get("numRowsTotal", 0) or 0)
-        report.dropped_by_watermark += dropped
-        if state is not None:
-            report.state_rows = state
-        observed = progress.get("observedMetrics") or {}
-        for metric_name, values in observed.items():
-            sums = report.observed.setdefault(metric_name, {})
-            for k, v in values.items():
-                sums[k] = sums.get(k, 0) + (v or 0)
-        report.progress.append(
-            BatchProgress(
-                batch_id=progress.get("batchId"),
-                input_rows=rows,
-                dropped_by_watermark=dropped,
-                state_rows=state,
-                watermark=(progress.get("eventTime") or {}).get("watermark"),
-                duration_ms=(progress.get("durationMs") or {}).get("triggerExecution"),
-                observed=observed,
-            )
-        )
+    streams, reports = SparkSession.active().streams, _Reports()
+    streams.addListener(reports)
+    try:
+        started = time.perf_counter()
+        query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint).queryName(name).start()
+        query.awaitTermination()
+        report = RunReport(name, seconds=round(time.perf_counter() - started, 3))
+        for progress in reports.of(str(query.runId)):
+            report.add(progress)
+    finally:
+        streams.removeListener(reports)
+    ids = {b.batch_id for b in report.progress}
+    if ids and len(ids) != max(ids) - min(ids) + 1:
+        raise RuntimeError(f"the report of stream {name} lacks batches between {min(ids)} and {max(ids)}")
     return report

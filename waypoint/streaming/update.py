@@ -6,8 +6,8 @@ Folder layout under one storage root:
     bronze/_schema/           stored Bronze columns (only grows)
     bronze/_checkpoint/       which landed files were ingested
     derived/_commits          which generation of derived layers is current
-    derived/<generation>/     silver/, history/, positions/ and one checkpoint per stream
-    gold_truck_current/       the current-positions view, one version per refresh
+    derived/<generation>/     silver/, history/, positions/, one checkpoint per stream, and
+                              gold_truck_current/, the current-positions view, one version per refresh
 
 An update runs four `availableNow` streams in turn, each resuming from its
 own checkpoint: landed files to Bronze, Bronze to Silver (typed, validated,
@@ -19,9 +19,9 @@ or the dimension changed, so an update with nothing new changes no table.
 
 A rebuild creates a new generation: new Silver, history and positions
 folders and new checkpoints, filled by replaying all of Bronze as one
-micro-batch (no row is late on a fresh checkpoint). The generation pointer
-and the view switch only once the new layers are complete; until then
-readers keep seeing the old ones.
+micro-batch (no row is late on a fresh checkpoint). One commit switches
+readers to all of it, the view included, once it is complete; until then
+they keep seeing the old tables. Layers that were not chosen stay where they are.
 """
 
 from __future__ import annotations
@@ -79,10 +79,6 @@ class Layout:
     def derived(self) -> str:
         return f"{self.root}/derived"
 
-    @property
-    def view(self) -> str:
-        return f"{self.root}/gold_truck_current"
-
 
 DERIVED_LAYERS = ("silver", "history", "positions")
 
@@ -113,6 +109,11 @@ class Generation:
     def positions(self) -> str:
         return f"{self.home('positions')}/positions"
 
+    @property
+    def view(self) -> str:
+        """The current-positions view, which belongs to the positions it is made of."""
+        return f"{self.home('positions')}/gold_truck_current"
+
     def checkpoint(self, layer: str) -> str:
         return f"{self.home(layer)}/_checkpoints/{layer}"
 
@@ -184,20 +185,20 @@ def _save_positions(generation: Generation) -> Callable[[DataFrame, int], None]:
     return save
 
 
-def refresh_view(spark: SparkSession, layout: Layout, generation: Generation, dim: DataFrame, force: bool = False) -> str | None:
+def refresh_view(spark: SparkSession, generation: Generation, dim: DataFrame) -> str | None:
     """Join the latest positions to the dimension as it is now and commit a new view version.
 
     Skipped (returns None) when neither the positions nor the dimension
-    changed since the last refresh, unless `force`.
+    changed since the last refresh.
     """
     found = current(spark, generation.positions)
     positions_version = found[0] if found else "none"
     note = f"{generation.positions}|{positions_version}|{_fingerprint(dim)}"
-    if not force and current(spark, layout.view) is not None and current_note(spark, layout.view) == note:
+    if current(spark, generation.view) is not None and current_note(spark, generation.view) == note:
         return None
     positions = read_current(spark, generation.positions, POSITIONS_SCHEMA)
     view = enrich(positions, dim, C.entity, POSITION_COLUMNS, list(C.attributes))
-    return write_version(view, layout.view, note=note)
+    return write_version(view, generation.view, note=note)
 
 
 def run_derived(
@@ -256,7 +257,7 @@ def update(
     dim = read_dimension()
     if _has_bronze(spark, layout):
         report.streams.update(run_derived(spark, layout, generation, dim, delay_seconds=delay_seconds))
-    version = refresh_view(spark, layout, generation, dim)
+    version = refresh_view(spark, generation, dim)
     report.view_refreshed = version is not None
     report.view_version = version
     return report
@@ -273,11 +274,11 @@ def rebuild(
     """Rebuild Silver, history, positions and the view from all retained Bronze rows.
 
     With only "history" or "positions" `chosen`, these are rebuilt from Silver
-    as it is, and the other layers stay. A new Silver always renews all.
+    as it is, and the other layers stay; the view is renewed with the
+    positions. A new Silver always renews all.
 
-    Everything is written into a new generation with new checkpoints; the
-    view is refreshed from it with today's dimension once all three streams
-    finished, and the generation pointer is committed last. The
+    Everything is written into a new generation with new checkpoints, and
+    one commit at the end switches readers to it. The
     rebuilt layers may hold more rows than the old ones: rows once dropped as
     late are recovered. `bronze_source` reads Bronze from another folder
     or file (say, a retained copy).
@@ -292,9 +293,10 @@ def rebuild(
     dim = read_dimension()
     renewed = [layer for layer in DERIVED_LAYERS if layer not in kept]
     report.streams.update(run_derived(spark, layout, generation, dim, bronze_source, delay_seconds, renewed))
-    report.view_version = refresh_view(spark, layout, generation, dim, force=True)
+    if "positions" in renewed:
+        report.view_version = refresh_view(spark, generation, dim)
+        report.view_refreshed = True
     commit(spark, layout.derived, version, StructType([]), note=json.dumps(kept))
-    report.view_refreshed = True
     return generation, report
 
 
@@ -339,7 +341,7 @@ def progress_table(spark: SparkSession, report: UpdateReport) -> DataFrame:
 
 def read_view(spark: SparkSession, layout: Layout) -> DataFrame:
     """The current-positions view as last refreshed, ordered by truck_id."""
-    return read_current(spark, layout.view).orderBy(C.entity)
+    return read_current(spark, current_generation(spark, layout).view).orderBy(C.entity)
 
 
 def register_views(spark: SparkSession, layout: Layout) -> list[str]:
@@ -367,7 +369,7 @@ def register_views(spark: SparkSession, layout: Layout) -> list[str]:
         registered.append("gold_pings_enriched")
     except AnalysisException:
         pass
-    if current(spark, layout.view) is not None:
-        read_current(spark, layout.view).createOrReplaceTempView("gold_truck_current")
+    if current(spark, generation.view) is not None:
+        read_current(spark, generation.view).createOrReplaceTempView("gold_truck_current")
         registered.append("gold_truck_current")
     return registered
