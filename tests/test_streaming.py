@@ -22,6 +22,7 @@ from waypoint.streaming.update import (
     read_history,
     read_silver,
     read_view,
+    recover,
     rebuild,
     update,
 )
@@ -309,3 +310,46 @@ def test_dimension_columns_change(spark, layout):
     assert "active_flag" in read_view(spark, lay).columns
     generation, _ = rebuild(spark, lay, without_flag)
     assert "active_flag" not in read_history(spark, generation).columns
+
+
+def test_late_pings_are_recovered_beside_the_streams(spark, layout):
+    lay, landing = layout
+    drivers = lambda: [r["driver"] for r in read_history(spark, current_generation(spark, lay)).orderBy("event_ts").collect()]
+    land(landing / "run1", "a.json", [ping("TRK-A", "2026-03-01T11:00:00Z")])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    late = [ping("TRK-A", "2026-03-01T10:30:00Z"), ping("TRK-B", "2026-03-01T10:40:00Z")]
+    land(landing / "run2", "b.json", [*late, ping("TRK-A", "2026-03-01T11:10:00Z")])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    assert [r["truck_id"] for r in read_view(spark, lay).collect()] == ["TRK-A"]
+    assert recover(spark, lay, dim_of(spark, DIM_V2)) == 2 and recover(spark, lay, dim_of(spark, DIM_V2)) == 0
+    assert drivers() == ["Bo", None, "Ann", "Ann"]
+    # The truck that only sent late pings is shown, the other one still stands where its newest ping was.
+    assert [(r["truck_id"], r["event_ts"].minute) for r in read_view(spark, lay).collect()] == [("TRK-A", 10), ("TRK-B", 40)]
+    # Later updates repeat no recovered ping, and a new history holds them too.
+    land(landing / "run3", "c.json", [*late, ping("TRK-A", "2026-03-01T11:20:00Z")])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    assert drivers() == ["Bo", None, "Ann", "Ann", "Ann"]
+    rebuild(spark, lay, dim_of(spark, DIM_V2), chosen=["history"])
+    assert drivers() == ["Bo", None, "Bo", "Bo", "Bo"]
+    rebuild(spark, lay, dim_of(spark, DIM_V1))
+    assert drivers() == ["Ann", None, "Ann", "Ann", "Ann"]
+
+
+def test_later_updates_follow_an_adopted_field_name_and_delay(spark, layout):
+    lay, landing = layout
+    renamed = lambda ts, lat: {"truck_id": "TRK-A", "lat": lat, "longitude": -87.5, "event_ts": ts}
+    silver = lambda: [(r["event_ts"].minute, r["latitude"]) for r in read_silver(spark, current_generation(spark, lay)).orderBy("event_ts").collect()]
+    # A latitude that is present but unreadable is not replaced.
+    land(landing / "run1", "a.json", [ping("TRK-A", "2026-03-01T11:00:00Z"), renamed("2026-03-01T11:01:00Z", 10.5), {**ping("TRK-A", "2026-03-01T11:02:00Z", lat="n/a"), "lat": 1}])
+    update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    assert silver() == [(0, 41.5)]
+    with pytest.raises(ValueError):
+        rebuild(spark, lay, dim_of(spark, DIM_V1), chosen=["history"], renamed={"latitude": "lat"})
+    rebuild(spark, lay, dim_of(spark, DIM_V1), renamed={"latitude": "lat"}, delay_seconds=3600)
+    assert silver() == [(0, 41.5), (1, 10.5)]
+    land(landing / "run2", "b.json", [renamed("2026-03-01T11:03:00Z", 11.5), renamed("2026-03-01T10:30:00Z", 12.5)])
+    second = update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    assert silver() == [(30, 12.5), (0, 41.5), (1, 10.5), (3, 11.5)] and second.streams["silver"].dropped_by_watermark == 0
+    generation, _ = rebuild(spark, lay, dim_of(spark, DIM_V1), chosen=["history"])
+    assert generation == current_generation(spark, lay)
+    assert (generation.delay_seconds, generation.renamed) == (3600, (("latitude", "lat"),))

@@ -37,6 +37,8 @@ class PingContract:
     source_file: str = SOURCE_FILE
     rescued: str = RESCUE_COLUMN
     delay_seconds: int = 600
+    # Source fields that are read where a contract field is NULL: pairs of contract field and source field.
+    renamed: tuple[tuple[str, str], ...] = ()
     latitude_bounds: tuple[float, float] = (-90.0, 90.0)
     longitude_bounds: tuple[float, float] = (-180.0, 180.0)
     attributes: tuple[str, ...] = field(default=DIMENSION_ATTRIBUTES)

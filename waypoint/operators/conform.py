@@ -24,17 +24,21 @@ def conform(
     """Cast the four source fields, carry lineage, drop every other column.
 
     One output row per input row. Unreadable coordinates and times become NULL
-    (or raise when `strict`). Drifted fields such as a renamed latitude never
-    stand in for a contract field; list them in `keep` to carry them along as
-    text (absent ones read NULL). The three parsed fields are computed
+    (or raise when `strict`). A drifted field such as a renamed latitude stands
+    in for a contract field only if the contract says so (`renamed`); list
+    drifted fields in `keep` to carry them along as text (absent ones read NULL). The three parsed fields are computed
     together, so selecting only one of them still parses all three; every
     rule and the ping key need all of them anyway.
     """
     c = contract
+
+    def field(name: str):
+        return F.coalesce(_source(df, name), *[_source(df, new) for old, new in c.renamed if old == name])
+
     parsed = F.struct(
-        parse_decimal(_source(df, c.latitude), strict).alias(c.latitude),
-        parse_decimal(_source(df, c.longitude), strict).alias(c.longitude),
-        parse_instant(_source(df, c.event_time), strict).alias(c.event_time),
+        parse_decimal(field(c.latitude), strict).alias(c.latitude),
+        parse_decimal(field(c.longitude), strict).alias(c.longitude),
+        parse_instant(field(c.event_time), strict).alias(c.event_time),
     )
     # The parsed values leave through a one-row generator. A filter on them
     # (the quality rules, say) then tests the computed values; over a plain
@@ -42,7 +46,7 @@ def conform(
     # parse twice per row. Pass-through columns stay outside the generator, so
     # filters on them still reach the scan.
     typed = df.select(
-        _source(df, c.entity).cast("string").alias(c.entity),
+        field(c.entity).cast("string").alias(c.entity),
         _source(df, c.ingested_at, "timestamp").alias(c.ingested_at),
         _source(df, c.source_file).alias(c.source_file),
         _source(df, c.rescued).alias(c.rescued),

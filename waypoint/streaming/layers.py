@@ -85,9 +85,14 @@ def bronze_writer(
     return landed_lines(spark, landing, glob, batch_bytes).writeStream.foreachBatch(write_batch)
 
 
-def bronze_stream(spark: SparkSession, bronze_data: str) -> DataFrame:
-    """Bronze rows as a stream, read with the fixed source columns."""
-    return spark.readStream.schema(BRONZE_SOURCE_SCHEMA).option("recursiveFileLookup", "true").parquet(bronze_data)
+def bronze_schema(contract: PingContract = PING_CONTRACT) -> str:
+    """The source columns that Silver is made of, with the fields read in place of renamed ones."""
+    return ", ".join([BRONZE_SOURCE_SCHEMA, *[f"`{new}` string" for _, new in contract.renamed]])
+
+
+def bronze_stream(spark: SparkSession, bronze_data: str, contract: PingContract = PING_CONTRACT) -> DataFrame:
+    """Bronze rows as a stream, read with the source columns alone."""
+    return spark.readStream.schema(bronze_schema(contract)).option("recursiveFileLookup", "true").parquet(bronze_data)
 
 
 def clean_stream(bronze: DataFrame, contract: PingContract = PING_CONTRACT, validate_first: bool = True) -> DataFrame:

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Callable
 
@@ -37,10 +37,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
-from waypoint.contract import PING_CONTRACT
+from waypoint.contract import PING_CONTRACT, PingContract
 from waypoint.functions.rules import REQUIRED_FIELDS, VALID_COORDINATES
+from waypoint.operators.conform import conform
 from waypoint.operators.enrich import enrich
-from waypoint.sources.tables import commit, current, current_note, new_version_id, read_current, version_path, write_version
+from waypoint.operators.latest import latest_per_key
+from waypoint.plans.serving import LATEST_ORDER, enriched_history
+from waypoint.plans.silver import clean
+from waypoint.sources.tables import commit, current, current_note, new_version_id, read_current, stored, version_path, write_version
 from waypoint.streaming import layers
 from waypoint.streaming.runner import RunReport, run_available
 
@@ -85,14 +89,21 @@ DERIVED_LAYERS = ("silver", "history", "positions")
 
 @dataclass(frozen=True)
 class Generation:
-    """One set of derived layers with their checkpoints.
+    """One set of derived layers with their checkpoints, and how they read raw pings.
 
     After a rebuild of some layers, `kept` holds the others and the path of
-    the generation in which each of them lives on.
+    the generation in which each of them lives on. The watermark's delay and
+    the renamed fields hold for all updates and rebuilds until they are changed.
     """
 
     path: str
     kept: tuple[tuple[str, str], ...] = ()
+    delay_seconds: int = C.delay_seconds
+    renamed: tuple[tuple[str, str], ...] = ()
+
+    @property
+    def contract(self) -> PingContract:
+        return replace(C, delay_seconds=self.delay_seconds, renamed=self.renamed)
 
     def home(self, layer: str) -> str:
         return dict(self.kept).get(layer, self.path)
@@ -114,6 +125,10 @@ class Generation:
         """The current-positions view, which belongs to the positions it is made of."""
         return f"{self.home('positions')}/gold_truck_current"
 
+    def recovered(self, layer: str) -> str:
+        """Rows of Silver or the history that were added besides their stream."""
+        return f"{self.home(layer)}/recovered_{layer}"
+
     def checkpoint(self, layer: str) -> str:
         return f"{self.home(layer)}/_checkpoints/{layer}"
 
@@ -134,13 +149,23 @@ def current_generation(spark: SparkSession, layout: Layout) -> Generation:
         version = new_version_id()
         commit(spark, layout.derived, version, StructType([]))
         return Generation(version_path(layout.derived, version))
-    kept = json.loads(current_note(spark, layout.derived) or "{}")
-    return Generation(version_path(layout.derived, found[0]), tuple(kept.items()))
+    note = json.loads(current_note(spark, layout.derived) or "{}")
+    kept = tuple((layer, note[layer]) for layer in DERIVED_LAYERS if layer in note)
+    renamed = tuple(note.get("renamed", {}).items())
+    return Generation(version_path(layout.derived, found[0]), kept, note.get("delay_seconds", C.delay_seconds), renamed)
+
+
+def _make_current(spark: SparkSession, layout: Layout, generation: Generation) -> None:
+    """One commit from which readers see the generation, and updates follow its settings."""
+    note = dict(generation.kept) | {"delay_seconds": generation.delay_seconds, "renamed": dict(generation.renamed)}
+    commit(spark, layout.derived, generation.path.rsplit("/", 1)[-1], StructType([]), note=json.dumps(note))
 
 
 def read_silver(spark: SparkSession, generation: Generation) -> DataFrame:
-    """Silver as a batch table: only files its streaming sink committed."""
-    return _read_sink(spark, generation.silver, layers.SILVER_SCHEMA)
+    """Silver as a batch table: files its streaming sink committed, and recovered pings."""
+    recovered = _recovered(spark, generation, "silver")
+    silver = _read_sink(spark, generation.silver, layers.SILVER_SCHEMA)
+    return silver if recovered is None else silver.unionByName(recovered)
 
 
 def read_history(spark: SparkSession, generation: Generation) -> DataFrame:
@@ -149,7 +174,16 @@ def read_history(spark: SparkSession, generation: Generation) -> DataFrame:
     It has every column that any update wrote, so history keeps an attribute
     dropped from the dimension until a rebuild.
     """
-    return _read_sink(spark, generation.history, None)
+    recovered = _recovered(spark, generation, "history")
+    history = _read_sink(spark, generation.history, None)
+    return history if recovered is None else history.unionByName(recovered, allowMissingColumns=True)
+
+
+def _recovered(spark: SparkSession, generation: Generation, layer: str) -> DataFrame | None:
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(generation.recovered(layer))
+    except AnalysisException:
+        return None  # nothing was ever recovered
 
 
 def _read_sink(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
@@ -193,10 +227,16 @@ def refresh_view(spark: SparkSession, generation: Generation, dim: DataFrame) ->
     """
     found = current(spark, generation.positions)
     positions_version = found[0] if found else "none"
+    recovered = _recovered(spark, generation, "silver")
     note = f"{generation.positions}|{positions_version}|{_fingerprint(dim)}"
+    if recovered is not None:
+        note += f"|{recovered.count()}"
     if current(spark, generation.view) is not None and current_note(spark, generation.view) == note:
         return None
     positions = read_current(spark, generation.positions, POSITIONS_SCHEMA)
+    if recovered is not None:
+        both = positions.unionByName(recovered.select(*positions.columns))
+        positions = latest_per_key(both, [C.entity], LATEST_ORDER)
     view = enrich(positions, dim, C.entity, POSITION_COLUMNS, list(C.attributes))
     return write_version(view, generation.view, note=note)
 
@@ -207,14 +247,13 @@ def run_derived(
     generation: Generation,
     dim: DataFrame,
     bronze_source: str | None = None,
-    delay_seconds: int = C.delay_seconds,
     chosen: Collection[str] = DERIVED_LAYERS,
 ) -> dict[str, RunReport]:
     """Bronze to Silver, Silver to history, Silver to positions (those `chosen`), each from its own checkpoint."""
     reports = {}
     if "silver" in chosen:
-        bronze = layers.bronze_stream(spark, bronze_source or layout.bronze_data)
-        silver = layers.silver_writer(bronze, generation.silver, replace(C, delay_seconds=delay_seconds))
+        bronze = layers.bronze_stream(spark, bronze_source or layout.bronze_data, generation.contract)
+        silver = layers.silver_writer(bronze, generation.silver, generation.contract)
         reports["silver"] = run_available(silver, generation.checkpoint("silver"), "silver")
     if "history" in chosen:
         history = layers.history_writer(layers.silver_stream(spark, generation.silver), dim, generation.history)
@@ -241,22 +280,26 @@ def update(
     read_dimension: Callable[[], DataFrame],
     run_at: dt.datetime | None = None,
     landing_glob: str = "*.json",
-    delay_seconds: int = C.delay_seconds,
+    delay_seconds: int | None = None,
 ) -> UpdateReport:
     """One triggered update from newly landed files to a refreshed current-positions view.
 
     `read_dimension` is called once per update, so the history joins the
     dimension as it stands when the rows are processed. Pings that lag more
-    than `delay_seconds` behind the newest one of earlier updates are late.
+    than `delay_seconds` behind the newest one of earlier updates are late; a
+    delay given once holds for later updates and rebuilds.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
     report = UpdateReport()
     ingest = layers.bronze_writer(spark, landing, layout.schema_store, layout.bronze_data, run_at, landing_glob)
     report.streams["bronze"] = run_available(ingest, layout.bronze_checkpoint, "bronze")
     generation = current_generation(spark, layout)
+    if delay_seconds not in (None, generation.delay_seconds):
+        generation = replace(generation, delay_seconds=delay_seconds)
+        _make_current(spark, layout, generation)
     dim = read_dimension()
     if _has_bronze(spark, layout):
-        report.streams.update(run_derived(spark, layout, generation, dim, delay_seconds=delay_seconds))
+        report.streams.update(run_derived(spark, layout, generation, dim))
     version = refresh_view(spark, generation, dim)
     report.view_refreshed = version is not None
     report.view_version = version
@@ -268,8 +311,9 @@ def rebuild(
     layout: Layout,
     read_dimension: Callable[[], DataFrame],
     bronze_source: str | None = None,
-    delay_seconds: int = C.delay_seconds,
+    delay_seconds: int | None = None,
     chosen: Collection[str] = DERIVED_LAYERS,
+    renamed: Mapping[str, str] | None = None,
 ) -> tuple[Generation, UpdateReport]:
     """Rebuild Silver, history, positions and the view from all retained Bronze rows.
 
@@ -282,24 +326,61 @@ def rebuild(
     rebuilt layers may hold more rows than the old ones: rows once dropped as
     late are recovered. `bronze_source` reads Bronze from another folder
     or file (say, a retained copy).
+
+    `renamed` maps contract fields to source fields that are read where the
+    contract field is NULL. Like the delay, it holds for later updates and
+    rebuilds too, from the commit that switches readers. It needs a new Silver.
     """
     report = UpdateReport()
     version = new_version_id()
-    kept = {}
+    kept, old = {}, current_generation(spark, layout)
     if "silver" not in chosen:
-        old = current_generation(spark, layout)
+        if renamed is not None:
+            raise ValueError("renamed fields take effect in a new Silver: choose it too")
         kept = {layer: old.home(layer) for layer in DERIVED_LAYERS if layer not in chosen}
-    generation = Generation(version_path(layout.derived, version), tuple(kept.items()))
+    generation = replace(
+        old, path=version_path(layout.derived, version), kept=tuple(kept.items()),
+        delay_seconds=old.delay_seconds if delay_seconds is None else delay_seconds,
+        renamed=old.renamed if renamed is None else tuple(renamed.items()),
+    )
     dim = read_dimension()
     renewed = [layer for layer in DERIVED_LAYERS if layer not in kept]
-    report.streams.update(run_derived(spark, layout, generation, dim, bronze_source, delay_seconds, renewed))
+    report.streams.update(run_derived(spark, layout, generation, dim, bronze_source, renewed))
+    if "history" in renewed:
+        _extend_recovered_history(spark, generation, dim)
     if "positions" in renewed:
         report.view_version = refresh_view(spark, generation, dim)
         report.view_refreshed = True
-    commit(spark, layout.derived, version, StructType([]), note=json.dumps(kept))
+    _make_current(spark, layout, generation)
     return generation, report
 
 
+def _extend_recovered_history(spark: SparkSession, generation: Generation, dim: DataFrame) -> None:
+    """Enrich the recovered Silver pings that the history lacks."""
+    pings, done = (_recovered(spark, generation, layer) for layer in ("silver", "history"))
+    if pings is not None:
+        missing = pings if done is None else pings.join(done.select(*C.key), list(C.key), "left_anti")
+        enriched_history(missing, dim).write.mode("append").parquet(generation.recovered("history"))
+
+
+def recover(spark: SparkSession, layout: Layout, read_dimension: Callable[[], DataFrame]) -> int:
+    """Add the pings that were dropped as late to Silver, the history and the view; returns how many Silver got.
+
+    They go beside the streams' own files, which only the streams may write.
+    What is added is what each table lacks, so a stopped call is finished by
+    the next, and another adds nothing. Recovered pings lie behind the
+    watermark, so updates drop their resends as late. A rebuild of Silver makes them part of it.
+    """
+    generation, dim = current_generation(spark, layout), read_dimension()
+    raw = spark.read.schema(layers.bronze_schema(generation.contract)).option("recursiveFileLookup", "true").parquet(layout.bronze_data)
+    everything = clean(conform(raw, generation.contract))
+    lost = stored(everything.join(read_silver(spark, generation).select(*C.key), list(C.key), "left_anti").select(*C.typed_columns), "late-pings")
+    lost.write.mode("append").parquet(generation.recovered("silver"))
+    _extend_recovered_history(spark, generation, dim)
+    refresh_view(spark, generation, dim)
+    return lost.count()
+
+
 PROGRESS_SCHEMA = (
     "stream string, batch_id bigint, input_rows bigint, dropped_by_watermark bigint, state_rows bigint, "
     "rows_checked bigint, required_fields_failed bigint, valid_coordinates_failed bigint, "
