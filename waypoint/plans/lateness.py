@@ -14,7 +14,7 @@ from waypoint.operators.runs import run_statistics
 from waypoint.plans.serving import current_positions_of, enriched_history, extend_history, refresh_view
 from waypoint.plans.silver import clean, process_new_runs, silver_by_runs, typed_bronze
 from waypoint.session import fresh_work_dir
-from waypoint.sources.tables import read_input, stored
+from waypoint.sources.tables import append_rows, read_current, read_input, stored
 
 C = PING_CONTRACT
 DELAY_MINUTES = (10, 60, 360, 1440, 4320)
@@ -127,10 +127,9 @@ def recover_late(typed: DataFrame, dim: DataFrame, silver_folder: str, history:
     silver = f"{silver_folder}/silver"
     lost = everything.join(spark.read.schema(everything.schema).parquet(silver).select(*keys), keys, "left_anti")
     lost.select(*C.typed_columns).write.mode("append").parquet(silver)
-    schema = enriched_history(everything, dim).schema
-    missing = everything.join(spark.read.schema(schema).parquet(history).select(*keys).distinct(), keys, "left_anti")
+    missing = everything.join(read_current(spark, history).select(*keys), keys, "left_anti")
     added = stored(enriched_history(missing, dim), "recovered-history")
-    added.write.mode("append").parquet(history)
+    append_rows(added, history)
     return added
 
 

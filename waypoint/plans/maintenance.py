@@ -35,6 +35,7 @@ DIMENSION_SCHEMA = StructType(
         StructField("active_flag", BooleanType()),
     ]
 )
+DIMENSION_COMMENT = "Trucks of the fleet with their attributes as they are today"
 ACTIVE_FLAG = StructField("active_flag", BooleanType())
 DIMENSION_COLUMNS = DIMENSION_SCHEMA.fieldNames()
 
@@ -51,7 +52,7 @@ def seed(spark: SparkSession, table: str, source: DataFrame, rejects_table: str
     become the new version of `rejects_table` when given. Running it again
     inserts nothing and leaves the same rejects.
     """
-    ensure_table(spark, table, DIMENSION_SCHEMA)
+    ensure_table(spark, table, DIMENSION_SCHEMA, DIMENSION_COMMENT)
     add_column(spark, table, ACTIVE_FLAG)
     if rejects_table is not None:
         write_version(key_rejects(source, KEY), rejects_table)

@@ -33,6 +33,8 @@ LEDGER_SCHEMA = StructType(
     ]
 )
 
+LEDGER_COMMENT = "Change files applied to each target, once each, with the checksum of their text"
+
 
 class MigrationStopped(RuntimeError):
     """A run met an edited or blank change file; files before it stay applied and recorded."""
@@ -62,7 +64,7 @@ def apply_pending(
     """
     if (execute is None) != record_only:
         raise ValueError("give either execute or record_only=True")
-    ensure_table(spark, ledger_table, LEDGER_SCHEMA)
+    ensure_table(spark, ledger_table, LEDGER_SCHEMA, LEDGER_COMMENT)
     ledger = read_current(spark, ledger_table).where((F.col("bundle_target") == target) & (F.col("phase") == phase))
     targets = spark.createDataFrame([(target,)], "bundle_target string")
     decided = plan(files.where(F.col("phase") == phase), ledger, targets)

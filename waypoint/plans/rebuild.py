@@ -1,12 +1,16 @@
-"""Full refresh: rebuild Silver, the enriched history and current positions from all retained raw rows."""
+"""Rebuilds: of all derived tables from retained raw rows, also under a changed reading rule, and of the history alone."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waypoint.contract import PING_CONTRACT
+from waypoint.plans.maintenance import backfill_active_flag
+from waypoint.plans.serving import extend_history, refresh_history
+from waypoint.plans.silver import clean_pings_batch, process_new_runs, typed_bronze
 from waypoint.session import fresh_work_dir
 from waypoint.sources.tables import read_input
-from waypoint.streaming.update import Layout, read_history, rebuild
+from waypoint.streaming.update import Layout, read_history, read_silver, rebuild
 
 
 def full_refresh_rebuild(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,3 +27,25 @@ def full_refresh_rebuild(spark: SparkSession, tables: str) -> DataFrame:
         bronze_source=f"{tables.rstrip('/')}/bronze_pings.parquet",
     )
     return read_history(spark, generation)
+
+
+def adopt_renamed_latitude(spark: SparkSession, tables: str) -> DataFrame:
+    """Read `lat` where `latitude` is NULL, from now on and in a rebuild of all derived tables; returns the pings this recovers."""
+    generation, _ = rebuild(
+        spark,
+        Layout(fresh_work_dir(spark, "adopt-latitude")),
+        lambda: read_input(spark, tables, "truck_details"),
+        bronze_source=f"{tables.rstrip('/')}/bronze_pings.parquet",
+        renamed={PING_CONTRACT.latitude: "lat"},
+    )
+    keys = list(PING_CONTRACT.key)
+    known = clean_pings_batch(spark, tables).select(*keys)
+    return read_silver(spark, generation).join(known, keys, "left_anti").select(*PING_CONTRACT.typed_columns)
+
+
+def selective_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Renew only the enriched history, from Silver as it is, after the dimension was backfilled."""
+    work = fresh_work_dir(spark, "selective-refresh")
+    silver = process_new_runs(typed_bronze(spark, tables), work)
+    extend_history(silver, read_input(spark, tables, "truck_details"), f"{work}/history")
+    return refresh_history(silver, backfill_active_flag(spark, tables), f"{work}/history")

@@ -10,7 +10,7 @@ from waypoint.operators.enrich import enrich
 from waypoint.operators.latest import latest_per_key
 from waypoint.plans.silver import clean_pings_batch, silver_by_runs
 from waypoint.session import fresh_work_dir
-from waypoint.sources.tables import read_current, read_input, write_version
+from waypoint.sources.tables import append_rows, ensure_table, read_current, read_input, write_version
 
 C = PING_CONTRACT
 HISTORY_COLUMNS = [C.entity, C.latitude, C.longitude, C.event_time, C.ingested_at, C.source_file]
@@ -39,19 +39,27 @@ def refresh_view(df: DataFrame, table_path: str) -> str:
     return write_version(df, table_path)
 
 
-def extend_history(silver: DataFrame, dim: DataFrame, path: str) -> DataFrame:
-    """Append the Silver rows of runs newer than the history at `path`; returns the history.
+def extend_history(silver: DataFrame, dim: DataFrame, table: str) -> DataFrame:
+    """Append the Silver rows of runs newer than the history in `table`; returns the history.
 
     Rows already there keep the attributes they were joined with.
     """
     spark, added = silver.sparkSession, enriched_history(silver, dim)
-    spark.createDataFrame([], added.schema).coalesce(1).write.mode("ignore").parquet(path)
-    history = spark.read.schema(added.schema).parquet(path)
-    last = history.agg(F.unix_micros(F.max(C.ingested_at))).first()[0]
+    ensure_table(spark, table, added.schema)
+    last = read_current(spark, table).agg(F.unix_micros(F.max(C.ingested_at))).first()[0]
     if last is not None:
         added = added.where(F.col(C.ingested_at) > F.timestamp_micros(F.lit(last)))
-    added.write.mode("append").parquet(path)
-    return spark.read.schema(added.schema).parquet(path)
+    append_rows(added, table)
+    return read_current(spark, table)
+
+
+def refresh_history(silver: DataFrame, dim: DataFrame, table: str) -> DataFrame:
+    """Write the history anew from all of Silver with today's attributes, and switch readers once it is complete.
+
+    Only this table changes; later calls of `extend_history` go on from it.
+    """
+    write_version(enriched_history(silver, dim), table)
+    return read_current(silver.sparkSession, table)
 
 
 def silver_to_enriched_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,7 +85,7 @@ def recent_events(history: DataFrame, n: int = 50) -> DataFrame:
 
 def recent_enriched_pings(spark: SparkSession, tables: str) -> DataFrame:
     """The 50 newest enriched pings with driver, depot and region."""
-    return recent_events(silver_to_enriched_history(spark, tables), 50)
+    return recent_events(enriched_history(silver_by_runs(spark, tables), read_input(spark, tables, "truck_details")), 50)
 
 
 def unknown_trucks(clean: DataFrame, dim: DataFrame) -> DataFrame:

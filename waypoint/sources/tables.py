@@ -26,6 +26,7 @@ from pyspark.sql.types import StructField, StructType
 from waypoint.session import fresh_work_dir
 
 COMMIT_LOG = "_commits"
+COMMENT = "_comment"
 LOG_SCHEMA = "seq bigint, version string, schema_json string, committed_at timestamp, note string"
 
 
@@ -123,10 +124,25 @@ def has_table(spark: SparkSession, table_path: str) -> bool:
     return current(spark, table_path) is not None
 
 
-def ensure_table(spark: SparkSession, table_path: str, schema: StructType) -> bool:
-    """Create an empty table with `schema` unless one exists. Returns True if it was created."""
+def describe(spark: SparkSession, table_path: str, comment: str) -> None:
+    """Store what a table is for, beside its data, unless it has a comment."""
+    spark.createDataFrame([(comment,)], "comment string").coalesce(1).write.mode("ignore").parquet(f"{table_path.rstrip('/')}/{COMMENT}")
+
+
+def comment_of(spark: SparkSession, table_path: str) -> str | None:
+    """The stored comment of a table, or None."""
+    try:
+        return spark.read.schema("comment string").parquet(f"{table_path.rstrip('/')}/{COMMENT}").first()["comment"]
+    except AnalysisException:
+        return None
+
+
+def ensure_table(spark: SparkSession, table_path: str, schema: StructType, comment: str | None = None) -> bool:
+    """Create an empty table with `schema` and a comment unless one exists. Returns True if it was created."""
     if has_table(spark, table_path):
         return False
+    if comment:
+        describe(spark, table_path, comment)
     write_version(spark.createDataFrame([], schema), table_path)
     return True
 

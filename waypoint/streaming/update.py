@@ -5,6 +5,7 @@ Folder layout under one storage root:
     bronze/data/batch-*/      raw rows, one folder per ingestion micro-batch
     bronze/_schema/           stored Bronze columns (only grows)
     bronze/_checkpoint/       which landed files were ingested
+    _about/<table>/           what each table is for
     derived/_commits          which generation of derived layers is current
     derived/<generation>/     silver/, history/, positions/, one checkpoint per stream, and
                               gold_truck_current/, the current-positions view, one version per refresh
@@ -44,7 +45,7 @@ from waypoint.operators.enrich import enrich
 from waypoint.operators.latest import latest_per_key
 from waypoint.plans.serving import LATEST_ORDER, enriched_history
 from waypoint.plans.silver import clean
-from waypoint.sources.tables import commit, current, current_note, new_version_id, read_current, stored, version_path, write_version
+from waypoint.sources.tables import commit, current, current_note, describe, new_version_id, read_current, stored, version_path, write_version
 from waypoint.streaming import layers
 from waypoint.streaming.runner import RunReport, run_available
 
@@ -79,11 +80,20 @@ class Layout:
     def bronze_checkpoint(self) -> str:
         return f"{self.root}/bronze/_checkpoint"
 
+    def about(self, table: str) -> str:
+        return f"{self.root}/_about/{table}"
+
     @property
     def derived(self) -> str:
         return f"{self.root}/derived"
 
 
+TABLE_COMMENTS = {
+    "bronze_pings": "Raw pings as they landed: text fields, rescued content, run and file of each line",
+    "silver_pings": "Clean pings: typed, valid, one row per truck, time and place",
+    "gold_pings_enriched": "Every clean ping with its truck's attributes when it was processed",
+    "gold_truck_current": "Latest position of every truck with its attributes today",
+}
 DERIVED_LAYERS = ("silver", "history", "positions")
 
 
@@ -290,6 +300,8 @@ def update(
     delay given once holds for later updates and rebuilds.
     """
     run_at = run_at or dt.datetime.now(dt.timezone.utc)
+    for table, comment in TABLE_COMMENTS.items():
+        describe(spark, layout.about(table), comment)
     report = UpdateReport()
     ingest = layers.bronze_writer(spark, landing, layout.schema_store, layout.bronze_data, run_at, landing_glob)
     report.streams["bronze"] = run_available(ingest, layout.bronze_checkpoint, "bronze")
@@ -425,32 +437,37 @@ def read_view(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_current(spark, current_generation(spark, layout).view).orderBy(C.entity)
 
 
-def register_views(spark: SparkSession, layout: Layout) -> list[str]:
-    """Register the current version of every layer as a temporary view for SQL access.
+def read_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """The current version of every table by name; one with nothing committed yet is left out.
 
-    Views: `bronze_pings` (with the stored columns), `silver_pings`,
-    `gold_pings_enriched` and `gold_truck_current`; a layer with nothing
-    committed yet is left out. Returns the registered names. Views resolve
-    the version current now; register again after an update to see it.
+    Names: `bronze_pings` (with the stored columns), `silver_pings`,
+    `gold_pings_enriched` and `gold_truck_current`.
     """
     from waypoint.plans.ingestion import read_bronze
     from waypoint.sources import schema_store
 
-    registered = []
+    found = {}
     columns = schema_store.stored_names(spark, layout.schema_store)
     if columns:
         base = list(C.source_fields)
-        read_bronze(spark, layout.bronze_data, base + sorted(set(columns) - set(base))).createOrReplaceTempView("bronze_pings")
-        registered.append("bronze_pings")
+        found["bronze_pings"] = read_bronze(spark, layout.bronze_data, base + sorted(set(columns) - set(base)))
     generation = current_generation(spark, layout)
-    read_silver(spark, generation).createOrReplaceTempView("silver_pings")
-    registered.append("silver_pings")
+    found["silver_pings"] = read_silver(spark, generation)
     try:
-        read_history(spark, generation).createOrReplaceTempView("gold_pings_enriched")
-        registered.append("gold_pings_enriched")
+        found["gold_pings_enriched"] = read_history(spark, generation)
     except AnalysisException:
         pass
     if current(spark, generation.view) is not None:
-        read_current(spark, generation.view).createOrReplaceTempView("gold_truck_current")
-        registered.append("gold_truck_current")
-    return registered
+        found["gold_truck_current"] = read_current(spark, generation.view)
+    return found
+
+
+def register_views(spark: SparkSession, layout: Layout) -> list[str]:
+    """Register the tables as temporary views for SQL access; returns their names.
+
+    Views resolve the version current now; register again after an update to see it.
+    """
+    tables = read_tables(spark, layout)
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return list(tables)
