@@ -75,3 +75,12 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     docs = spark.createDataFrame([(i, t, "clash", 1) for t, ids in groups.items() for i in ids], SCHEMA)
     kept = sorted((r["text"], r["doc_id"]) for r in simhash.one_of_each(docs).collect())
     assert kept == [("a b c d", 4), ("e f g h", None), ("i j k l", 9), ("m n o p", 6), ("q r s t", 4)]
+
+
+def test_rows_without_an_id_link_the_others(spark, monkeypatch):
+    """A chain of fingerprints two bits apart, of which every other row has no id."""
+    values = [0b1, 0b111, 0b11111, 0b1111111, 1 << 40 | 1 << 50 | 1 << 60 | 1 << 20]
+    monkeypatch.setattr(simhash, "fingerprint", lambda text: simhash.F.col(text).cast("long"))
+    docs = spark.createDataFrame([(i if i % 2 else None, str(v)) for i, v in enumerate(values)], "doc_id long, text string")
+    rows = simhash.near_duplicates(docs).collect()
+    assert {r["bits"]: r["component_id"] for r in rows} == dict(zip(values, [1, 1, 1, 1, None]))

@@ -23,3 +23,13 @@ def test_ids_and_round_trip(spark):
         text = texts[r["doc_id"]] or ""
         assert r["ids"] == library.encode_ordinary(text) and bytes(r["back"]) == text.encode()
     assert docs.limit(0).select(tokenizer.encode("text")).count() == 0
+
+
+def test_a_worker_forgets_long_units(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_LETTERS", 5000)
+    encoder = bpe.TextEncoder(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)))
+    # Two spaces in a row make a whole text one unit.
+    texts = [f"{n}  " + "word " * 600 for n in range(9)]
+    ids = [encoder.encode(bpe.pa.array([t])).to_pylist()[0] for t in texts]
+    assert sum(map(len, encoder.unit)) < 10_000
+    assert ids == bpe.TextEncoder(encoder.replay.ranks).encode(bpe.pa.array(texts)).to_pylist()

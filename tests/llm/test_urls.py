@@ -43,3 +43,10 @@ def test_site_rules(spark):
         assert [r["host"], r["path"], r["rule"]] == want
         assert r["verdict"] == (verdict or ("block" if r["glob"] else "allow"))
     assert next(r for r in rows if r["page_id"] == len(urls) - 1)["verdict"] == "block"
+
+
+def test_a_long_address_is_judged_like_a_short_one():
+    automaton = url_globs.GlobAutomaton([f"**{n}.exe" for n in range(30)] + ["**/end", "a**"])
+    ends = [b"7.exe", b"/end", b"", b"12.exe", b"/x"]
+    for body in (b"b", b"b/" * 1500, b"b" * 300_000):
+        assert automaton.first([body + end for end in ends]).tolist() == [7, 30, -1, 2, -1]

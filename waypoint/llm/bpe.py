@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# A Python worker forgets what it has encoded before a new block once it holds more than this.
+# A Python worker forgets what it has encoded before a new block once it holds more units or more letters than this.
 CACHED_UNITS = 600_000
+CACHED_LETTERS = 32_000_000
 # Texts are encoded in blocks of about so many bytes.
 BLOCK_BYTES = 16_000_000
 # A space before white space or the end of the text, as the split pattern sees it.
@@ -153,6 +154,7 @@ class TextEncoder:
         # Units by the text after their space. One without a space has a space put before it, which no other has.
         self.unit: dict[str, int] = defaultdict(itertools.count().__next__)
         self.piece: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.letters = 0
         self.unit_ids = self.piece_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -163,7 +165,7 @@ class TextEncoder:
         return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
-        if len(self.unit) > CACHED_UNITS:
+        if len(self.unit) > CACHED_UNITS or self.letters > CACHED_LETTERS:
             self._forget()
         known = len(self.unit)
         numbers, bounds = self._units(texts)
@@ -188,6 +190,7 @@ class TextEncoder:
 
     def _learn(self, units: list[str]) -> None:
         """Splits new units into pieces and joins the ids of these."""
+        self.letters += sum(map(len, units))
         # Where a space before another character begins each unit, all can be split as one text.
         alone = np.fromiter((not u or u[0].isspace() for u in units), bool, len(units))
         in_row = [units[n] for n in np.flatnonzero(~alone).tolist()]

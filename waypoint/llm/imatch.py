@@ -64,13 +64,13 @@ def lexicon(docs: DataFrame, band: Band = Band(), text: str = "text") -> DataFra
 def fingerprints(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """id, fingerprint (256 hex digits) of every (id, text).
 
-    The lexicon is broadcast (see `Band` for its bound); a text's slots are
-    combined in the task that reads it, so only fingerprints are shuffled.
+    The lexicon is a stored table, which Spark broadcasts if it is small enough
+    in bytes; a text's slots are then combined in the task that reads it.
     """
     slots = [c for c in terms.columns if c != "term"]
     rows = texts.select("id", F.explode_outer(F.array_distinct(words(F.lower("text")))).alias("term"))
     combined = (
-        rows.join(F.broadcast(terms), "term", "left")
+        rows.join(terms, "term", "left")
         .groupBy("id")
         .agg(*(F.bit_xor(s).alias(s) for s in slots), F.bit_xor(F.when(F.col("term").isNotNull(), F.xxhash64("term"))).alias("all_terms"))
     )

@@ -35,7 +35,7 @@ def training_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which crawled pages the site rules and blocked addresses let through."""
-    return url_globs.judge_urls(read_input(spark, folder, "pages"))
+    return url_globs.judge_urls(read_input(spark, folder, "pages")).select("page_id", "host", "path", "rule", "verdict", "glob")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules, and which documents they keep."""
-    return divergence.judge(read_input(spark, folder, "documents")).select("doc.doc_id", "judged.*")
+    judged = divergence.judge(read_input(spark, folder, "documents")).select("doc.doc_id", "judged.*")
+    distances = ["character_distance", "word_distance"]
+    return judged.select(*[c for c in judged.columns if c not in distances], *distances)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +116,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    return mixing.mix_sizes(read_input(spark, folder, "documents"))
+    return mixing.mix_sizes(read_input(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +124,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_input(spark, folder, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     code = language_id.fit(docs.filter(~held_out))
-    return language_id.predict(docs, code).withColumn("held_out", held_out)
+    return language_id.predict(docs, code).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:

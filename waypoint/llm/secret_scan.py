@@ -21,11 +21,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypoint.llm.text import let, whole
+from waypoint.llm.text import let, running, whole
 from waypoint.sources.tables import stored
 
 # More alternatives than this say little; the rule then scans every document.
 MAX_ALTERNATIVES = 64
+# Texts are cut into blocks of so many characters to find positions in them.
+CUT_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -140,18 +142,12 @@ def _spans_of(text: Column, rule: SecretRule, order: int) -> Column:
 
     def located(matches: Column) -> Column:
         between = F.split(text, rule.pattern, -1)
-        steps = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(matches, F.length).alias("long"))
-        start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-        def step(so_far: Column, s: Column) -> Column:
-            begin = so_far["end"] + s["gap"]
-            end = begin + F.coalesce(s["long"], F.lit(0))
-            return F.struct(end.alias("end"), F.concat(so_far["spans"], F.array(F.struct(begin.alias("start"), end.alias("end")))).alias("spans"))
-
-        spans = F.aggregate(steps, start, step, lambda done: done["spans"])
+        # From the end of one match to the end of the next.
+        steps = F.zip_with(F.slice(between, F.lit(1), F.size(matches)), matches, lambda gap, m: F.length(gap) + F.length(m))
+        ends = running(steps, lambda so_far, step: so_far + step)
         return F.filter(
-            F.zip_with(matches, F.slice(spans, F.lit(1), F.size(matches)), lambda m, s: F.struct(
-                s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(rule.kind).alias("kind"),
+            F.zip_with(matches, ends, lambda m, end: F.struct(
+                (end - F.length(m)).alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"),
                 F.length(F.regexp_extract(m, rule.pattern, rule.value_group)).alias("value_length"),
             )),
             lambda s: s["value_length"] >= rule.least,
@@ -189,16 +185,22 @@ def redact(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + MORE_RULE
     """The documents with every secret replaced by `mark`; all other columns and texts stay as they are."""
     text = F.col("doc.text")
 
-    def step(so_far: Column, s: Column) -> Column:
-        gap = F.substring(text, so_far["end"] + 1, s["start"] - so_far["end"])
-        return (
-            F.when(s["start"] >= so_far["end"], F.struct(s["end"].alias("end"), F.concat(so_far["out"], gap, F.lit(mark)).alias("out")))
-            .otherwise(F.struct(F.greatest(s["end"], so_far["end"]).alias("end"), so_far["out"].alias("out")))
-        )
-
-    clean = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("end"), F.lit("").alias("out")), step,
-        lambda done: F.concat(done["out"], F.substring(text, done["end"] + 1, F.length(text))),
-    )
+    def between(blocks: Column, begin: Column, end: Column) -> Column:
+        """The text between two positions, from the blocks that hold them alone."""
+        first = F.floor(begin / CUT_BLOCK).cast("int")
+        part = F.array_join(F.slice(blocks, first + 1, F.floor(end / CUT_BLOCK).cast("int") - first + 1), "")
+        return F.substring(part, begin - first * CUT_BLOCK + 1, end - begin)
+
+    def replaced(blocks: Column) -> Column:
+        covered = running(F.transform("spans", lambda s: s["end"]), F.greatest)  # where the spans so far end
+        pieces = lambda covered: F.transform("spans", lambda s, n: F.when(
+            s["start"] >= F.coalesce(F.get(covered, n - 1), F.lit(0)),
+            F.concat(between(blocks, F.coalesce(F.get(covered, n - 1), F.lit(0)), s["start"]), F.lit(mark)),
+        ).otherwise(""))
+        return let(covered, lambda covered: F.concat(
+            F.array_join(pieces(covered), ""), between(blocks, F.get(covered, F.size(covered) - 1), F.length(text))
+        ))
+
+    clean = let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CUT_BLOCK}}}"), F.lit(0)), replaced)
     text_now = F.when(F.size("spans") > 0, clean).otherwise(text)
     return with_spans(docs, rules).select(F.col("doc").withField("text", text_now).alias("doc")).select("doc.*")

@@ -91,9 +91,12 @@ def near_links(nodes: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, bits, component_id (smallest id reachable over links, itself included) of every document."""
     prints = stored(docs.select("doc_id", fingerprint("text").alias("bits")), "simhash-fingerprints")
-    nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "simhash-nodes")
-    component = connected_components(near_links(nodes.filter("node is not null")))
-    groups = nodes.join(component, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    # Fingerprints are linked by their own value, so that those of rows without an id link others too.
+    nodes = stored(prints.groupBy(F.col("bits").alias("node")).agg(F.min("doc_id").alias("first_id")), "simhash-nodes")
+    component = connected_components(near_links(nodes.select("node", F.col("node").alias("bits"))))
+    grouped = nodes.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ids = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = grouped.join(ids, "component").select(F.col("node").alias("bits"), "component_id")
     return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 

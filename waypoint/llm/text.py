@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from waypoint.sources.tables import stored
 
+# Elements that `running` combines at a time.
+RUNNING_BLOCK = 256
 # Words are runs of characters other than the space and U+0009 to U+000D.
 SPACE = r"[\x20\x09-\x0D]"
 
@@ -25,6 +27,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(values: Column, add: Callable[[Column, Column], Column], kind: str = "int") -> Column:
+    """For each element of an array, all elements up to it combined by `add`.
+
+    Blocks of elements are combined first, so that no step copies all results so far.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    def within(block: Column) -> Column:
+        return F.aggregate(block, none, lambda done, v: F.concat(done, F.array(F.coalesce(add(F.get(done, F.size(done) - 1), v), v))))
+
+    def in_blocks(values: Column) -> Column:
+        begins = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(RUNNING_BLOCK))).otherwise(F.array().cast("array<int>"))
+        return F.transform(begins, lambda i: within(F.slice(values, i, F.lit(RUNNING_BLOCK))))
+
+    def joined(blocks: Column) -> Column:
+        ends = within(F.transform(blocks, lambda b: F.get(b, F.size(b) - 1)))
+        return let(ends, lambda ends: F.flatten(F.transform(
+            blocks, lambda b, n: F.when(n == 0, b).otherwise(F.transform(b, lambda v: add(F.get(ends, n - 1), v)))
+        )))
+
+    return let(let(values, in_blocks), joined)
+
+
 def whole(text: Column) -> Column:
     """The text, or the empty text for null."""
     return F.coalesce(text, F.lit(""))

@@ -56,6 +56,9 @@ BLOCKED_GLOBS = (
     "**.exe", "**.zip", "**.jpg", "**.png", "**.mp4",
 )
 
+# When so few addresses are left after so many characters, each is finished alone, which then takes less time.
+LONG_ADDRESS, FEW_ADDRESSES = 1000, 20
+
 
 class GlobAutomaton:
     """All globs as bits of one state vector; `first` gives the first glob that fits each address."""
@@ -93,6 +96,14 @@ class GlobAutomaton:
             self.start[state // 64] |= np.uint64(1 << state % 64)
         self.ends = ends
 
+    def _finish(self, state: np.ndarray, rest: bytes) -> np.ndarray:
+        """The state after the rest of one address: the same steps on a single large integer."""
+        whole = lambda words: int.from_bytes(words.astype("<u8").tobytes(), "little")
+        enter, stay, now = [whole(w) for w in self.enter], [whole(w) for w in self.stay], whole(state)
+        for byte in rest:
+            now = (now << 1) & enter[byte] | now & stay[byte]
+        return np.frombuffer(now.to_bytes(8 * len(state), "little"), "<u8")
+
     def first(self, addresses: Sequence[bytes]) -> np.ndarray:
         """Index of the first glob that fits each address, -1 for none."""
         lengths = np.fromiter((len(a) for a in addresses), np.int64, len(addresses))
@@ -102,6 +113,10 @@ class GlobAutomaton:
         unfinished = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
         state = np.tile(self.start, (len(addresses), 1))
         for at, n in enumerate(unfinished):
+            if at >= LONG_ADDRESS and n <= FEW_ADDRESSES:
+                for i in range(n):
+                    state[i] = self._finish(state[i], addresses[order[i]][at:])
+                break
             byte, now = text[begins[:n] + at], state[:n]
             moved = now << np.uint64(1)
             moved[:, 1:] |= now[:, :-1] >> np.uint64(63)
