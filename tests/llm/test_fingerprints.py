@@ -60,3 +60,12 @@ def test_every_row_has_one_result_whatever_its_id(spark, tmp_path):
     got = queries.document_fingerprints(spark, str(tmp_path)).select("doc_id", "n_chars").collect()
     key = lambda r: (r[0] or 0, r[1])
     assert sorted(map(tuple, got), key=key) == sorted(((r[0], len(r[1])) for r in rows), key=key)
+
+
+def test_a_large_lexicon_gives_the_same_fingerprints(spark, monkeypatch):
+    texts = [f"w{n} w{n + 1} w{n % 7} common" for n in range(60)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    lexicon = imatch.lexicon(docs)
+    broadcast = sorted(imatch.fingerprints(docs, lexicon).collect())
+    monkeypatch.setattr(imatch, "BROADCAST_TERMS", 0)
+    assert sorted(imatch.fingerprints(docs, lexicon).collect()) == broadcast

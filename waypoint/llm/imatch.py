@@ -28,6 +28,9 @@ from waypoint.sources.tables import stored
 # One in so many lexicon terms belongs to the slot.
 SLOT_RATES = (1, *[4] * 7, *[16] * 16, *[64] * 20, *[256] * 20)
 
+# A term and its slots take some 250 bytes of memory, so this many take 50 MB.
+BROADCAST_TERMS = 200_000
+
 
 @dataclass(frozen=True)
 class Band:
@@ -64,10 +67,12 @@ def lexicon(docs: DataFrame, band: Band = Band(), text: str = "text") -> DataFra
 def fingerprints(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """id, fingerprint (256 hex digits) of every (id, text).
 
-    The lexicon is a stored table, which Spark broadcasts if it is small enough
-    in bytes; a text's slots are then combined in the task that reads it.
+    A lexicon of up to `BROADCAST_TERMS` is broadcast, and a text's slots are
+    combined in the task that reads it; a larger one is joined by Spark's own choice.
     """
     slots = [c for c in terms.columns if c != "term"]
+    if terms.count() <= BROADCAST_TERMS:
+        terms = F.broadcast(terms)
     rows = texts.select("id", F.explode_outer(F.array_distinct(words(F.lower("text")))).alias("term"))
     combined = (
         rows.join(terms, "term", "left")

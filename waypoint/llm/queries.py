@@ -51,12 +51,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     order = neighbours.next_ids(docs)
     edited = neighbours.edited_texts(docs, order)
     own = stored(imatch.fingerprints(docs.select(F.col("doc_id").alias("id"), "text"), lexicon), "fingerprints")
-    hashes = edited.select("doc_id", F.sha2("text", 256).alias("edited_sha256"))
-    of_edited = imatch.fingerprints(edited.select(F.col("doc_id").alias("id"), "text"), lexicon)
+    # The hash travels with the id, so that each edited text is made once.
+    hashed = F.struct("doc_id", F.sha2("text", 256).alias("edited_sha256")).alias("id")
+    of_edited = imatch.fingerprints(edited.select(hashed, "text"), lexicon)
     return (
-        order.join(hashes, "doc_id")
-        .join(own.withColumnRenamed("id", "doc_id"), "doc_id")
-        .join(of_edited.select(F.col("id").alias("doc_id"), F.col("fingerprint").alias("edited_fingerprint")), "doc_id")
+        order.join(own.withColumnRenamed("id", "doc_id"), "doc_id")
+        .join(of_edited.select("id.*", F.col("fingerprint").alias("edited_fingerprint")), "doc_id")
         .join(own.select(F.col("id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint")), "next_id")
         .select(
             "doc_id.doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
