@@ -33,7 +33,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHED_UNITS = 600_000
 CACHED_LETTERS = 32_000_000
 # Texts are encoded in blocks of about so many bytes.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 # A space before white space or the end of the text, as the split pattern sees it.
 SPACE_BEFORE_SPACE = r" ([\t-\r\x{85}\p{Z}]|$)"
 # Pieces of more bytes are encoded one by one.
@@ -162,6 +162,8 @@ class TextEncoder:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
         begins = [*np.unique(sizes, return_index=True)[1].tolist(), len(texts)]
         blocks = [self._encode_block(pc.fill_null(texts[i:j], "")) for i, j in zip(begins, begins[1:])]
+        # A worker that waits for its next task holds no memory but what it has encoded.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
