@@ -13,6 +13,7 @@ from waypoint.operators.conform import conform
 from waypoint.operators.runs import replay_silver
 from waypoint.plans.ingestion import read_bronze
 from waypoint.sources import schema_store
+from waypoint.streaming import layers
 from waypoint.streaming.layers import bronze_writer
 from waypoint.streaming.runner import run_available
 from waypoint.streaming.update import (
@@ -353,3 +354,18 @@ def test_later_updates_follow_an_adopted_field_name_and_delay(spark, layout):
     generation, _ = rebuild(spark, lay, dim_of(spark, DIM_V1), chosen=["history"])
     assert generation == current_generation(spark, lay)
     assert (generation.delay_seconds, generation.renamed) == (3600, (("latitude", "lat"),))
+
+
+def test_copies_of_a_resent_ping_meet_in_many_tasks(spark, layout):
+    """A third of all rows are copies of two pings: in the first step no part holds more than a few."""
+    lay, landing = layout
+    hot = [ping("HOT", f"2026-03-01T10:00:0{n % 2}Z") for n in range(4000)]
+    land(landing / "run1", "a.json", hot + [ping(f"T{n}", "2026-03-01T10:00:00Z") for n in range(8000)])
+    sizes = []
+    first_step = lambda batch, _: sizes.extend(r["n"] for r in batch.groupBy("truck_id", "event_ts", layers.PART).agg(F.count("*").alias("n")).collect())
+    raw = spark.readStream.schema("truck_id string, event_ts string").json(f"{landing}/run1")
+    run_available(layers.in_parts(raw).writeStream.foreachBatch(first_step), f"{lay.root}/parted", "parted")
+    assert sum(sizes) == 12000 and max(sizes) < 100
+    report = update(spark, lay, str(landing), dim_of(spark, DIM_V1))
+    assert read_silver(spark, current_generation(spark, lay)).count() == 8002
+    assert report.streams["silver"].state_rows == 8002

@@ -32,6 +32,9 @@ BRONZE_SOURCE_SCHEMA = (
 )
 
 
+# Parts in which copies of a ping are removed before they meet.
+SPREAD = 64
+
 # A backlog of landed files is ingested in micro-batches of about this size.
 LANDING_BATCH_BYTES = 64 << 30
 
@@ -110,9 +113,26 @@ def clean_stream(bronze: DataFrame, contract: PingContract = PING_CONTRACT, vali
         *[F.count_if(r.fails).alias(f"{r.name}_failed") for r in rules],
     )
     if validate_first:
-        return apply_rules(observed, rules).withWatermark(contract.event_time, contract.delay).dropDuplicates(list(contract.key))
-    deduplicated = observed.withWatermark(contract.event_time, contract.delay).dropDuplicates(list(contract.key))
-    return apply_rules(deduplicated, rules)
+        return deduplicate(apply_rules(observed, rules), contract)
+    return apply_rules(deduplicate(observed, contract), rules)
+
+
+PART = "__part"
+
+
+def in_parts(pings: DataFrame) -> DataFrame:
+    """The rows dealt out at random to `SPREAD` parts."""
+    return pings.withColumn(PART, F.floor(F.rand(seed=1) * SPREAD))
+
+
+def deduplicate(pings: DataFrame, contract: PingContract = PING_CONTRACT) -> DataFrame:
+    """One row per ping key of a stream under the contract's watermark.
+
+    Copies of a key are first removed within `SPREAD` random parts, so that those
+    of a ping sent over and over meet in many tasks; the few left then meet in one.
+    """
+    key, parted = list(contract.key), in_parts(pings).withWatermark(contract.event_time, contract.delay)
+    return parted.dropDuplicates([*key, PART]).drop(PART).dropDuplicates(key)
 
 
 def silver_writer(bronze: DataFrame, silver_data: str, contract: PingContract = PING_CONTRACT, validate_first: bool = True) -> DataStreamWriter:

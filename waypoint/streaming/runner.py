@@ -49,7 +49,8 @@ class RunReport:
             batch_id=progress["batchId"],
             input_rows=rows,
             dropped_by_watermark=sum(op.get("numRowsDroppedByWatermark") or 0 for op in operators),
-            state_rows=sum(op.get("numRowsTotal") or 0 for op in operators) if operators else None,
+            # Of deduplication in two steps, the second holds each key once.
+            state_rows=min((op.get("numRowsTotal") or 0 for op in operators), default=None),
             watermark=(progress.get("eventTime") or {}).get("watermark"),
             duration_ms=(progress.get("durationMs") or {}).get("triggerExecution"),
             observed=progress.get("observedMetrics") or {},
