@@ -9,6 +9,10 @@
 Stages take (spark, docs, folder) and return a DataFrame; `run` writes each
 result as Parquet to the shared checkpoint folder and reads it back, so a lost
 executor costs at most the stage at work.
+
+Documents without words go in the first stage, null texts included. Of repeated
+rows one stays, whatever their ids; rows without an id or source are kept like
+any others. An empty table gives an empty result.
 """
 
 from __future__ import annotations
