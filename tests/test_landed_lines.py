@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+
+from waypoint.plans import ingestion
 from waypoint.plans.audit import rescued_field_inventory
 from waypoint.plans.ingestion import ingest_lines, read_bronze
 from waypoint.sources.landing import rejects
@@ -41,3 +44,34 @@ def test_rescued_fields_count_rows_of_whole_objects(spark, tmp_path):
     payloads = spark.createDataFrame(rows, "_rescued_data string").selectExpr("*", "timestamp'2026-03-01' _ingested_at")
     payloads.write.parquet(f"{tmp_path}/bronze_pings.parquet")
     assert [(r["field_name"], r["rows"]) for r in rescued_field_inventory(spark, str(tmp_path)).collect()] == [("t", 1)]
+
+
+def test_numbers_keep_their_digits(spark, tmp_path):
+    long, nested = "1" * 42 + "7", '{"x":{"latitude":5e0},"latitude":1.25E+1}'
+    bodies = [f'{{"latitude":{long},"longitude" : 1e999,"Latitude":-4.10e-400}}', nested, '{"latitude":"2e5","longitude":-0.50}']
+    columns = ingest_lines(spark, lines_of(spark, *bodies), f"{tmp_path}/_schema", f"{tmp_path}/bronze", RUN)
+    rows = read_bronze(spark, f"{tmp_path}/bronze", columns).select("latitude", "longitude", "_rescued_data").collect()
+    expected = [(long, "1e999", '{"Latitude":"-4.10e-400"}'), ("1.25E+1", None, None)]
+    assert {tuple(r) for r in rows} >= set(expected) and ("2e5", -0.5) in {(r[0], float(r[1] or 0)) for r in rows}
+
+
+def test_a_run_stopped_before_recording_its_files_repeats_nothing(spark, tmp_path, monkeypatch):
+    store, bronze = f"{tmp_path}/_schema", f"{tmp_path}/bronze"
+    record, calls = ingestion._record_files, []
+
+    def stops_after_the_write(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return record(*args)
+
+    monkeypatch.setattr(ingestion, "_record_files", stops_after_the_write)
+    first = lines_of(spark, '{"truck_id":"x"}', "  ")
+    with pytest.raises(RuntimeError):
+        ingest_lines(spark, first, store, bronze, RUN)
+    both = first.union(lines_of(spark, '{"truck_id":"y"}', file="f2"))
+    for _ in range(2):
+        columns = ingest_lines(spark, both, store, bronze, RUN)
+    assert sorted(r["truck_id"] for r in read_bronze(spark, bronze, columns).collect()) == ["x", "y"]
+    listed = spark.read.parquet(f"{bronze}/{ingestion.INGESTED_FILES}").collect()
+    assert sorted(map(tuple, listed)) == [("f1", 0), ("f2", 1)]

@@ -87,11 +87,16 @@ def quality_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Every problem raw row, each copy listed, against Silver: how many Silver rows hold it and why."""
     rules = ping_rules(C)
     typed = typed_bronze(spark, tables)
-    counted = with_key_count(typed.select(*ROW_COLUMNS), KEY, "bronze_key_count")
-    problems = problem_rows(counted, rules, "bronze_key_count")
-    silver_counts = silver_key_counts(flag_late(typed, rules, C))
-    matched = match_counts(problems, silver_counts, KEY, "silver_key_count")
-    labelled = with_disposition(matched.withColumn("in_silver", F.col("silver_key_count") > 0), rules, "bronze_key_count")
+    # Silver holds a key once if any valid copy of it came in time, so one aggregate serves both counts.
+    marked = typed.join(run_watermarks(typed, rules, C), C.ingested_at, "left")
+    in_time = all_pass(rules) & ~F.coalesce(F.col(C.event_time) <= F.col("watermark"), F.lit(False))
+    counts = F.struct(F.count("*").alias("bronze"), F.max(in_time.cast("long")).alias("silver")).alias("counts")
+    matched = match_counts(typed.select(*ROW_COLUMNS), marked.groupBy(*KEY).agg(counts), KEY, "counts", default=None)
+    counted = matched.select(
+        *ROW_COLUMNS, F.col("counts.bronze").alias("bronze_key_count"),
+        F.col("counts.silver").alias("silver_key_count"), (F.col("counts.silver") > 0).alias("in_silver"),
+    )
+    labelled = with_disposition(problem_rows(counted, rules, "bronze_key_count"), rules, "bronze_key_count")
     return labelled.select(
         C.entity,
         C.event_time,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
@@ -26,16 +27,31 @@ def bronze_schema(columns: list[str]) -> StructType:
     return schema.add(INGESTED_AT, TimestampType()).add(SOURCE_FILE, StringType())
 
 
-def not_yet_ingested(lines: DataFrame, bronze: str, path: str = "file_path") -> DataFrame:
-    """Lines of files that Bronze holds no row of.
+INGESTED_FILES = "_ingested_files"
 
-    Bronze itself remembers its files, so a run that failed before its rows
-    were committed is simply done again.
+
+def _record_files(spark: SparkSession, bronze: str) -> tuple[DataFrame, int]:
+    """The table of ingested files (file, batch) and the number of the next batch.
+
+    Each run writes a batch folder of its own and then records the files in
+    it. A run that stopped in between has left the next batch's folder
+    behind, whose files are recorded here before anything else is read.
     """
-    spark = lines.sparkSession
-    spark.createDataFrame([], bronze_schema([])).coalesce(1).write.mode("ignore").parquet(bronze)
-    known = read_bronze(spark, bronze, []).select(F.col(SOURCE_FILE).alias("__known")).distinct()
-    return lines.join(known, F.col(path).eqNullSafe(F.col("__known")), "left_anti")
+    path, schema = f"{bronze}/{INGESTED_FILES}", "file string, batch long"
+    spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(path)
+    following = lambda: spark.read.schema(schema).parquet(path).agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+    batch = following()
+    try:
+        written = spark.read.schema(bronze_schema([])).parquet(_batch_folder(bronze, batch))
+    except AnalysisException:
+        return spark.read.schema(schema).parquet(path), batch
+    files = written.select(F.col(SOURCE_FILE).alias("file"), F.lit(batch).cast("long").alias("batch")).distinct()
+    files.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path), following()
+
+
+def _batch_folder(bronze: str, batch: int) -> str:
+    return f"{bronze}/batch-{batch:08d}"
 
 
 def ingest_lines(
@@ -50,15 +66,18 @@ def ingest_lines(
 ) -> list[str]:
     """One ingestion run over a DataFrame of landed lines.
 
-    Leaves out files ingested by earlier runs, extends the stored columns with
+    Leaves out files that the table of ingested files lists, so no run reads
+    old Bronze rows to find new files; extends the stored columns with
     newly seen fields, parses the lines with rescue, stamps them with the run
     time and file, and appends them to the Bronze folder. Returns the Bronze
     source columns after the run.
     """
-    lines = not_yet_ingested(lines, bronze, path)
+    known, batch = _record_files(spark, bronze)
+    lines = lines.join(known, F.col(path).eqNullSafe(F.col("file")), "left_anti")
     columns = schema_store.evolve(spark, store, discover_fields(lines, body, arrived_at, path))
     rows = parse_lines(lines, columns, body, path, F.lit(ingested_at).cast("timestamp"))
-    rows.write.mode("append").parquet(bronze)
+    rows.write.mode("append").parquet(_batch_folder(bronze, batch))
+    _record_files(spark, bronze)
     return columns
 
 

@@ -144,15 +144,26 @@ def bronze_columns(promoted_names: list[str], base: tuple[str, ...] = PING_CONTR
     return [*base, *extra]
 
 
-def _as_text(v: Column) -> Column:
-    return v.cast("string")
+def _as_text(v: Column, body: Column, name: Column) -> Column:
+    """A field's value as text.
+
+    Numbers with an exponent or over 38 digits are parsed to a DOUBLE, which
+    rounds them, so their digits come from the line: the first number written
+    after the field's name that has the same rounded value.
+    """
+    text = v.cast("string")
+    after_name = F.concat(F.lit(r'"\Q'), name, F.lit(r'\E"\s*:\s*(-?[0-9][0-9.]*(?:[eE][+-]?[0-9]+)?)'))
+    same = F.filter(F.regexp_extract_all(body, after_name, F.lit(1)), lambda x: x.try_cast("double") == v.cast("double"))
+    # A backslash in a name is spelled otherwise in the line, and would end the quoting.
+    rounded = (F.schema_of_variant(v) == "DOUBLE") & ~name.contains("\\")
+    return F.when(rounded, F.coalesce(F.get(same, F.lit(0)), text)).otherwise(text)
 
 
-def _rescue_value(v: Column) -> Column:
+def _rescue_value(v: Column, text: Column) -> Column:
     # Nested values stay JSON; scalars are kept as JSON strings, as Bronze holds text.
     kind = F.schema_of_variant(v)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    as_string = F.variant_get(F.parse_json(F.to_json(F.struct(v.cast("string").alias("v")))), "$.v", "variant")
+    as_string = F.variant_get(F.parse_json(F.to_json(F.struct(text.alias("v")))), "$.v", "variant")
     return F.when(nested, v).otherwise(as_string)
 
 
@@ -180,11 +191,12 @@ def parse_lines(
     )
     known = F.array(*[F.lit(c) for c in columns])
     extra = F.map_filter("__m", lambda k, v: ~F.array_contains(known, k))
-    rescued_object = F.when(F.size(extra) > 0, F.to_json(F.transform_values(extra, lambda k, v: _rescue_value(v))))
+    rescue = lambda k, v: _rescue_value(v, _as_text(v, F.col("__body"), k))
+    rescued_object = F.when(F.size(extra) > 0, F.to_json(F.transform_values(extra, rescue)))
     corrupt = F.to_json(F.create_map(F.lit(CORRUPT_RECORD), F.col("__body")))
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
     return staged.select(
-        *[_as_text(F.col("__m")[c]).alias(c) for c in columns],
+        *[_as_text(F.col("__m")[c], F.col("__body"), F.lit(c)).alias(c) for c in columns],
         F.when(F.col("__m").isNull(), corrupt).otherwise(rescued_object).alias(RESCUE_COLUMN),
         stamp.cast("timestamp").alias(INGESTED_AT),
         SOURCE_FILE,
