@@ -1,4 +1,4 @@
-"""Changes to a keyed dimension: key checks, insert-only merge, backfill, column drop.
+"""Changes to a keyed dimension: key checks, insert-only merge, backfill, correction from newer records.
 
 A merge source must key each row uniquely. Rows with a NULL key, or a key
 held by more than one source row, are rejected rather than guessed between.
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypoint.operators.latest import latest_per_key
+
 NULL_KEY = "NULL_KEY"
 REPEATED_KEY = "REPEATED_KEY"
 
@@ -52,6 +54,38 @@ def backfilled(target: DataFrame, source: DataFrame, key: str, column: str) -> D
     )
 
 
+def with_newest_record(target: DataFrame, records: DataFrame, key: str, since: str) -> DataFrame:
+    """Add `record`: the newest of `records` with the row's key, NULL if there is none.
+
+    Records without a key or a `since` time don't count; of equally new ones
+    the greatest by the other columns counts, in the target's order.
+    """
+    attributes = [c for c in target.columns if c != key and c in records.columns]
+    dated = records.where(F.col(key).isNotNull() & F.col(since).isNotNull()).select(F.col(key).alias("__k"), since, *attributes)
+    newest = latest_per_key(dated, ["__k"], [since, *attributes])
+    record = newest.select("__k", F.struct(since, *attributes).alias("record"))
+    return target.join(record, target[key] == record["__k"], "left").select(*target.columns, "record")
+
+
+def corrected(matched: DataFrame) -> DataFrame:
+    """Rows of `with_newest_record` with their record's attributes; a NULL in the record replaces nothing."""
+    given = matched.schema["record"].dataType.fieldNames()
+    return matched.select(*[
+        F.coalesce(F.col(f"record.{c}"), F.col(c)).alias(c) if c in given else F.col(c) for c in matched.columns if c != "record"
+    ])
+
+
+def corrections(matched: DataFrame, key: str, since: str) -> DataFrame:
+    """What `corrected` changes: one line per row and attribute, with both values as text."""
+    attributes = [c for c in matched.schema["record"].dataType.fieldNames() if c != since]
+    values = [
+        F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("old_value"), F.col(f"record.{c}").cast("string").alias("new_value"))
+        for c in attributes
+    ]
+    lines = matched.select(key, F.inline(F.array(*values)), F.col(f"record.{since}").alias(since))
+    return lines.where(F.col("new_value").isNotNull() & ~F.col("new_value").eqNullSafe(F.col("old_value")))
+
+
 def duplicate_dimension_keys(dim: DataFrame, key: str) -> DataFrame:
     """Keys held by more than one row (NULL keys form one group), with distinct whole rows among them."""
     return (

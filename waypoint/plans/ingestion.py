@@ -5,14 +5,27 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
-from waypoint.contract import INGESTED_AT, PING_CONTRACT, RESCUE_COLUMN, SOURCE_FILE
+from waypoint.contract import INGESTED_AT, PING_CONTRACT, RESCUE_COLUMN, SOURCE_FILE, PingContract
+from waypoint.functions.parsing import parse_decimal, parse_instant
 from waypoint.session import fresh_work_dir
 from waypoint.sources import schema_store
-from waypoint.sources.landing import discover_fields, parse_lines, promote, read_landing, rejects, write_landing
+from waypoint.sources.landing import (
+    FIELDS,
+    OBJECT,
+    SINGLE,
+    discover_fields,
+    line_kind,
+    parse_lines,
+    promote,
+    read_landing,
+    rejects,
+    with_parsed,
+    write_landing,
+)
 from waypoint.sources.tables import read_input
 
 LINE_COLUMNS = ["file_path", "line_no", "arrived_at", "body"]
@@ -103,6 +116,54 @@ def schema_drift_discovery(spark: SparkSession, tables: str) -> DataFrame:
     return promote(fields).select("field_name", "first_seen_at", "files", "lines", "promoted")
 
 
+def rename_evidence(lines: DataFrame, contract: PingContract = PING_CONTRACT) -> DataFrame:
+    """New source fields that could stand in for a required one, with what speaks for and against it.
+
+    Per required and new field: lines where only the new field is set, those
+    of them that become valid pings if it is read as the required field (at least
+    one), lines where both are set, and the first arrival of a recovered line.
+    All pairs of fields are counted in one aggregate per new field.
+    """
+    c, parsed = contract, with_parsed(lines)
+    objects = parsed.where(line_kind("body", F.col(FIELDS), F.col(SINGLE)) == OBJECT)
+    texts = objects.select("arrived_at", F.transform_values(FIELDS, lambda k, v: v.cast("string")).alias("texts"))
+    in_bounds = lambda text, bounds: F.coalesce(parse_decimal(text).between(*bounds), F.lit(False))
+    fits = {
+        c.entity: lambda text: text.isNotNull(),
+        c.latitude: lambda text: in_bounds(text, c.latitude_bounds),
+        c.longitude: lambda text: in_bounds(text, c.longitude_bounds),
+        c.event_time: lambda text: parse_instant(text).isNotNull(),
+    }
+    own = F.struct(*[
+        F.struct(F.col("texts")[r].isNotNull().alias("set"), fit(F.col("texts")[r]).alias("fits")).alias(r) for r, fit in fits.items()
+    ])
+    new = F.map_filter("texts", lambda k, v: v.isNotNull() & ~k.isin(*fits))
+    # One row per line and new field; the generator keeps the line's own fields from being parsed again for each.
+    pairs = texts.select("arrived_at", F.inline(F.array(F.struct(own.alias("own"), new.alias("new"))))).select(
+        "arrived_at", "own", F.explode("new").alias("new_field", "text")
+    )
+
+    def evidence(required: str) -> Column:
+        is_set = F.col(f"own.{required}.set")
+        recovered = ~is_set & fits[required](F.col("text"))
+        for other in fits:
+            if other != required:
+                recovered &= F.col(f"own.{other}.fits")
+        return F.struct(
+            F.lit(required).alias("required_field"), F.count_if(~is_set).alias("missing_lines"), F.count_if(recovered).alias("recovered_lines"),
+            F.count_if(is_set).alias("both_lines"), F.min(F.when(recovered, F.col("arrived_at"))).alias("first_seen_at"),
+        )
+
+    counted = pairs.groupBy("new_field").agg(F.array(*[evidence(r) for r in fits]).alias("found"))
+    found = counted.select("new_field", F.inline("found")).where("recovered_lines > 0")
+    return found.select("required_field", "new_field", "missing_lines", "recovered_lines", "both_lines", "first_seen_at")
+
+
+def rename_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """New source fields that look like a renamed required field; nothing is renamed or stored."""
+    return rename_evidence(read_input(spark, tables, "landing_lines"))
+
+
 def landing_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Landed lines that cannot become a record, written to a quarantine table."""
     lines = read_input(spark, tables, "landing_lines").select(*LINE_COLUMNS)

@@ -1,4 +1,4 @@
-"""Jobs along each truck's time line: distance per day, trips, attributes in force, trucks gone silent."""
+"""Jobs along each truck's time line: distance per day, trips, attributes in force, trucks gone silent, help nearby."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from waypoint.contract import INGESTED_AT, PING_CONTRACT
 from waypoint.functions.dates import utc_date
 from waypoint.functions.distance import kilometres
 from waypoint.operators.along_time import in_force, seconds_apart, stretches
+from waypoint.operators.latest import latest_per_key
+from waypoint.operators.nearest import nearest
 from waypoint.plans.silver import clean_pings_batch
 from waypoint.sources.tables import read_input, stored
 
 C = PING_CONTRACT
 TRIP_GAP_SECONDS = 30 * 60
 SILENCE_HOURS = 24
+BACKUPS = 3
 
 
 def mileage_per_day(clean: DataFrame) -> DataFrame:
@@ -78,3 +81,22 @@ def silent_trucks(spark: SparkSession, tables: str) -> DataFrame:
     """Active trucks of the fleet that sent no ping for a day, or never did, with whom to contact."""
     newest_run = read_input(spark, tables, "bronze_pings").agg(F.max(INGESTED_AT).alias("now"))
     return silent(clean_pings_batch(spark, tables), read_input(spark, tables, "truck_details"), newest_run)
+
+
+def backups(clean: DataFrame, newest_run: DataFrame, count: int = BACKUPS, silence_hours: int = SILENCE_HOURS) -> DataFrame:
+    """For every truck the `count` nearest others that sent a ping in the last `silence_hours` before the newest run.
+
+    Each truck stands where its newest ping puts it. `newest_run` is one row with the instant `now`.
+    """
+    order = [C.event_time, C.latitude, C.longitude]
+    last = latest_per_key(clean.select(C.entity, *order), [C.entity], order).withColumnsRenamed({C.entity: "id", C.latitude: "latitude", C.longitude: "longitude"})
+    trucks = stored(last.join(F.broadcast(newest_run)), "last-places")  # one row
+    reporting = trucks.where(F.col(C.event_time) > F.col("now") - F.make_dt_interval(hours=F.lit(silence_hours)))
+    found = nearest(trucks, reporting, count)
+    return found.select(F.col("id").alias(C.entity), "rank", F.col("neighbour").alias(f"backup_{C.entity}"), "distance_m")
+
+
+def nearest_backup_trucks(spark: SparkSession, tables: str) -> DataFrame:
+    """The three nearest trucks that still report, for every truck, to send help or take over its load."""
+    newest_run = read_input(spark, tables, "bronze_pings").agg(F.max(INGESTED_AT).alias("now"))
+    return backups(clean_pings_batch(spark, tables), newest_run)

@@ -1,4 +1,4 @@
-"""Dimension change jobs: seed by insert-only merge, backfill, drop a column, key checks.
+"""Dimension change jobs: seed by insert-only merge, backfill, correct, drop a column, key checks.
 
 The input `truck_details` is copied once into a versioned table under a
 fresh work folder; each job then changes that table the way it would change
@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from waypoint.operators.dimension import backfilled, duplicate_dimension_keys, key_rejects, missing_rows
+from waypoint.operators.dimension import (
+    backfilled,
+    corrected,
+    corrections,
+    duplicate_dimension_keys,
+    key_rejects,
+    missing_rows,
+    with_newest_record,
+)
+from waypoint.plans.serving import current_positions_of, refresh_view
+from waypoint.plans.silver import silver_by_runs
 from waypoint.session import fresh_work_dir
 from waypoint.sources.tables import (
     add_column,
@@ -19,10 +29,12 @@ from waypoint.sources.tables import (
     ensure_table,
     read_current,
     read_input,
+    stored,
     write_version,
 )
 
 KEY = "truck_id"
+RECORDED_AT = "updated_at"
 DIMENSION_SCHEMA = StructType(
     [
         StructField("truck_id", StringType()),
@@ -68,6 +80,20 @@ def backfill(spark: SparkSession, table: str, source: DataFrame, column: str = "
     return read_current(spark, table)
 
 
+def correct(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
+    """Bring existing rows in line with each truck's newest fleet record; returns what changed.
+
+    The result is one new version of the table, or none if nothing changes, so a
+    rerun returns no row. No row is added or removed, and rows of the enriched
+    history keep the attributes they were written with.
+    """
+    matched = with_newest_record(read_current(spark, table), records, KEY, RECORDED_AT)
+    changes = stored(corrections(matched, KEY, RECORDED_AT), "dimension-corrections")
+    if not changes.isEmpty():
+        write_version(corrected(matched), table)
+    return changes
+
+
 def drop_column(spark: SparkSession, table: str, column: str = "active_flag") -> DataFrame:
     """Write a new version without `column`; nothing happens when it is already gone."""
     found = current(spark, table)
@@ -97,6 +123,14 @@ def backfill_active_flag(spark: SparkSession, tables: str) -> DataFrame:
     return backfill(spark, table, roster_source(read_input(spark, tables, "truck_roster")))
 
 
+def correct_truck_details(spark: SparkSession, tables: str) -> DataFrame:
+    """Correct trucks from their newest fleet record, refresh current positions, and return every changed value."""
+    table = _dimension_copy(spark, tables, "correct-dimension")
+    changes = correct(spark, table, read_input(spark, tables, "truck_roster"))
+    refresh_view(current_positions_of(silver_by_runs(spark, tables), read_current(spark, table)), f"{table}_positions")
+    return changes
+
+
 def drop_column_contraction(spark: SparkSession, tables: str) -> DataFrame:
     """Remove active_flag from the dimension as a new version."""
     table = _dimension_copy(spark, tables, "contract-dimension")
