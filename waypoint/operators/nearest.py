@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waypoint.functions.distance import kilometres
+from waypoint.functions.distance import EARTH_RADIUS_KM, kilometres
 from waypoint.sources.tables import stored
 
 PLACE = ["latitude", "longitude"]
@@ -55,7 +55,10 @@ def nearest(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     full = _in_cubes(few, levels).groupBy(*CUBE).agg(F.count("*").alias("held")).where(F.col("held") >= wanted)
     own = _in_cubes(places, levels).join(full, CUBE).groupBy(*PLACE).agg(F.max("level").alias("own"))
     asked = places.join(own, PLACE, "left")
-    asked = _in_cubes(asked, F.greatest(F.coalesce("own", F.lit(0)) - 1, F.lit(0))).drop("own")
+    half_diagonal = F.coalesce(F.sqrt(F.lit(3.0)) * 2 / F.pow(F.lit(2.0), F.col("own")), F.lit(1.0))
+    # In metres along the surface, and one more for the rounding.
+    within = 2000 * EARTH_RADIUS_KM * F.asin(F.least(half_diagonal, F.lit(1.0))) + 1
+    asked = _in_cubes(asked.withColumn("within", within), F.greatest(F.coalesce("own", F.lit(0)) - 1, F.lit(0))).drop("own")
     for axis in CUBE[1:]:
         asked = asked.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
 
@@ -63,7 +66,8 @@ def nearest(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     found = _in_cubes(few, F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL)))).withColumnsRenamed(
         {"id": "neighbour", **{c: f"to_{c}" for c in PLACE}}
     )
-    pairs = asked.join(found, CUBE).select(*PLACE, "neighbour", F.round(kilometres(here, there) * 1000).cast("long").alias("distance_m"))
+    metres = F.round(kilometres(here, there) * 1000).cast("long")
+    pairs = asked.join(found, CUBE).withColumn("distance_m", metres).where("distance_m <= within").select(*PLACE, "neighbour", "distance_m")
     # Spark keeps only the first rows of each place before it moves them.
     by_distance = Window.partitionBy(*PLACE).orderBy("distance_m", "neighbour")
     best = pairs.withColumn("n", F.row_number().over(by_distance)).where(F.col("n") <= wanted)
