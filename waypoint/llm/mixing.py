@@ -8,9 +8,10 @@ sums over the sources in the order in which they would be clamped.
 
 A source's documents are taken whole as many times as fit in its target; the
 rest is a seeded sample: documents fall into fine bins by a hash of their id,
-and leading bins are taken up to the cut nearest to the missing words. Counts
-per bin are summed before anything is shuffled, so a hot source costs no more
-than any other, and reruns agree.
+leading bins are taken as long as they fit in the missing words, and then the
+one bin that comes nearest to what is still missing. Counts per bin are summed
+before anything is shuffled, so a hot source costs no more than any other, and
+reruns agree.
 
 Defined results for odd input: null texts have no words; documents without a
 source form one source, last in order; repeated rows and rows without an id
@@ -65,7 +66,7 @@ def targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def plan(sizes: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """source, source_size, target, whole (repetitions of every document), last_bin (sampled once more up to here).
+    """source, source_size, target, whole (repetitions of every document), last_bin and extra_bin (sampled once more).
 
     `sizes` holds source, size and bin of every document.
     """
@@ -74,23 +75,29 @@ def plan(sizes: DataFrame, mix: Mix = Mix()) -> DataFrame:
     sources = sources.withColumn(
         "whole", F.coalesce(F.floor(F.try_divide("target", F.col("source_size"))), F.lit(0))
     ).withColumnRenamed("source", "of")
-    up_to = Window.partitionBy("source").orderBy("bin")
-    reached = bins.select("source", "bin", F.sum("size").over(up_to).alias("reached"))
+    of_source = Window.partitionBy("source")
+    reached = bins.withColumn("reached", F.sum("size").over(of_source.orderBy("bin")))
     missing = F.col("target") - F.col("whole") * F.col("source_size")
+    cut = reached.join(sources, F.col("source").eqNullSafe(F.col("of"))).withColumn("fits", F.col("reached") <= missing)
+    filled = F.coalesce(F.max(F.when(F.col("fits"), F.col("reached"))).over(of_source), F.lit(0))
     return stored(
-        reached.join(sources, F.col("source").eqNullSafe(F.col("of")))
-        .groupBy("source", "source_size", "target", "whole")
-        .agg(F.min(F.struct(F.abs(F.col("reached") - missing).alias("off"), "bin")).alias("cut"), F.first(missing).alias("missing"))
+        cut.withColumn("gap", missing - filled)
+        .groupBy("source", "source_size", "target", "whole", "gap")
+        .agg(
+            F.max(F.when(F.col("fits"), F.col("bin"))).alias("last_bin"),
+            F.min(F.when(~F.col("fits"), F.struct(F.abs(F.col("gap") - F.col("size")).alias("off"), "bin"))).alias("extra"),
+        )
         .select(
             "source", "source_size", "target", "whole",
-            F.when(F.col("cut.off") < F.col("missing"), F.col("cut.bin")).otherwise(-1).alias("last_bin"),
+            F.coalesce(F.when(missing >= 1, F.col("last_bin")), F.lit(-1)).alias("last_bin"),
+            F.coalesce(F.when(F.col("extra.off") < F.col("gap"), F.col("extra.bin")), F.lit(-1)).alias("extra_bin"),
         ),
         "mix-plan",
     )
 
 
 def _copies() -> Column:
-    return (F.col("whole") + (F.col("bin") <= F.col("last_bin")).cast("long")).cast("long")
+    return (F.col("whole") + ((F.col("bin") <= F.col("last_bin")) | (F.col("bin") == F.col("extra_bin"))).cast("long")).cast("long")
 
 
 def mix_sizes(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
