@@ -56,6 +56,14 @@ def test_nearest_equals_all_pairs(spark, step):
     assert found == {k: v for k, v in all_pairs(points, candidates, 3).items() if v}
 
 
+def test_comparisons_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr("waypoint.operators.nearest.PLACES_PER_TASK", 20)
+    points = spark.createDataFrame(made_up_places(), POINT)
+    few = nearest(points, points, 3)
+    assert "REPARTITION_BY_NUM" in few._jdf.queryExecution().executedPlan().toString()
+    assert by_id(few) == all_pairs(made_up_places(), made_up_places(), 3)
+
+
 def test_no_candidates_give_no_rows(spark):
     points = spark.createDataFrame(made_up_places()[:5], POINT)
     assert nearest(points, points.limit(0), 3).isEmpty() and nearest(points.limit(0), points, 3).isEmpty()

@@ -14,6 +14,9 @@ CUBE = ["level", "x", "y", "z"]
 # the edge, down to about 6 m on Earth. Smaller cubes could not make up for
 # distances being rounded to metres.
 FINEST_LEVEL = 22
+# Places that one task compares with the candidates around them. Each meets dozens, so a
+# small file of places is much work, which Spark would leave to the task that reads the file.
+PLACES_PER_TASK = 5000
 
 
 def one_place(points: DataFrame) -> DataFrame:
@@ -59,6 +62,7 @@ def nearest(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     # In metres along the surface, and one more for the rounding.
     within = 2000 * EARTH_RADIUS_KM * F.asin(F.least(half_diagonal, F.lit(1.0))) + 1
     asked = _in_cubes(asked.withColumn("within", within), F.greatest(F.coalesce("own", F.lit(0)) - 1, F.lit(0))).drop("own")
+    asked = asked.repartition(places.count() // PLACES_PER_TASK + 1, *PLACE)
     for axis in CUBE[1:]:
         asked = asked.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
 
