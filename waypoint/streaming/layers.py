@@ -38,6 +38,10 @@ SPREAD = 64
 # A backlog of landed files is ingested in micro-batches of about this size.
 LANDING_BATCH_BYTES = 64 << 30
 
+# Tasks per core that list a landing folder. Spark's own number is one per subfolder up to
+# 10,000, and starting so many takes far longer than the listing.
+LISTING_TASKS = 4
+
 
 def landed_lines(spark: SparkSession, landing: str, glob: str = "*.json", batch_bytes: int = LANDING_BATCH_BYTES) -> DataFrame:
     """New lines of landed files, as a stream: the line's text and the file's path.
@@ -46,6 +50,8 @@ def landed_lines(spark: SparkSession, landing: str, glob: str = "*.json", batch_
     the line's text instead of splitting it. A micro-batch takes files of up
     to `batch_bytes` together, and at least one file.
     """
+    listing_tasks = LISTING_TASKS * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
     lines = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
