@@ -15,7 +15,7 @@ from waypoint.plans.ingestion import read_bronze
 from waypoint.sources import schema_store
 from waypoint.streaming import layers
 from waypoint.streaming.layers import bronze_writer
-from waypoint.streaming.runner import run_available
+from waypoint.streaming.runner import FILE_OPEN_COST, run_available
 from waypoint.streaming.update import (
     Layout,
     current_generation,
@@ -288,6 +288,19 @@ def test_a_backlog_is_ingested_in_batches_of_bounded_size(spark, layout):
     assert bronze.count() == 3 and bronze.select("_ingested_at").distinct().count() == 1
 
 
+def test_many_small_files_are_read_by_a_few_tasks(spark, layout):
+    lay, landing = layout
+    cores = spark.sparkContext.defaultParallelism
+    for n in range(100 * cores):
+        land(landing, f"{n}.json", [ping(f"TRK-{n}", "2026-03-01T10:00:00Z")])
+    cost = spark.conf.get(FILE_OPEN_COST)
+    ingest = bronze_writer(spark, str(landing), lay.schema_store, lay.bronze_data, utc("2026-03-01T11:00:00"))
+    assert run_available(ingest, lay.bronze_checkpoint, "bronze").input_rows == 100 * cores
+    assert spark.conf.get(FILE_OPEN_COST) == cost
+    # Each task writes one file.
+    assert len(list(Path(lay.bronze_data).rglob("part-*.parquet"))) <= 2 * cores
+
+
 def test_an_update_before_any_file_landed_makes_an_empty_view(spark, layout):
     lay, landing = layout
     landing.mkdir()
