@@ -7,7 +7,7 @@ import pytest
 from waypoint.plans import ingestion
 from waypoint.plans.audit import rescued_field_inventory
 from waypoint.plans.ingestion import ingest_lines, read_bronze
-from waypoint.sources.landing import rejects
+from waypoint.sources.landing import SINGLE, is_single_json_value, rejects, with_parsed
 
 RUN = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -25,6 +25,16 @@ def test_a_line_is_one_whole_object_or_rejected(spark):
     assert found == {**dict.fromkeys(damaged, "NOT_JSON"), "[1]": "NOT_OBJECT"}
 
 
+def test_flat_objects_are_judged_like_any_line(spark):
+    # Lines damaged on purpose for the test.
+    bodies = [
+        '{"a":1}', "{}", '{"a":1,}', '{"a":1 "b":2}', '{"a":NaN}', '{"a":"x}', '{"a":1} x', '{"a":1}\n', '{"a":1}\r', '{"a":"\t"}', '{"a":1,"a":2}',
+        '{"a":1e999}', '{"a":01}', '{"a":"\\q"}', '{"a":"é"}', "{a:1}", "{", "{x}", '{"a"}', '{"a":' + "9" * 1200 + "}",
+    ]
+    judged = with_parsed(lines_of(spark, *bodies)).select("body", SINGLE, is_single_json_value("body").alias("whole")).collect()
+    assert len(judged) == len(bodies) and [r["body"] for r in judged if r[SINGLE] != r["whole"]] == []
+
+
 def test_files_are_ingested_once_and_any_name_becomes_a_column(spark, tmp_path):
     store, bronze = f"{tmp_path}/_schema", f"{tmp_path}/bronze"
     first = lines_of(spark, '{"truck_id":"x","a`b":1}', '{"a":{"b":1,"b":2}}')

@@ -11,6 +11,7 @@ from waypoint.operators.keys import with_key_count
 from waypoint.operators.latest import latest_per_key
 from waypoint.plans import audit, silver
 from waypoint.plans.serving import LATEST_ORDER, POSITION_COLUMNS
+from waypoint.sources.landing import SINGLE, with_parsed
 
 
 def optimized(df) -> str:
@@ -52,3 +53,12 @@ def test_latest_row_and_key_counts_aggregate_before_the_shuffle(spark, tables_sm
         plan = physical(df)
         assert "Window" not in plan
         assert "partial_" in plan
+
+
+def test_flat_objects_are_parsed_once(spark):
+    # The two parses that judge nested or broken lines stay behind the condition.
+    lines = spark.createDataFrame([('{"a": 1}',)], "body string")
+    plan = optimized(with_parsed(lines).select(SINGLE))
+    condition, _, parses = plan.partition(" ELSE ")
+    assert "RLIKE" in condition and "array<string>" not in condition.lower() and "ArrayType" not in condition
+    assert "ArrayType" in parses

@@ -52,6 +52,15 @@ def field_map(body: Column | str) -> Column:
     return F.from_json(_c(body), "map<string,variant>", JSON_OPTIONS)
 
 
+def is_flat_object(body: Column | str) -> Column:
+    """True when the text runs from its only opening brace to its only closing one, without brackets.
+
+    A parser that reads such a text as an object has read all of it, so
+    nothing can follow the value or end it early.
+    """
+    return _c(body).rlike(r"^\{[^\[\]{}]*\}\z")
+
+
 def line_kind(body: Column | str, fields: Column | None = None, single: Column | None = None) -> Column:
     """BLANK, NOT_JSON, NOT_OBJECT or OBJECT."""
     b = _c(body)
@@ -75,6 +84,7 @@ def with_parsed(lines: DataFrame, body: str = "body") -> DataFrame:
 
     Field discovery and parsing both need these; a persisted micro-batch that
     holds them parses each line only once for both. Lines already parsed are returned as they are.
+    A flat object, as most lines are, is one JSON value if it has fields at all, so it is not parsed again to judge that.
 
     An object that repeats a name inside a nested value stays readable (the
     last one counts), which Spark allows only by a session setting.
@@ -82,7 +92,9 @@ def with_parsed(lines: DataFrame, body: str = "body") -> DataFrame:
     if FIELDS in lines.columns and SINGLE in lines.columns:
         return lines
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return lines.withColumns({FIELDS: field_map(body), SINGLE: is_single_json_value(body)})
+    fields = field_map(body)
+    single = F.when(fields.isNotNull() & is_flat_object(body), F.lit(True)).otherwise(is_single_json_value(body))
+    return lines.withColumns({FIELDS: fields, SINGLE: single})
 
 
 def rejects(lines: DataFrame, body: str = "body") -> DataFrame:

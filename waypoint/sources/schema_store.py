@@ -39,8 +39,9 @@ def evolve(spark: SparkSession, store: str, fields: DataFrame, base: tuple[str,
     stored = load(spark, store)
     known = set(stored_names(spark, store))
     # The field table is read twice below (its names, and the join back to
-    # them); keep it so the lines behind it are scanned once.
-    fields = fields.persist()
+    # them); keep it so the lines behind it are scanned once, in one part per
+    # core, as a table of names has less for each shuffle partition than a task costs.
+    fields = fields.coalesce(spark.sparkContext.defaultParallelism).persist()
     try:
         decided = promote(fields, base, stored)
         new = (
